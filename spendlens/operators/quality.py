@@ -15,11 +15,12 @@ from spendlens import SPEND_FEATURES
 from spendlens.sources.accounts import check_feature_order, distinct_accounts
 
 
-def duplicate_rows(df: DataFrame, key_col: str | None = "account_id") -> DataFrame:
-    """One row ``duplicate_rows``: rows equal to an earlier row in every column but the key."""
+def duplicate_rows(df: DataFrame, key_col: str | None = "account_id") -> int:
+    """Rows equal to an earlier row in every column but the key (copies after the first)."""
     cols = [c for c in df.columns if c != key_col]
     grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    return grouped.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("long").alias("duplicate_rows"))
+    row = grouped.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("long").alias("d")).collect()[0]
+    return int(row["d"])
 
 
 def profile_table(df: DataFrame, key_col: str | None = "account_id") -> DataFrame:
@@ -36,8 +37,8 @@ def profile_table(df: DataFrame, key_col: str | None = "account_id") -> DataFram
                  F.col(f"d{i}").cast("long").alias("n_distinct"))
         for i, c in enumerate(cols)])
     long = stats.select(F.inline(rows))
-    return long.crossJoin(duplicate_rows(df, key_col)).select(
-        "column_name", "data_type", "n_rows", "n_missing", "n_distinct", "duplicate_rows")
+    dup = F.lit(duplicate_rows(df, key_col)).cast("long").alias("duplicate_rows")
+    return long.select("column_name", "data_type", "n_rows", "n_missing", "n_distinct", dup)
 
 
 def approx_distinct_profile(df: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
@@ -88,7 +89,7 @@ def quality_report(df: DataFrame, features: Sequence[str] = SPEND_FEATURES,
     for j, c in enumerate(features):
         aggs.append(F.count_if(F.col(c) < 0).alias(f"neg{j}"))
         aggs.append(F.count_if(F.col(c) == 0).alias(f"zero{j}"))
-    stats = df.agg(*aggs).crossJoin(duplicate_rows(df, key_col))
+    stats = df.agg(*aggs).withColumn("duplicate_rows", F.lit(duplicate_rows(df, key_col)).cast("long"))
     items = []
     for i, c in enumerate(cols):
         items.append(_check("missing", c, F.col(f"m{i}")))
