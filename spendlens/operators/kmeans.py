@@ -172,15 +172,20 @@ def _one_pass(points: DataFrame, models: dict, d: int, reps: int):
         agg = partial.groupBy("model", "cluster").agg(
             F.sum("wsum").alias("wsum"), F.sum("cost").alias("cost"),
             *[F.sum(f"s{j}").alias(f"s{j}") for j in range(d)])
-        rows = agg.collect()
+        table = agg.toArrow()
     finally:
         bc.unpersist()
     out = {mid: (np.zeros(k), np.zeros(k), np.zeros((k, d))) for mid, (k, _, _) in models.items()}
-    for r in rows:
-        wsum, cost, sums = out[r["model"]]
-        c = r["cluster"]
-        wsum[c], cost[c] = r["wsum"], r["cost"]
-        sums[c] = [r[f"s{j}"] for j in range(d)]
+    model = table.column("model").to_numpy()
+    cluster = table.column("cluster").to_numpy()
+    wsums = table.column("wsum").to_numpy()
+    costs = table.column("cost").to_numpy()
+    sums_all = np.stack([table.column(f"s{j}").to_numpy() for j in range(d)], axis=1) if len(model) else None
+    for i in range(len(model)):
+        wsum, cost, sums = out[int(model[i])]
+        c = int(cluster[i])
+        wsum[c], cost[c] = wsums[i], costs[i]
+        sums[c] = sums_all[i]
     return out
 
 
@@ -201,8 +206,31 @@ def _renumber(centres: np.ndarray, sizes: np.ndarray):
     return centres[order], sizes[order]
 
 
+def _lloyd(points, models, live, cost, iters, d, reps, sx, sw_all, max_iter, tol, norm):
+    """Advance the ``live`` models together until each one's centre shift is within ``tol``."""
+    while live:
+        res = _one_pass(points, live, d, reps)
+        nxt = {}
+        for m, (k, rep, c) in live.items():
+            wsum, mcost, sums = res[m]
+            new = c.copy()
+            nz = wsum > 0
+            new[nz] = sums[nz] / wsum[nz][:, None]
+            if (~nz).any():
+                new = _relocate_empty(new, wsum, sx, sw_all[:, rep])
+            cost[m] = float(mcost.sum())
+            iters[m] += 1
+            step = new - c
+            shift = float((step * step).sum()) if norm == "sum" else float(np.abs(step).max())
+            models[m] = (k, rep, new)
+            if (shift > tol or (~nz).any()) and iters[m] < max_iter:
+                nxt[m] = (k, rep, new)
+        live = nxt
+
+
 def fit_kmeans(points: DataFrame, specs: Sequence[FitSpec], d: int, replicates: int = 0,
-               max_iter: int = 300, tol: float = 1e-10, sample_rows: int = 4096) -> dict[str, FittedModel]:
+               max_iter: int = 300, tol: float = 1e-10, sample_rows: int = 4096,
+               loose_tol: float = 1e-4) -> dict[str, FittedModel]:
     """Fit every spec's restarts together; return the best restart per spec.
 
     ``points`` must hold (id, x[, w]) and should be persisted or
@@ -223,32 +251,19 @@ def fit_kmeans(points: DataFrame, specs: Sequence[FitSpec], d: int, replicates:
             models[mid] = (spec.k, spec.replicate, _kmeanspp(sx, sw, spec.k, rng))
             owner[mid] = (s_idx, r)
             mid += 1
-    live = dict(models)
     cost = {m: math.inf for m in models}
     iters = {m: 0 for m in models}
-    for _ in range(max_iter):
-        if not live:
-            break
-        res = _one_pass(points, live, d, replicates)
-        nxt = {}
-        for m, (k, rep, c) in live.items():
-            wsum, mcost, sums = res[m]
-            new = c.copy()
-            nz = wsum > 0
-            new[nz] = sums[nz] / wsum[nz][:, None]
-            if (~nz).any():
-                new = _relocate_empty(new, wsum, sx, sw_all[:, rep])
-            cost[m] = float(mcost.sum())
-            iters[m] += 1
-            shift = float(np.abs(new - c).max())
-            models[m] = (k, rep, new)
-            if shift > tol or (~nz).any():
-                nxt[m] = (k, rep, new)
-        live = nxt
+    # Phase 1: every restart runs until its centre shift is small relative to
+    # the data's spread; phase 2 takes each fit's best restart on to an exact
+    # fixed point, where every row is nearest to the mean of its own cluster.
+    loose = loose_tol * float(sx.var(axis=0).mean()) if len(sx) else 0.0
+    _lloyd(points, models, dict(models), cost, iters, d, replicates, sx, sw_all, max_iter, loose, "sum")
     best: dict[int, int] = {}
     for m, (s_idx, _) in owner.items():
         if s_idx not in best or cost[m] < cost[best[s_idx]]:
             best[s_idx] = m
+    polish = {m: models[m] for m in best.values()}
+    _lloyd(points, models, polish, cost, iters, d, replicates, sx, sw_all, max_iter, tol, "max")
     final = _one_pass(points, {m: models[m] for m in best.values()}, d, replicates)
     out = {}
     for s_idx, m in best.items():
