@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spendlens import SPEND_FEATURES
 from spendlens.operators.features import apply_scaler, fit_scaler
-from spendlens.sources.accounts import accounts, category_labels, prior_labels, table_path, valid_accounts
+from spendlens.sources.accounts import accounts, category_labels, prior_labels, valid_accounts
 from spendlens.storage import scratch_path
 from spendlens.streaming import scoring_stream, spend_stream
 
@@ -24,7 +24,7 @@ def annual_spend_stream(spark: SparkSession, data_dir: str, year: int = 2025, ou
     """Per-account annual category spend kept current from the invoice-line stream."""
     out_dir = out_dir or scratch_path(spark, "annual_spend_stream")
     labels = [(col, label) for _, col, label in category_labels(spark, data_dir)]
-    queries = spend_stream.start_spend_stream(spark, table_path(data_dir, "invoice_lines"), labels, out_dir, year)
+    queries = spend_stream.start_spend_stream(spark, data_dir, labels, out_dir, year)
     spend_stream.run_to_end(queries)
     return spend_stream.running_table(spark, out_dir)
 
@@ -41,7 +41,6 @@ def stream_segment_scoring(spark: SparkSession, data_dir: str, scheme: str = "k3
             .orderBy("segment").limit(10_000).collect())
     centroids = np.array([[r[c] for c in SPEND_FEATURES] for r in rows])
     segments = [int(r["segment"]) for r in rows]
-    queries = scoring_stream.start_scoring_stream(spark, table_path(data_dir, "wholesale_accounts"), scaler,
-                                                  centroids, segments, out_dir)
+    queries = scoring_stream.start_scoring_stream(spark, data_dir, scaler, centroids, segments, out_dir)
     spend_stream.run_to_end(queries)
     return scoring_stream.scores_table(spark, out_dir)

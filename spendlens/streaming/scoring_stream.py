@@ -18,6 +18,7 @@ from spendlens import SPEND_FEATURES
 from spendlens.operators.features import Scaler, scaled_columns
 from spendlens.operators.kmeans import predict_column
 from spendlens.sources.accounts import ACCOUNT_SCHEMA, spend_ok
+from spendlens.streaming.spend_stream import file_stream
 
 
 def score_columns(scaler: Scaler, centroids: np.ndarray, segments: list[int]) -> tuple:
@@ -28,10 +29,11 @@ def score_columns(scaler: Scaler, centroids: np.ndarray, segments: list[int]) ->
     return scaled, seg_of, F.sqrt(near["d2"])
 
 
-def start_scoring_stream(spark: SparkSession, source: str, scaler: Scaler, centroids: np.ndarray,
-                         segments: list[int], out_dir: str, once: bool = True):
+def start_scoring_stream(spark: SparkSession, folder: str, scaler: Scaler, centroids: np.ndarray,
+                         segments: list[int], out_dir: str, once: bool = True,
+                         pattern: str = "wholesale_accounts*.parquet"):
     """Start the scoring and quarantine queries; returns both StreamingQuery handles."""
-    rows = spark.readStream.schema(ACCOUNT_SCHEMA).option("maxFilesPerTrigger", 1).parquet(source)
+    rows = file_stream(spark, folder, pattern, ACCOUNT_SCHEMA)
     scaled, seg_of, dist = score_columns(scaler, centroids, segments)
     good = rows.filter(spend_ok()).dropDuplicates(["account_id"])
     scored = good.select("account_id", *[scaled[c].alias(c) for c in SPEND_FEATURES]).select(

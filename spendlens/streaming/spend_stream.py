@@ -30,9 +30,11 @@ INVOICE_SCHEMA = T.StructType([
 ])
 
 
-def line_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
-    """Invoice lines read as a stream of Parquet files."""
-    return spark.readStream.schema(INVOICE_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(source)
+def file_stream(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
+                max_files: int = 1) -> DataFrame:
+    """Parquet files of ``folder`` whose names match ``pattern``, read as a stream as they arrive."""
+    return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+            .option("maxFilesPerTrigger", max_files).parquet(folder))
 
 
 def _upsert(sink: str):
@@ -41,10 +43,11 @@ def _upsert(sink: str):
     return write
 
 
-def start_spend_stream(spark: SparkSession, source: str, labels: Sequence[tuple[str, str]], out_dir: str,
-                       year: int = 2025, lateness: str = "60 days", once: bool = True):
+def start_spend_stream(spark: SparkSession, folder: str, labels: Sequence[tuple[str, str]], out_dir: str,
+                       year: int = 2025, lateness: str = "60 days", once: bool = True,
+                       pattern: str = "invoice_lines*.parquet"):
     """Start the rollup and quarantine queries; returns both StreamingQuery handles."""
-    lines = line_stream(spark, source)
+    lines = file_stream(spark, folder, pattern, INVOICE_SCHEMA)
     tagged = classify_lines(lines, labels, year)
     counted = (tagged.filter(F.col("reason").isNull())
                .withWatermark("received_at", lateness)
