@@ -173,3 +173,48 @@ def feature_preparation(spark: SparkSession, data_dir: str, out_dir: str | None
     return out
 
 
+
+
+def _valid_cte() -> str:
+    checks = " AND ".join(f"{c} >= 0" for c in SPEND_FEATURES)
+    return f"valid AS (SELECT DISTINCT * FROM wholesale_accounts WHERE {checks})"
+
+
+# Reference SQL (DuckDB) stating what some of the jobs above return, over the
+# tables registered as views under their names.
+VALUE_COUNTS_SQL = """
+WITH acc AS (SELECT DISTINCT * FROM wholesale_accounts)
+SELECT 'channel' AS context, channel AS code, count(*) AS n FROM acc GROUP BY channel
+UNION ALL
+SELECT 'region' AS context, region AS code, count(*) AS n FROM acc GROUP BY region
+"""
+
+VALIDATE_ACCOUNTS_SQL = "WITH acc AS (SELECT DISTINCT * FROM wholesale_accounts) " + " UNION ALL ".join(
+    f"SELECT account_id, '{c}' AS column_name, CASE WHEN {c} IS NULL THEN 'missing' ELSE 'negative' END AS rule, "
+    f"{c} AS value FROM acc WHERE {c} IS NULL OR {c} < 0" for c in SPEND_FEATURES)
+
+SCALER_FIT_SQL = f"WITH {_valid_cte()} " + " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, {i + 1} AS position, count(*) AS n, avg(ln(1 + {c})) AS mean, "
+    f"CASE WHEN stddev_pop(ln(1 + {c})) = 0 THEN 1.0 ELSE stddev_pop(ln(1 + {c})) END AS scale FROM valid"
+    for i, c in enumerate(SPEND_FEATURES))
+
+CORRELATION_MATRIX_SQL = f"WITH {_valid_cte()} " + " UNION ALL ".join(
+    f"SELECT '{a}' AS feature_a, '{b}' AS feature_b, CASE WHEN var_pop({a}) > 0 AND var_pop({b}) > 0 THEN "
+    + ("1.0" if a == b else f"corr({a}, {b})") + " END AS r FROM valid"
+    for a in SPEND_FEATURES for b in SPEND_FEATURES)
+
+IQR_OUTLIERS_SQL = f"WITH {_valid_cte()}, q AS (SELECT " + ", ".join(
+    f"quantile_cont({c}, 0.25) AS q1_{c}, quantile_cont({c}, 0.75) AS q3_{c}" for c in SPEND_FEATURES
+) + " FROM valid) " + " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, q1_{c} AS q1, q3_{c} AS q3, q3_{c} - q1_{c} AS iqr, "
+    f"q1_{c} - 1.5 * (q3_{c} - q1_{c}) AS lower, q3_{c} + 1.5 * (q3_{c} - q1_{c}) AS upper, "
+    f"count(*) FILTER (WHERE {c} < q1_{c} - 1.5 * (q3_{c} - q1_{c}) OR {c} > q3_{c} + 1.5 * (q3_{c} - q1_{c})) "
+    f"AS n_outliers, 100.0 * count(*) FILTER (WHERE {c} < q1_{c} - 1.5 * (q3_{c} - q1_{c}) "
+    f"OR {c} > q3_{c} + 1.5 * (q3_{c} - q1_{c})) / count(*) AS pct FROM valid, q GROUP BY ALL"
+    for c in SPEND_FEATURES)
+
+FEATURE_PREPARATION_SQL = f"WITH {_valid_cte()}, s AS (SELECT " + ", ".join(
+    f"avg(ln(1 + {c})) AS m_{c}, CASE WHEN stddev_pop(ln(1 + {c})) = 0 THEN 1.0 "
+    f"ELSE stddev_pop(ln(1 + {c})) END AS s_{c}" for c in SPEND_FEATURES
+) + " FROM valid) SELECT account_id, " + ", ".join(
+    f"(ln(1 + {c}) - m_{c}) / s_{c} AS {c}" for c in SPEND_FEATURES) + " FROM valid, s"

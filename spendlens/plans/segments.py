@@ -221,3 +221,49 @@ def read_aligned(spark: SparkSession, data_dir: str, scheme: str = "k2", fail: b
 def feature_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row-order-independent SHA-256 identity of the valid feature input."""
     return fingerprint(valid_accounts(accounts(spark, data_dir)), "account_id", SPEND_FEATURES)
+
+
+# Reference SQL (DuckDB) stating what some of the jobs above return.
+_VALID = ("valid AS (SELECT DISTINCT * FROM wholesale_accounts WHERE "
+          + " AND ".join(f"{c} >= 0" for c in SPEND_FEATURES) + ")")
+
+CLUSTER_SIZES_SQL = f"""
+WITH {_VALID},
+rows AS (SELECT v.*, p.segment FROM valid v JOIN prior_segments p USING (account_id) WHERE p.scheme = 'k2')
+SELECT segment, count(*) AS n,
+       round_even(CAST(100 * count(*) AS DECIMAL(38, 10)) / (SELECT count(*) FROM rows), 1) AS pct
+FROM rows GROUP BY segment
+"""
+
+LABEL_CONTINGENCY_SQL = f"""
+WITH {_VALID},
+both_ AS (SELECT a.segment AS segment_a, b.segment AS segment_b
+          FROM valid v JOIN prior_segments a ON a.account_id = v.account_id AND a.scheme = 'k2'
+          JOIN prior_segments b ON b.account_id = v.account_id AND b.scheme = 'k3'),
+cells AS (SELECT segment_a, segment_b, count(*) AS n FROM both_ GROUP BY ALL)
+SELECT segment_a, segment_b, n, 100.0 * n / sum(n) OVER (PARTITION BY segment_a) AS row_pct,
+       100.0 * n / sum(n) OVER (PARTITION BY segment_b) AS col_pct FROM cells
+"""
+
+BOOTSTRAP_WEIGHTS_SQL = f"""
+WITH {_VALID},
+draws AS (SELECT r AS replicate, account_id,
+                 ('0x' || substr(md5(r::VARCHAR || ':' || account_id::VARCHAR), 1, 8))::BIGINT / 4294967296.0 AS u
+          FROM valid, range(1, 51) t(r)),
+cdf AS (SELECT w, sum(exp(-1.0) / factorial(w::INTEGER)) OVER (ORDER BY w) AS c FROM range(0, 17) t(w))
+SELECT replicate::INTEGER AS replicate, account_id,
+       (SELECT count(*) FROM cdf WHERE cdf.c <= draws.u)::INTEGER AS weight,
+       (SELECT count(*) FROM cdf WHERE cdf.c <= draws.u) = 0 AS out_of_bag
+FROM draws
+"""
+
+READ_ALIGNED_SQL = """
+WITH l AS (SELECT DISTINCT account_id FROM wholesale_accounts),
+r AS (SELECT DISTINCT account_id FROM prior_segments WHERE scheme = 'k2')
+SELECT (SELECT count(*) FROM l) AS n_left, (SELECT count(*) FROM r) AS n_right,
+       (SELECT count(*) FROM l JOIN r USING (account_id)) AS n_matched,
+       (SELECT count(*) FROM l ANTI JOIN r USING (account_id)) AS n_left_only,
+       (SELECT count(*) FROM r ANTI JOIN l USING (account_id)) AS n_right_only,
+       (SELECT count(*) FROM l ANTI JOIN r USING (account_id)) = 0
+         AND (SELECT count(*) FROM r ANTI JOIN l USING (account_id)) = 0 AS aligned
+"""
