@@ -158,8 +158,17 @@ def _pass_schema(d: int) -> T.StructType:
     return T.StructType(fields + [T.StructField(f"s{j}", T.DoubleType()) for j in range(d)])
 
 
-def _one_pass(points: DataFrame, models: dict, d: int, reps: int):
-    """One Lloyd pass for the given models: {model: (wsum (k,), cost (k,), sums (k, d))}."""
+DIRECT_COLLECT_PARTITIONS = 16
+SAMPLE_BUDGET = 200_000_000
+
+
+def _one_pass(points: DataFrame, models: dict, d: int, reps: int, partitions: int | None = None):
+    """One Lloyd pass for the given models: {model: (wsum (k,), cost (k,), sums (k, d))}.
+
+    Task partials are combined by a grouped sum; with only a few input
+    partitions the partials (bounded by partitions x models x K rows) are
+    summed on the driver instead, which saves a stage per pass.
+    """
     by_k = defaultdict(list)
     for mid, (k, rep, c) in models.items():
         by_k[k].append((mid, rep, c))
@@ -169,10 +178,12 @@ def _one_pass(points: DataFrame, models: dict, d: int, reps: int):
     bc = sc.broadcast(payload)
     try:
         partial = points.mapInArrow(_lloyd_fn(bc, d, reps), _pass_schema(d))
-        agg = partial.groupBy("model", "cluster").agg(
-            F.sum("wsum").alias("wsum"), F.sum("cost").alias("cost"),
-            *[F.sum(f"s{j}").alias(f"s{j}") for j in range(d)])
-        table = agg.toArrow()
+        if partitions is not None and partitions <= DIRECT_COLLECT_PARTITIONS:
+            table = partial.toArrow()
+        else:
+            table = partial.groupBy("model", "cluster").agg(
+                F.sum("wsum").alias("wsum"), F.sum("cost").alias("cost"),
+                *[F.sum(f"s{j}").alias(f"s{j}") for j in range(d)]).toArrow()
     finally:
         bc.unpersist()
     out = {mid: (np.zeros(k), np.zeros(k), np.zeros((k, d))) for mid, (k, _, _) in models.items()}
@@ -184,8 +195,9 @@ def _one_pass(points: DataFrame, models: dict, d: int, reps: int):
     for i in range(len(model)):
         wsum, cost, sums = out[int(model[i])]
         c = int(cluster[i])
-        wsum[c], cost[c] = wsums[i], costs[i]
-        sums[c] = sums_all[i]
+        wsum[c] += wsums[i]
+        cost[c] += costs[i]
+        sums[c] += sums_all[i]
     return out
 
 
@@ -206,10 +218,53 @@ def _renumber(centres: np.ndarray, sizes: np.ndarray):
     return centres[order], sizes[order]
 
 
-def _lloyd(points, models, live, cost, iters, d, reps, sx, sw_all, max_iter, tol, norm):
+def _refine_on_sample(models: dict, sx: np.ndarray, sw_all: np.ndarray, max_iter: int, tol: float) -> None:
+    """Batched Lloyd iterations on the bounded seeding sample, in place.
+
+    Starting the full-data passes from centroids that are already near a
+    fixed point of the sample cuts the number of Spark passes; when the whole
+    table fits in the sample the full-data passes only confirm convergence.
+    """
+    by_k = defaultdict(list)
+    for mid, (k, rep, c) in models.items():
+        by_k[k].append(mid)
+    xx = (sx * sx).sum(axis=1)
+    for k, mids in by_k.items():
+        centres = np.stack([models[m][2] for m in mids])
+        reps = np.array([models[m][1] for m in mids])
+        active = np.arange(len(mids))
+        for _ in range(max_iter):
+            if active.size == 0:
+                break
+            c_act = centres[active]
+            w = sw_all[:, reps[active]]
+            m = active.size
+            step = max(1, 2_000_000 // (m * k))
+            wsum = np.zeros(m * k)
+            sums = np.zeros((m * k, sx.shape[1]))
+            for s in range(0, len(sx), step):
+                lab, _ = _assign(sx[s:s + step], xx[s:s + step], c_act)
+                flat = (lab + (np.arange(m) * k)[None, :]).ravel()
+                ws = w[s:s + step]
+                wsum += np.bincount(flat, weights=ws.ravel(), minlength=m * k)
+                for j in range(sx.shape[1]):
+                    sums[:, j] += np.bincount(flat, weights=(ws * sx[s:s + step, j:j + 1]).ravel(),
+                                              minlength=m * k)
+            new = c_act.reshape(m * k, -1).copy()
+            nz = wsum > 0
+            new[nz] = sums[nz] / wsum[nz][:, None]
+            new = new.reshape(m, k, -1)
+            shift = ((new - c_act) ** 2).sum(axis=(1, 2))
+            centres[active] = new
+            active = active[shift > tol]
+        for i, mid in enumerate(mids):
+            models[mid] = (k, int(reps[i]), centres[i])
+
+
+def _lloyd(points, models, live, cost, iters, d, reps, sx, sw_all, max_iter, tol, norm, partitions=None):
     """Advance the ``live`` models together until each one's centre shift is within ``tol``."""
     while live:
-        res = _one_pass(points, live, d, reps)
+        res = _one_pass(points, live, d, reps, partitions)
         nxt = {}
         for m, (k, rep, c) in live.items():
             wsum, mcost, sums = res[m]
@@ -229,13 +284,18 @@ def _lloyd(points, models, live, cost, iters, d, reps, sx, sw_all, max_iter, tol
 
 
 def fit_kmeans(points: DataFrame, specs: Sequence[FitSpec], d: int, replicates: int = 0,
-               max_iter: int = 300, tol: float = 1e-10, sample_rows: int = 4096,
-               loose_tol: float = 1e-4) -> dict[str, FittedModel]:
+               max_iter: int = 300, tol: float = 1e-10, sample_rows: int | None = None,
+               loose_tol: float = 1e-4, refine_iter: int = 100) -> dict[str, FittedModel]:
     """Fit every spec's restarts together; return the best restart per spec.
 
     ``points`` must hold (id, x[, w]) and should be persisted or
-    checkpointed by the caller, since every iteration scans it.
+    checkpointed by the caller, since every iteration scans it.  The seeding
+    sample holds at most 65,536 rows; by default it is sized so that one
+    local pass over it costs about as much as ``SAMPLE_BUDGET`` multiply-adds.
     """
+    if sample_rows is None:
+        total_k = sum(sp.k * sp.n_init for sp in specs)
+        sample_rows = int(min(65_536, max(4_096, SAMPLE_BUDGET // max(total_k * d, 1))))
     sample = (points.withColumn("_h", F.xxhash64("id", F.lit(7)))
               .orderBy("_h", "id").limit(sample_rows).drop("_h").collect())
     sx = np.array([r["x"] for r in sample], dtype=float).reshape(-1, d)
@@ -257,14 +317,18 @@ def fit_kmeans(points: DataFrame, specs: Sequence[FitSpec], d: int, replicates:
     # the data's spread; phase 2 takes each fit's best restart on to an exact
     # fixed point, where every row is nearest to the mean of its own cluster.
     loose = loose_tol * float(sx.var(axis=0).mean()) if len(sx) else 0.0
-    _lloyd(points, models, dict(models), cost, iters, d, replicates, sx, sw_all, max_iter, loose, "sum")
+    partitions = points.rdd.getNumPartitions()
+    if refine_iter:
+        _refine_on_sample(models, sx, sw_all, refine_iter, loose)
+    _lloyd(points, models, dict(models), cost, iters, d, replicates, sx, sw_all, max_iter, loose, "sum",
+           partitions)
     best: dict[int, int] = {}
     for m, (s_idx, _) in owner.items():
         if s_idx not in best or cost[m] < cost[best[s_idx]]:
             best[s_idx] = m
     polish = {m: models[m] for m in best.values()}
-    _lloyd(points, models, polish, cost, iters, d, replicates, sx, sw_all, max_iter, tol, "max")
-    final = _one_pass(points, {m: models[m] for m in best.values()}, d, replicates)
+    _lloyd(points, models, polish, cost, iters, d, replicates, sx, sw_all, max_iter, tol, "max", partitions)
+    final = _one_pass(points, {m: models[m] for m in best.values()}, d, replicates, partitions)
     out = {}
     for s_idx, m in best.items():
         wsum, mcost, _ = final[m]

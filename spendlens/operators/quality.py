@@ -44,25 +44,24 @@ def profile_table(df: DataFrame, key_col: str | None = "account_id") -> DataFram
 def approx_distinct_profile(df: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
     """Rows, nulls and distinct counts per column in bounded memory.
 
-    Distinct counts come from HyperLogLog++ sketches (relative error ``rsd``).
+    Columns are stacked into (column, value-as-text) rows so that one
+    HyperLogLog++ sketch (relative error ``rsd``) runs per column group.
     Columns whose estimate is below ``exact_below`` are recounted exactly; a
     set of so few values is itself bounded.
     """
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("__n")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"m{i}"))
-        aggs.append(F.approx_count_distinct(F.col(c), rsd).alias(f"a{i}"))
-    first = df.agg(*aggs).collect()[0]
-    small = [i for i, _ in enumerate(cols) if first[f"a{i}"] < exact_below]
-    exact = {}
-    if small:
-        second = df.agg(*[F.size(F.collect_set(F.col(cols[i]))).alias(f"e{i}") for i in small]).collect()[0]
-        exact = {i: second[f"e{i}"] for i in small}
-    spark = df.sparkSession
-    data = [(c, int(first["__n"]), int(first[f"m{i}"]), int(exact.get(i, first[f"a{i}"])))
-            for i, c in enumerate(cols)]
-    return spark.createDataFrame(data, "column_name string, n_rows bigint, n_missing bigint, approx_distinct bigint")
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("v")) for c in df.columns])))
+    est = long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("v").isNull()).alias("n_missing"),
+        F.approx_count_distinct("v", rsd).alias("approx_distinct"))
+    small = [r["column_name"] for r in est.filter(F.col("approx_distinct") < exact_below).collect()]
+    if not small:
+        return est
+    exact = (long.filter(F.col("column_name").isin(small)).groupBy("column_name")
+             .agg(F.size(F.collect_set("v")).cast("long").alias("exact")))
+    return (est.join(F.broadcast(exact), "column_name", "left")
+            .select("column_name", "n_rows", "n_missing",
+                    F.coalesce(F.col("exact"), F.col("approx_distinct")).cast("long").alias("approx_distinct")))
 
 
 def _check(name: str, column: str | None, n) -> F.Column:
