@@ -24,7 +24,7 @@ from spendlens.operators.fingerprint import fingerprint
 from spendlens.operators.kmeans import (
     FitSpec, FittedModel, centroid_frame, fit_kmeans, label_rows, pair_contingency, points_frame, predict_column)
 from spendlens.sources.accounts import accounts, prior_labels, valid_accounts
-from spendlens.storage import materialize, scratch_path
+from spendlens.storage import materialize, scratch_path, spread
 
 SWEEP_KS = tuple(range(2, 11))
 CANDIDATE_KS = (2, 3, 4)
@@ -65,7 +65,7 @@ def prepare(spark: SparkSession, data_dir: str, replicates: int = 0) -> Prepared
     scaler = fit_scaler(valid)
     scaled = apply_scaler(valid, scaler, "account_id")
     weights = agreement.weight_vector("account_id", replicates) if replicates else None
-    points = materialize(points_frame(scaled, "account_id", SPEND_FEATURES, weights))
+    points = materialize(spread(points_frame(scaled, "account_id", SPEND_FEATURES, weights), "id"))
     return Prepared(valid, scaler, scaled, points, replicates)
 
 
@@ -166,13 +166,15 @@ def compare_sweeps(spark: SparkSession, data_dir: str, ks: Sequence[int] = SWEEP
     return compare(_sweep_from(prep, fitted, ks, 42), _ward_sweep_from(prep, ks, 512))
 
 
-def _stability_specs(s: Settings) -> list[FitSpec]:
+def stability_specs(s: Settings) -> list[FitSpec]:
+    """Fits needed for stability: every seed per candidate K, and every bootstrap replicate."""
     specs = [FitSpec(k, seed, 0, s.n_init) for k in s.candidate_ks for seed in s.stability_seeds]
     specs += [FitSpec(k, s.seed, r, s.n_init) for k in s.candidate_ks for r in range(1, s.replicates + 1)]
     return specs
 
 
-def _stability_tables(prep: Prepared, fitted: dict[str, FittedModel], s: Settings):
+def stability_tables(prep: Prepared, fitted: dict[str, FittedModel], s: Settings):
+    """(seed pairs, bootstrap runs) ARI tables from fitted models, via one contingency pass."""
     spark = prep.valid.sparkSession
     models, pairs, meta = {}, [], {}
     pid = 0
@@ -209,8 +211,8 @@ def _stability_tables(prep: Prepared, fitted: dict[str, FittedModel], s: Setting
 def stability_runs(spark: SparkSession, data_dir: str, settings: Settings = Settings()):
     """Seed-pair and bootstrap ARI tables from one batched fit of every refit."""
     prep = prepare(spark, data_dir, settings.replicates)
-    fitted = fit_kmeans(prep.points, _stability_specs(settings), len(SPEND_FEATURES), settings.replicates)
-    return _stability_tables(prep, fitted, settings)
+    fitted = fit_kmeans(prep.points, stability_specs(settings), len(SPEND_FEATURES), settings.replicates)
+    return stability_tables(prep, fitted, settings)
 
 
 def seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,7 +221,7 @@ def seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     prep = prepare(spark, data_dir)
     specs = [FitSpec(k, seed, 0, s.n_init) for k in s.candidate_ks for seed in s.stability_seeds]
     fitted = fit_kmeans(prep.points, specs, len(SPEND_FEATURES))
-    return _stability_tables(prep, fitted, Settings(replicates=0))[0]
+    return stability_tables(prep, fitted, Settings(replicates=0))[0]
 
 
 def bootstrap_stability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,7 +230,7 @@ def bootstrap_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     prep = prepare(spark, data_dir, s.replicates)
     specs = [FitSpec(k, s.seed, r, s.n_init) for k in s.candidate_ks for r in range(0, s.replicates + 1)]
     fitted = fit_kmeans(prep.points, specs, len(SPEND_FEATURES), s.replicates)
-    return _stability_tables(prep, fitted, Settings(stability_seeds=(s.seed,)))[1]
+    return stability_tables(prep, fitted, Settings(stability_seeds=(s.seed,)))[1]
 
 
 def summary_table(seed_df: DataFrame, boot_df: DataFrame, threshold: float = 0.75) -> DataFrame:
@@ -331,11 +333,11 @@ def run_selection(spark: SparkSession, data_dir: str, settings: Settings = Setti
     """Sweep, Ward cross-check, stability and choice of K from one batched K-Means fit."""
     prep = prepare(spark, data_dir, settings.replicates)
     specs = [FitSpec(k, settings.seed, 0, settings.n_init) for k in settings.sweep_ks]
-    specs += [sp for sp in _stability_specs(settings) if sp not in specs]
+    specs += [sp for sp in stability_specs(settings) if sp not in specs]
     fitted = fit_kmeans(prep.points, specs, len(SPEND_FEATURES), settings.replicates)
     sweep = _sweep_from(prep, fitted, settings.sweep_ks, settings.seed).cache()
     wsweep = _ward_sweep_from(prep, settings.sweep_ks, settings.max_leaves).cache()
-    seed_df, boot_df = _stability_tables(prep, fitted, settings)
+    seed_df, boot_df = stability_tables(prep, fitted, settings)
     summary = summary_table(seed_df, boot_df, settings.threshold).cache()
     verdict = verdict_table(summary, settings.threshold)
     fp = fingerprint(prep.valid, "account_id", SPEND_FEATURES).collect()[0]["fingerprint"]
@@ -388,3 +390,32 @@ def cached_selection(spark: SparkSession, data_dir: str, store: str | None = Non
     decision.coalesce(1).write.mode("append").json(store)
     return spark.read.schema(DECISION_SCHEMA).json(store).filter(
         (F.col("feature_fingerprint") == fp) & (F.col("settings_key") == key)).limit(1)
+
+
+def part_type_segments(spark: SparkSession, data_dir: str, ks: Sequence[int] = CANDIDATE_KS, seed: int = 42,
+                       n_init: int = 20) -> DataFrame:
+    """Segment customers by spend per part type (built from the order tables) for each K.
+
+    Same preparation and engine as for accounts: ln(1+x), z-score, batched
+    K-Means, exact silhouette; plus the ARI of each K's labels against the
+    customers' market segment as an outside check.  One row per K.
+    """
+    from spendlens.plans.inputs import spend_by_part_type
+    from spendlens.sources.orders import PART_TYPES
+    feats = [t.lower() for t in PART_TYPES]
+    table = spend_by_part_type(spark, data_dir)
+    scaler = fit_scaler(table, feats)
+    scaled = apply_scaler(table, scaler, "id", keep=["channel"])
+    points = materialize(spread(points_frame(scaled, "id", feats), "id"))
+    fitted = fit_kmeans(points, [FitSpec(k, seed, 0, n_init) for k in ks], len(feats))
+    models_ = {f"k{k}": fitted[FitSpec(k, seed).name].centroids for k in ks}
+    labels = materialize(label_rows(scaled, "id", feats, models_, keep=["channel", *feats]))
+    scores = {r["label_col"]: r["silhouette"] for r in silhouette.silhouette_score(
+        silhouette.silhouette_samples(labels, "id", feats, list(models_))).collect()}
+    rows = []
+    for k in ks:
+        ari = agreement.adjusted_rand(labels.fillna({"channel": "Unknown"}), f"k{k}", "channel").collect()[0]["ari"]
+        m = fitted[FitSpec(k, seed).name]
+        rows.append((k, m.inertia, scores.get(f"k{k}"), float(ari), [int(s) for s in m.sizes]))
+    return spark.createDataFrame(rows, "k int, inertia double, silhouette double, ari_vs_channel double, "
+                                       "sizes array<bigint>")

@@ -13,7 +13,7 @@ from spendlens.operators.kmeans import FitSpec, fit_kmeans, predict_column
 from spendlens.plans.diagnostics import with_channel_label
 from spendlens.sources.accounts import accounts, prior_labels, read_table, valid_accounts
 from spendlens.sources.embeddings import valid_vectors
-from spendlens.storage import materialize
+from spendlens.storage import materialize, spread
 
 EMBED_DIM = 64
 
@@ -65,7 +65,7 @@ def embedding_clustering(spark: SparkSession, data_dir: str, k: int = 10, seed:
                          n_init: int = 20) -> DataFrame:
     """K-Means on 64-dimensional embedding vectors: one cluster per kept vector."""
     rows = _embeddings(spark, data_dir)
-    points = materialize(rows.select(F.col("vec_id").alias("id"), F.col("embedding").alias("x")))
+    points = materialize(spread(rows.select(F.col("vec_id").alias("id"), F.col("embedding").alias("x")), "id"))
     fitted = next(iter(fit_kmeans(points, [FitSpec(k, seed, 0, n_init)], EMBED_DIM).values()))
     dims = [f"e{i}" for i in range(EMBED_DIM)]
     wide = rows.select("vec_id", *[F.col("embedding")[i].alias(c) for i, c in enumerate(dims)])

@@ -20,7 +20,7 @@ from spendlens.operators.features import fit_scaler
 from spendlens.operators.kmeans import FitSpec, fit_kmeans, label_rows
 from spendlens.plans import models, projection
 from spendlens.plans.diagnostics import LOOKUP_ROWS
-from spendlens.plans.segments import _categories, _codes
+from spendlens.plans.segments import category_table, code_table
 from spendlens.sources.accounts import accounts, labelled_accounts, read_table, valid_accounts
 from spendlens.storage import scratch_path
 
@@ -53,12 +53,12 @@ def final_segmentation(spark: SparkSession, data_dir: str, out_dir: str | None =
     s = models.Settings()
     prep = models.prepare(spark, data_dir, s.replicates)
     specs = [FitSpec(k, s.seed, 0, s.n_init) for k in FINAL_KS]
-    specs += [sp for sp in models._stability_specs(s) if sp not in specs]
+    specs += [sp for sp in models.stability_specs(s) if sp not in specs]
     fitted = fit_kmeans(prep.points, specs, len(SPEND_FEATURES), s.replicates)
     table = labelled_table(prep, fitted)
     out_dir = out_dir or scratch_path(spark, "final_segmentation")
     table.write.mode("overwrite").parquet(f"{out_dir}/labeled_accounts")
-    seed_df, boot_df = models._stability_tables(prep, fitted, s)
+    seed_df, boot_df = models.stability_tables(prep, fitted, s)
     models.summary_table(seed_df, boot_df, s.threshold).write.mode("overwrite").parquet(
         f"{out_dir}/stability_summary")
     return spark.read.parquet(f"{out_dir}/labeled_accounts")
@@ -81,10 +81,10 @@ def segment_overview(spark: SparkSession, data_dir: str, k: int = 2, seed: int =
 
 def profile_facts(spark: SparkSession, data_dir: str, rows: DataFrame) -> list[DataFrame]:
     """Fact tables describing one segmentation (rows carry ``segment``)."""
-    codes = _codes(spark, data_dir, "channel")
+    codes = code_table(spark, data_dir, "channel")
     stats = profile.segment_stats(rows)
     means = stats.select("segment", "feature", "position", "mean")
-    named = profile.name_segments(rows, codes, _categories(spark, data_dir))
+    named = profile.name_segments(rows, codes, category_table(spark, data_dir))
     rules = bounded_broadcast(read_table(spark, data_dir, "segment_rules"), LOOKUP_ROWS)
     return [
         facts("segments", profile.cluster_sizes(rows), ["segment"], ["n", "pct"]),
@@ -92,7 +92,7 @@ def profile_facts(spark: SparkSession, data_dir: str, rows: DataFrame) -> list[D
         facts("separation", profile.feature_separation(rows), ["feature"],
               ["f_statistic", "p_value", "eta_squared", "rank"]),
         facts("crosstab", profile.context_crosstab(rows, codes, "channel").unionByName(
-            profile.context_crosstab(rows, _codes(spark, data_dir, "region"), "region")),
+            profile.context_crosstab(rows, code_table(spark, data_dir, "region"), "region")),
             ["context", "segment", "label"], ["n", "row_pct"]),
         facts("alignment", profile.context_alignment(rows, codes), ["segment"],
               ["majority_label", "majority_pct", "aligned"]),

@@ -21,11 +21,13 @@ from spendlens.sources.accounts import (
     valid_accounts)
 
 
-def _codes(spark, data_dir, context):
+def code_table(spark, data_dir, context):
+    """(code, label) decoding of one context column, broadcast after a size check."""
     return bounded_broadcast(context_labels(spark, data_dir, context), LOOKUP_ROWS)
 
 
-def _categories(spark, data_dir) -> DataFrame:
+def category_table(spark, data_dir) -> DataFrame:
+    """(position, category) labels of the spend categories."""
     rows = [(p, lab) for p, _, lab in category_labels(spark, data_dir)]
     return spark.createDataFrame(rows, "position int, category string")
 
@@ -63,14 +65,14 @@ def spend_gap(spark: SparkSession, data_dir: str, scheme: str = "k2") -> DataFra
 def context_crosstab(spark: SparkSession, data_dir: str, scheme: str = "k2") -> DataFrame:
     """Segment x channel and segment x region counts with row percents."""
     rows = labelled_accounts(spark, data_dir, scheme)
-    return profile.context_crosstab(rows, _codes(spark, data_dir, "channel"), "channel").unionByName(
-        profile.context_crosstab(rows, _codes(spark, data_dir, "region"), "region"))
+    return profile.context_crosstab(rows, code_table(spark, data_dir, "channel"), "channel").unionByName(
+        profile.context_crosstab(rows, code_table(spark, data_dir, "region"), "region"))
 
 
 def context_alignment(spark: SparkSession, data_dir: str, scheme: str = "k2", threshold: float = 70.0) -> DataFrame:
     """Majority channel and share per segment, and whether segments mirror the channel split."""
     rows = labelled_accounts(spark, data_dir, scheme)
-    return profile.context_alignment(rows, _codes(spark, data_dir, "channel"), threshold=threshold)
+    return profile.context_alignment(rows, code_table(spark, data_dir, "channel"), threshold=threshold)
 
 
 def secondary_profile(spark: SparkSession, data_dir: str, other: str = "k3", selected: str = "k2") -> DataFrame:
@@ -83,7 +85,7 @@ def secondary_profile(spark: SparkSession, data_dir: str, other: str = "k3", sel
 def name_segments(spark: SparkSession, data_dir: str, scheme: str = "k2") -> DataFrame:
     """Name, size, share, leading categories, majority channel, total and tier per segment."""
     rows = labelled_accounts(spark, data_dir, scheme)
-    return profile.name_segments(rows, _codes(spark, data_dir, "channel"), _categories(spark, data_dir))
+    return profile.name_segments(rows, code_table(spark, data_dir, "channel"), category_table(spark, data_dir))
 
 
 def segment_actions(spark: SparkSession, data_dir: str, scheme: str = "k2") -> DataFrame:
@@ -95,7 +97,7 @@ def segment_actions(spark: SparkSession, data_dir: str, scheme: str = "k2") -> D
 
 def segment_targets(spark: SparkSession, data_dir: str, scheme: str = "k2") -> DataFrame:
     """Lead and cross-sell categories per segment; most and least valuable segment."""
-    return profile.segment_targets(_means(spark, data_dir, scheme), _categories(spark, data_dir))
+    return profile.segment_targets(_means(spark, data_dir, scheme), category_table(spark, data_dir))
 
 
 def _two_schemes(spark, data_dir, scheme_a, scheme_b) -> DataFrame:

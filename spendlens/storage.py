@@ -42,6 +42,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return out
 
 
+def spread(df: DataFrame, key: str, rows_per_partition: int = 100_000) -> DataFrame:
+    """Hash-partition ``df`` on ``key`` into enough partitions to keep every core busy.
+
+    Iterative jobs scan their input many times, so it pays to fix the
+    partitioning once: at least the default parallelism, and more as the
+    row count grows.  Hash partitioning on the key is deterministic, so a
+    recomputed partition holds the same rows.
+    """
+    spark = df.sparkSession
+    n = df.count()
+    parts = max(spark.sparkContext.defaultParallelism, -(-n // rows_per_partition))
+    return df.repartition(parts, key)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job's output."""
     root = checkpoint_root(spark)

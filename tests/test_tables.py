@@ -98,3 +98,37 @@ def test_segment_overview_shares(spark, small_dir):
     rows = run.segment_overview(spark, small_dir).collect()
     assert len(rows) == 2 and sum(r["n"] for r in rows) > 0
     assert sum(r["pct"] for r in rows) == pytest.approx(100.0, abs=0.11)
+
+
+def test_cached_selection_reuses_stored_decision(spark, small_dir, tmp_path, monkeypatch):
+    store = str(tmp_path / "selection_cache")
+    settings = models.Settings(n_init=3, replicates=4)
+    first = models.cached_selection(spark, small_dir, store=store, settings=settings).collect()[0]
+
+    def refit(*args, **kwargs):
+        raise AssertionError("the stored decision should have been reused")
+
+    monkeypatch.setattr(models, "run_selection", refit)
+    again = models.cached_selection(spark, small_dir, store=store, settings=settings).collect()[0]
+    assert again == first
+    with pytest.raises(AssertionError):
+        models.cached_selection(spark, small_dir, store=store, settings=models.Settings(n_init=2, replicates=4))
+
+
+def test_invalid_rows_stop_or_quarantine(spark, small_dir):
+    from spendlens.operators import quality
+    from spendlens.sources.accounts import accounts
+    raw = accounts(spark, small_dir)
+    bad = quality.spend_violations(raw)
+    if bad.count() == 0:
+        pytest.skip("no invalid rows in these tables")
+    with pytest.raises(quality.InvalidInputError):
+        quality.enforce_valid(raw, bad, "raise")
+    kept = quality.enforce_valid(raw, bad, "quarantine")
+    assert kept.join(bad.select("account_id"), "account_id").count() == 0
+
+
+def test_part_type_segments_shape(spark, small_dir):
+    rows = models.part_type_segments(spark, small_dir, ks=(2, 3), n_init=3).collect()
+    assert [r["k"] for r in rows] == [2, 3]
+    assert all(-1.0 <= r["silhouette"] <= 1.0 and len(r["sizes"]) == r["k"] for r in rows)
