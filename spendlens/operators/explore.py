@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from spendlens import SPEND_FEATURES
 from spendlens.functions.exprs import adjusted_skewness
+from spendlens.functions.quantiles import Item, exact_quantiles
 
 Stages = Mapping[str, Mapping[str, Column]]
 
@@ -41,19 +42,19 @@ def _items(stages: Stages) -> list[tuple[str, str, Column]]:
 def describe(df: DataFrame, stages: Stages) -> DataFrame:
     """Count, mean, sample std, min, exact quartiles (linear interpolation) and max."""
     items = _items(stages)
+    qs = quartiles(df, items)
     aggs = []
     for i, (_, _, c) in enumerate(items):
         aggs += [F.count(c).alias(f"n{i}"), F.avg(c).alias(f"mean{i}"), F.stddev_samp(c).alias(f"std{i}"),
-                 F.min(c).alias(f"min{i}"), F.percentile(c, list(QUARTILES)).alias(f"q{i}"),
-                 F.max(c).alias(f"max{i}")]
+                 F.min(c).alias(f"min{i}"), F.max(c).alias(f"max{i}")]
     wide = df.agg(*aggs)
     rows = F.array(*[
         F.struct(F.lit(s).alias("stage"), F.lit(f).alias("feature"), F.col(f"n{i}").cast("long").alias("n"),
                  F.col(f"mean{i}").alias("mean"), F.col(f"std{i}").alias("std"),
-                 F.col(f"min{i}").cast("double").alias("min"), F.col(f"q{i}")[0].alias("q25"),
-                 F.col(f"q{i}")[1].alias("q50"), F.col(f"q{i}")[2].alias("q75"),
+                 F.col(f"min{i}").cast("double").alias("min"), F.lit(q[0]).cast("double").alias("q25"),
+                 F.lit(q[1]).cast("double").alias("q50"), F.lit(q[2]).cast("double").alias("q75"),
                  F.col(f"max{i}").cast("double").alias("max"))
-        for i, (s, f, _) in enumerate(items)])
+        for i, ((s, f, _), q) in enumerate(zip(items, qs))])
     return wide.select(F.inline(rows))
 
 
@@ -161,9 +162,10 @@ def density(df: DataFrame, stages: Stages, grid: int = 200) -> DataFrame:
                     F.when(F.col("h") > 0, F.col("s") / norm).alias("density")))
 
 
-def quartiles(df: DataFrame, items) -> list[list[float] | None]:
-    row = df.agg(*[F.percentile(c, list(QUARTILES)).alias(f"q{i}") for i, (_, _, c) in enumerate(items)]).collect()[0]
-    return [row[f"q{i}"] for i in range(len(items))]
+def quartiles(df: DataFrame, items) -> list[list[float | None]]:
+    """Exact interpolated quartiles of each (stage, feature, column) item, by distributed selection."""
+    got = exact_quantiles(df, [Item(i, c) for i, (_, _, c) in enumerate(items)], QUARTILES)
+    return [got[i] for i in range(len(items))]
 
 
 def box_stats(df: DataFrame, stages: Stages, k: float = 1.5) -> DataFrame:

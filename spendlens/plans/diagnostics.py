@@ -218,3 +218,23 @@ FEATURE_PREPARATION_SQL = f"WITH {_valid_cte()}, s AS (SELECT " + ", ".join(
     f"ELSE stddev_pop(ln(1 + {c})) END AS s_{c}" for c in SPEND_FEATURES
 ) + " FROM valid) SELECT account_id, " + ", ".join(
     f"(ln(1 + {c}) - m_{c}) / s_{c} AS {c}" for c in SPEND_FEATURES) + " FROM valid, s"
+
+DESCRIBE_RAW_LOG_SQL = f"WITH {_valid_cte()} " + " UNION ALL ".join(
+    f"SELECT '{stage}' AS stage, '{c}' AS feature, count(*) AS n, avg({x}) AS mean, stddev_samp({x}) AS std, "
+    f"min({x})::DOUBLE AS min, quantile_cont({x}, 0.25) AS q25, quantile_cont({x}, 0.5) AS q50, "
+    f"quantile_cont({x}, 0.75) AS q75, max({x})::DOUBLE AS max FROM valid"
+    for stage, fmt in (("raw", "{c}"), ("log", "ln(1 + {c})")) for c in SPEND_FEATURES
+    for x in [fmt.format(c=c)])
+
+HISTOGRAM_SQL = f"WITH {_valid_cte()}, " + ", ".join(
+    f"b_{stage}_{c} AS (SELECT min({x}) AS lo, max({x}) AS hi FROM valid)"
+    for stage, fmt in (("raw", "{c}"), ("log", "ln(1 + {c})")) for c in SPEND_FEATURES
+    for x in [fmt.format(c=c)]) + " " + " UNION ALL ".join(
+    f"SELECT '{stage}' AS stage, '{c}' AS feature, g.bin::INTEGER AS bin, "
+    f"CASE WHEN hi = lo THEN lo ELSE lo + (g.bin - 1) * (hi - lo) / {{bins}} END AS lower, "
+    f"CASE WHEN hi = lo THEN hi ELSE lo + g.bin * (hi - lo) / {{bins}} END AS upper, "
+    f"(SELECT count(*) FROM valid WHERE CASE WHEN hi = lo THEN 1 ELSE "
+    f"least(floor(({x} - lo) / ((hi - lo) / {{bins}}))::BIGINT + 1, {{bins}}) END = g.bin) AS n "
+    f"FROM b_{stage}_{c}, range(1, {{bins}} + 1) g(bin) WHERE hi > lo OR g.bin = 1"
+    for stage, fmt in (("raw", "{c}"), ("log", "ln(1 + {c})")) for c in SPEND_FEATURES
+    for x in [fmt.format(c=c)]).replace("{bins}", "30")

@@ -20,6 +20,7 @@ CASES = [
     (diagnostics.correlation_matrix, diagnostics.CORRELATION_MATRIX_SQL),
     (diagnostics.iqr_outliers, diagnostics.IQR_OUTLIERS_SQL),
     (diagnostics.feature_preparation, diagnostics.FEATURE_PREPARATION_SQL),
+    (diagnostics.histogram, diagnostics.HISTOGRAM_SQL),
     (segments.cluster_sizes, segments.CLUSTER_SIZES_SQL),
     (segments.label_contingency, segments.LABEL_CONTINGENCY_SQL),
     (segments.bootstrap_weights, segments.BOOTSTRAP_WEIGHTS_SQL),
@@ -68,7 +69,7 @@ def compare(df, sql, con):
 
 
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_job_matches_reference_sql(spark, data_root, job, sql, folder):
     data_dir = os.path.join(data_root, folder)
     if not os.path.isdir(data_dir):
@@ -76,6 +77,13 @@ def test_job_matches_reference_sql(spark, data_root, job, sql, folder):
     compare(job(spark, data_dir), sql, duck(data_dir))
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_describe_raw_and_log_match_sql(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    got = diagnostics.describe_features(spark, data_dir).filter("stage != 'scaled'")
+    compare(got, diagnostics.DESCRIBE_RAW_LOG_SQL, duck(data_dir))
+
+
 def test_annual_stream_equals_batch(spark, small_dir, tmp_path):
     from spendlens.plans import streams
     streamed = streams.annual_spend_stream(spark, small_dir, out_dir=str(tmp_path / "s1"))
