@@ -261,9 +261,12 @@ def _refine_on_sample(models: dict, sx: np.ndarray, sw_all: np.ndarray, max_iter
             models[mid] = (k, int(reps[i]), centres[i])
 
 
-def _lloyd(points, models, live, cost, iters, d, reps, sx, sw_all, max_iter, tol, norm, partitions=None):
+def _lloyd(points, models, live, cost, iters, d, reps, sx, sw_all, max_iter, tol, norm, partitions=None,
+           max_passes=None):
     """Advance the ``live`` models together until each one's centre shift is within ``tol``."""
-    while live:
+    passes = 0
+    while live and (max_passes is None or passes < max_passes):
+        passes += 1
         res = _one_pass(points, live, d, reps, partitions)
         nxt = {}
         for m, (k, rep, c) in live.items():
@@ -285,7 +288,7 @@ def _lloyd(points, models, live, cost, iters, d, reps, sx, sw_all, max_iter, tol
 
 def fit_kmeans(points: DataFrame, specs: Sequence[FitSpec], d: int, replicates: int = 0,
                max_iter: int = 300, tol: float = 1e-10, sample_rows: int | None = None,
-               loose_tol: float = 1e-4, refine_iter: int = 100) -> dict[str, FittedModel]:
+               loose_tol: float = 1e-4, refine_iter: int = 30, ranking_passes: int = 15) -> dict[str, FittedModel]:
     """Fit every spec's restarts together; return the best restart per spec.
 
     ``points`` must hold (id, x[, w]) and should be persisted or
@@ -313,21 +316,27 @@ def fit_kmeans(points: DataFrame, specs: Sequence[FitSpec], d: int, replicates:
             mid += 1
     cost = {m: math.inf for m in models}
     iters = {m: 0 for m in models}
-    # Phase 1: every restart runs until its centre shift is small relative to
-    # the data's spread; phase 2 takes each fit's best restart on to an exact
-    # fixed point, where every row is nearest to the mean of its own cluster.
+    # Phase 1 ranks the restarts: each runs (first on the sample, then on all
+    # rows, for at most ``ranking_passes`` passes) until its centre shift is
+    # small relative to the data's spread; Lloyd's cost never rises, so a
+    # restart stopped early is ranked by an upper bound of its final cost.
+    # Phase 2 takes each fit's best restart on to an exact fixed point, where
+    # every row is nearest to the mean of its own cluster.
     loose = loose_tol * float(sx.var(axis=0).mean()) if len(sx) else 0.0
     partitions = points.rdd.getNumPartitions()
     if refine_iter:
         _refine_on_sample(models, sx, sw_all, refine_iter, loose)
     _lloyd(points, models, dict(models), cost, iters, d, replicates, sx, sw_all, max_iter, loose, "sum",
-           partitions)
+           partitions, ranking_passes)
     best: dict[int, int] = {}
     for m, (s_idx, _) in owner.items():
         if s_idx not in best or cost[m] < cost[best[s_idx]]:
             best[s_idx] = m
     polish = {m: models[m] for m in best.values()}
-    _lloyd(points, models, polish, cost, iters, d, replicates, sx, sw_all, max_iter, tol, "max", partitions)
+    if refine_iter:
+        _refine_on_sample(polish, sx, sw_all, max_iter, tol * tol)
+        models.update(polish)
+    _lloyd(points, models, dict(polish), cost, iters, d, replicates, sx, sw_all, max_iter, tol, "max", partitions)
     final = _one_pass(points, {m: models[m] for m in best.values()}, d, replicates, partitions)
     out = {}
     for s_idx, m in best.items():

@@ -123,9 +123,12 @@ def _finish(partials: DataFrame, label_cols: Sequence[str], partitions: int | No
 
 
 def silhouette_samples(df: DataFrame, id_col: str, features: Sequence[str], label_cols: Sequence[str],
-                       tile_rows: int = 2048) -> DataFrame:
+                       tile_rows: int = 4096) -> DataFrame:
     """Exact silhouette of every labelled row under each label column.
 
+    Tiles hold at most ``tile_rows`` rows per side (the distance work inside
+    a tile is chunked), and there are at least as many tiles as cores.
+
     Output: (id, label_col, segment, a, b, s).  A row is a member of a label
     column's clustering only where its label is non-null.  a is the mean
     distance to the other members of its cluster, b the least mean distance
@@ -134,7 +137,8 @@ def silhouette_samples(df: DataFrame, id_col: str, features: Sequence[str], labe
     """
     pts = _points(df, id_col, features, label_cols)
     n = pts.count()
-    blocks = max(1, math.ceil(n / tile_rows))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    blocks = max(1, min(math.ceil(math.sqrt(cores)), n), math.ceil(n / tile_rows))
     block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int")
     tiles = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     anchors = pts.select("id", "x", "lab", block.alias("ta"), tiles.alias("tb"))

@@ -24,7 +24,7 @@ from spendlens.operators.fingerprint import fingerprint
 from spendlens.operators.kmeans import (
     FitSpec, FittedModel, centroid_frame, fit_kmeans, label_rows, pair_contingency, points_frame, predict_column)
 from spendlens.sources.accounts import accounts, prior_labels, valid_accounts
-from spendlens.storage import materialize, scratch_path, spread
+from spendlens.storage import materialize, scratch_path, shared_path, spread
 
 SWEEP_KS = tuple(range(2, 11))
 CANDIDATE_KS = (2, 3, 4)
@@ -373,7 +373,7 @@ def cached_selection(spark: SparkSession, data_dir: str, store: str | None = Non
     The store is a folder of JSON decision records keyed by fingerprint and
     settings; a run stopped after the decision resumes without refitting.
     """
-    store = store or f"{scratch_path(spark, 'selection').rsplit('/', 1)[0]}/selection_cache"
+    store = store or shared_path(spark, "selection_cache")
     valid = valid_accounts(accounts(spark, data_dir))
     fp = fingerprint(valid, "account_id", SPEND_FEATURES).collect()[0]["fingerprint"]
     key = settings.key()

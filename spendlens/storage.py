@@ -56,6 +56,14 @@ def spread(df: DataFrame, key: str, rows_per_partition: int = 100_000) -> DataFr
     return df.repartition(parts, key)
 
 
+def shared_path(spark: SparkSession, name: str) -> str:
+    """A stable folder under the shared checkpoint folder, reused by later runs (e.g. a decision cache)."""
+    root = checkpoint_root(spark)
+    if root is None:
+        raise RuntimeError("spark.checkpoint.dir is not set; pass an explicit path to this job")
+    return f"{root}/{name}"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job's output."""
     root = checkpoint_root(spark)

@@ -155,3 +155,20 @@ def test_position_within_matches_row_number(spark):
     got = {r["id"]: r["position"] for r in position_within(df, ["g"], "s", "id", rows_per_range=37).collect()}
     want = df.withColumn("p", F.row_number().over(Window.partitionBy("g").orderBy(F.desc("s"), "id")))
     assert all(got[r["id"]] == r["p"] for r in want.collect())
+
+
+def test_exact_quantiles_by_selection(spark):
+    from spendlens.functions.quantiles import Item, exact_quantiles
+    rng = np.random.default_rng(21)
+    n = 30_000
+    vals = np.concatenate([rng.lognormal(6, 1.5, n - 6_000).round(), np.full(6_000, 321.0)])
+    grp = rng.integers(0, 3, n)
+    df = spark.createDataFrame([(int(g), float(v)) for g, v in zip(grp, vals)], "g int, x double").cache()
+    items = [Item("all", F.col("x"))] + [Item(k, F.col("x"), F.col("g") == k) for k in range(3)]
+    items.append(Item("empty", F.col("x"), F.col("g") == 9))
+    probs = [0.0, 0.25, 0.5, 0.75, 0.99, 1.0]
+    got = exact_quantiles(df, items, probs, max_collect=500, accuracy=200)
+    for it in items[:-1]:
+        sel = vals if it.key == "all" else vals[grp == it.key]
+        assert np.allclose(got[it.key], np.quantile(sel, probs), rtol=0, atol=1e-9)
+    assert got["empty"] == [None] * len(probs)
