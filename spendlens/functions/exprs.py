@@ -35,13 +35,16 @@ def poisson1_cdf(max_w: int = 16) -> list[float]:
 
 
 def poisson1_weight(u: Column, max_w: int = 16) -> Column:
-    """Smallest w >= 0 with P(Poisson(1) <= w) > u (inverse-CDF sampling)."""
+    """Smallest w >= 0 with P(Poisson(1) <= w) > u (inverse-CDF sampling).
+
+    ``u`` is referenced once per threshold, so pass a column, not an
+    expensive expression.
+    """
     cdf = poisson1_cdf(max_w)
-    terms = [F.when(u >= F.lit(c), 1).otherwise(0) for c in cdf]
-    total = terms[0]
-    for t in terms[1:]:
-        total = total + t
-    return total.cast("int")
+    out = F.when(u < F.lit(cdf[0]), F.lit(0))
+    for w, c in enumerate(cdf[1:], start=1):
+        out = out.when(u < F.lit(c), F.lit(w))
+    return out.otherwise(F.lit(max_w + 1)).cast("int")
 
 
 def bootstrap_uniform(replicate: Column, key: Column) -> Column:

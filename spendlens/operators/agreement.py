@@ -69,15 +69,21 @@ def bootstrap_weights(keys: DataFrame, id_col: str = "account_id", replicates: i
     rows are partitioned and no row is ever copied.
     """
     rep = keys.select(F.col(id_col), F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-    w = poisson1_weight(bootstrap_uniform(F.col("replicate"), F.col(id_col)))
-    return rep.select(F.col("replicate").cast("int"), F.col(id_col), w.alias("weight"),
-                      (w == 0).alias("out_of_bag"))
+    drawn = rep.withColumn("_u", bootstrap_uniform(F.col("replicate"), F.col(id_col)))
+    w = poisson1_weight(F.col("_u"))
+    return drawn.select(F.col("replicate").cast("int"), F.col(id_col), w.alias("weight"),
+                        (w == 0).alias("out_of_bag"))
 
 
-def weight_vector(id_col: str, replicates: int) -> Column:
-    """array<int> of the replicate weights 1..replicates of a key."""
-    return F.transform(F.sequence(F.lit(1), F.lit(replicates)),
-                       lambda r: poisson1_weight(bootstrap_uniform(r, F.col(id_col))))
+def with_weight_vector(df: DataFrame, id_col: str, replicates: int, out: str = "w") -> DataFrame:
+    """Add ``out``: array<int> of the replicate weights 1..replicates of each key.
+
+    The uniforms are drawn once per (replicate, key) into an array, then
+    each is mapped through the inverse CDF; two small array transforms keep
+    the generated code compact.
+    """
+    us = F.transform(F.sequence(F.lit(1), F.lit(replicates)), lambda r: bootstrap_uniform(r, F.col(id_col)))
+    return df.withColumn(out, F.transform(us, lambda u: poisson1_weight(u)))
 
 
 def out_of_bag(replicate: Column, key: Column) -> Column:

@@ -9,7 +9,7 @@ bounded seeding sample - computes the next centroids.  The number of Spark
 jobs equals the number of Lloyd iterations, not the number of fits.
 
 Bootstrap replicates are weights, not copies: replicate r gives each row its
-Poisson(1) weight from the row's key (see ``agreement.weight_vector``).
+Poisson(1) weight from the row's key (see ``agreement.with_weight_vector``).
 Seeding is greedy k-means++ on the rows with the smallest key hashes, a
 value-independent sample whose size is a parameter.
 """
@@ -108,6 +108,14 @@ def _assign(x, xx, centres):
     return lab, mind
 
 
+def _cluster_sums(lab, ws, x, k):
+    """Weighted sizes (M*k,) and sums (M*k, d) per (model, cluster) via a one-hot product."""
+    n, m = lab.shape
+    onehot = np.zeros((n, m * k))
+    onehot[np.arange(n)[:, None], lab + (np.arange(m) * k)[None, :]] = ws
+    return onehot.sum(axis=0), onehot.T @ x
+
+
 def _row_weights(w, reps_idx, n):
     """(n, M) weights: 1 for full-data models, the replicate weight otherwise."""
     if w is None:
@@ -135,12 +143,10 @@ def _lloyd_fn(bc, d: int, reps: int):
                     xs, ws = x[s:s + step], _row_weights(None if w is None else w[s:s + step], rep_idx,
                                                          min(step, len(x) - s))
                     lab, mind = _assign(xs, xx[s:s + step], centres)
-                    flat = (lab + (np.arange(m) * k)[None, :]).ravel()
-                    wf = ws.ravel()
-                    wsum += np.bincount(flat, weights=wf, minlength=m * k)
-                    cost += np.bincount(flat, weights=(ws * mind).ravel(), minlength=m * k)
-                    for j in range(d):
-                        sums[:, j] += np.bincount(flat, weights=(ws * xs[:, j:j + 1]).ravel(), minlength=m * k)
+                    size, total = _cluster_sums(lab, ws, xs, k)
+                    wsum += size
+                    sums += total
+                    cost[::k] += (ws * mind).sum(axis=0)
         for k, (ids, _, _) in payload.items():
             sums, wsum, cost = acc[k]
             cols = {"model": np.repeat(np.asarray(ids, dtype=np.int32), k),
@@ -160,6 +166,7 @@ def _pass_schema(d: int) -> T.StructType:
 
 DIRECT_COLLECT_PARTITIONS = 16
 SAMPLE_BUDGET = 200_000_000
+MAX_SAMPLE_ROWS = 65_536
 
 
 def _one_pass(points: DataFrame, models: dict, d: int, reps: int, partitions: int | None = None):
@@ -244,12 +251,9 @@ def _refine_on_sample(models: dict, sx: np.ndarray, sw_all: np.ndarray, max_iter
             sums = np.zeros((m * k, sx.shape[1]))
             for s in range(0, len(sx), step):
                 lab, _ = _assign(sx[s:s + step], xx[s:s + step], c_act)
-                flat = (lab + (np.arange(m) * k)[None, :]).ravel()
-                ws = w[s:s + step]
-                wsum += np.bincount(flat, weights=ws.ravel(), minlength=m * k)
-                for j in range(sx.shape[1]):
-                    sums[:, j] += np.bincount(flat, weights=(ws * sx[s:s + step, j:j + 1]).ravel(),
-                                              minlength=m * k)
+                size, total = _cluster_sums(lab, w[s:s + step], sx[s:s + step], k)
+                wsum += size
+                sums += total
             new = c_act.reshape(m * k, -1).copy()
             nz = wsum > 0
             new[nz] = sums[nz] / wsum[nz][:, None]
@@ -261,6 +265,24 @@ def _refine_on_sample(models: dict, sx: np.ndarray, sw_all: np.ndarray, max_iter
             models[mid] = (k, int(reps[i]), centres[i])
 
 
+def _sample_size(total_k: int, d: int) -> int:
+    """Rows of the local sample so that one local pass costs about ``SAMPLE_BUDGET`` multiply-adds."""
+    return int(min(MAX_SAMPLE_ROWS, max(4_096, SAMPLE_BUDGET // max(total_k * d, 1))))
+
+
+def _sample(points: DataFrame, rows: int, d: int, reps: int):
+    """The ``rows`` rows with the smallest key hash, as (x, weights with a leading column of ones)."""
+    got = (points.withColumn("_h", F.xxhash64("id", F.lit(7)))
+           .orderBy("_h", "id").limit(rows).drop("_h").toArrow())
+    n = got.num_rows
+    x = got.column("x").combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float).reshape(n, d)
+    w = np.ones((n, 1))
+    if reps:
+        wr = got.column("w").combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float)
+        w = np.concatenate([w, wr.reshape(n, reps)], axis=1)
+    return x, w
+
+
 def _lloyd(points, models, live, cost, iters, d, reps, sx, sw_all, max_iter, tol, norm, partitions=None,
            max_passes=None):
     """Advance the ``live`` models together until each one's centre shift is within ``tol``."""
@@ -292,19 +314,13 @@ def fit_kmeans(points: DataFrame, specs: Sequence[FitSpec], d: int, replicates:
     """Fit every spec's restarts together; return the best restart per spec.
 
     ``points`` must hold (id, x[, w]) and should be persisted or
-    checkpointed by the caller, since every iteration scans it.  The seeding
-    sample holds at most 65,536 rows; by default it is sized so that one
-    local pass over it costs about as much as ``SAMPLE_BUDGET`` multiply-adds.
+    checkpointed by the caller, since every iteration scans it.  The local
+    samples hold at most ``MAX_SAMPLE_ROWS`` rows; by default they are sized
+    so that one local pass costs about ``SAMPLE_BUDGET`` multiply-adds.
     """
     if sample_rows is None:
-        total_k = sum(sp.k * sp.n_init for sp in specs)
-        sample_rows = int(min(65_536, max(4_096, SAMPLE_BUDGET // max(total_k * d, 1))))
-    sample = (points.withColumn("_h", F.xxhash64("id", F.lit(7)))
-              .orderBy("_h", "id").limit(sample_rows).drop("_h").collect())
-    sx = np.array([r["x"] for r in sample], dtype=float).reshape(-1, d)
-    sw_all = (np.array([r["w"] for r in sample], dtype=float).reshape(-1, replicates) if replicates
-              else np.zeros((len(sample), 0)))
-    sw_all = np.concatenate([np.ones((len(sample), 1)), sw_all], axis=1)
+        sample_rows = _sample_size(sum(sp.k * sp.n_init for sp in specs), d)
+    sx, sw_all = _sample(points, sample_rows, d, replicates)
     models, owner = {}, {}
     mid = 0
     for s_idx, spec in enumerate(specs):
@@ -334,7 +350,11 @@ def fit_kmeans(points: DataFrame, specs: Sequence[FitSpec], d: int, replicates:
             best[s_idx] = m
     polish = {m: models[m] for m in best.values()}
     if refine_iter:
-        _refine_on_sample(polish, sx, sw_all, max_iter, tol * tol)
+        px, pw = sx, sw_all
+        rows = _sample_size(sum(models[m][0] for m in polish), d)
+        if rows > len(sx) and len(sx) == sample_rows:
+            px, pw = _sample(points, rows, d, replicates)
+        _refine_on_sample(polish, px, pw, max_iter, tol * tol)
         models.update(polish)
     _lloyd(points, models, dict(polish), cost, iters, d, replicates, sx, sw_all, max_iter, tol, "max", partitions)
     final = _one_pass(points, {m: models[m] for m in best.values()}, d, replicates, partitions)

@@ -21,7 +21,6 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,12 +28,16 @@ from pyspark.sql import types as T
 
 from spendlens.functions.ranking import position_within
 
+MAX_CLUSTERS = 1_000
+
 PARTIAL_SCHEMA = T.StructType([
-    T.StructField("id", T.LongType()), T.StructField("j", T.IntegerType()),
-    T.StructField("own", T.LongType()), T.StructField("cluster", T.LongType()),
-    T.StructField("dsum", T.DoubleType()), T.StructField("cnt", T.LongType()),
+    T.StructField("id", T.LongType()), T.StructField("j", T.IntegerType()), T.StructField("own", T.IntegerType()),
+    T.StructField("dsum", T.ArrayType(T.DoubleType())), T.StructField("cnt", T.ArrayType(T.LongType())),
 ])
 
+PARTIAL_ARROW = pa.schema([("id", pa.int64()), ("j", pa.int32()), ("own", pa.int32()),
+                           ("dsum", pa.list_(pa.float64())), ("cnt", pa.list_(pa.int64()))])
+
 
 def _distances(a: np.ndarray, r: np.ndarray) -> np.ndarray:
     """Euclidean distance matrix via the Gram expansion (BLAS), clamped at 0."""
@@ -45,81 +48,116 @@ def _distances(a: np.ndarray, r: np.ndarray) -> np.ndarray:
     return np.sqrt(d2)
 
 
-def _partials(ids, xa, la, xr, lr, nlab):
-    """Per anchor and label column: distance sums and counts to each reference cluster."""
-    out = []
+def _partials(ids, xa, la, xr, lr, sizes):
+    """Per anchor and label column: distance sums and counts to every cluster (dense arrays).
+
+    Labels are dense cluster indices 0..K_j-1 (-1 when unlabelled); ``sizes``
+    holds K_j per label column.  Returns {j: (anchor ids, own index,
+    sums (n, K_j), counts (K_j,))}.
+    """
+    out = {}
     if len(ids) == 0 or xr.shape[0] == 0:
         return out
+    onehots = []
+    for j, k in enumerate(sizes):
+        ref = lr[:, j]
+        onehot = np.zeros((len(ref), k))
+        keep = np.nonzero(ref >= 0)[0]
+        onehot[keep, ref[keep]] = 1.0
+        onehots.append(onehot)
+    parts = {j: [] for j in range(len(sizes))}
     for start in range(0, len(ids), 1024):
         sl = slice(start, start + 1024)
         dist = _distances(xa[sl], xr)
-        for j in range(nlab):
-            ref = lr[:, j]
-            keep = ref >= 0
-            if not keep.any():
-                continue
-            values, inv = np.unique(ref[keep], return_inverse=True)
-            onehot = np.zeros((keep.sum(), values.size))
-            onehot[np.arange(inv.size), inv] = 1.0
-            sums = dist[:, keep] @ onehot
-            counts = onehot.sum(axis=0).astype(np.int64)
+        for j in range(len(sizes)):
             own = la[sl, j]
             rows = np.nonzero(own >= 0)[0]
-            if rows.size == 0:
-                continue
-            k = values.size
-            out.append(pd.DataFrame({
-                "id": np.repeat(ids[sl][rows], k), "j": np.full(rows.size * k, j, dtype=np.int32),
-                "own": np.repeat(own[rows], k), "cluster": np.tile(values, rows.size),
-                "dsum": sums[rows].ravel(), "cnt": np.tile(counts, rows.size)}))
+            if rows.size:
+                parts[j].append((ids[sl][rows], own[rows], (dist[rows] @ onehots[j])))
+    for j, chunks in parts.items():
+        if chunks:
+            out[j] = (np.concatenate([c[0] for c in chunks]), np.concatenate([c[1] for c in chunks]),
+                      np.concatenate([c[2] for c in chunks]), onehots[j].sum(axis=0).astype(np.int64))
     return out
 
 
-def _stack(series: pd.Series, width: int, dtype=float) -> np.ndarray:
-    if len(series) == 0:
-        return np.zeros((0, width), dtype=dtype)
-    return np.stack(series.to_numpy()).astype(dtype).reshape(len(series), width)
-
-
-def _tile_fn(d: int, nlab: int):
-    def run(anchors: pd.DataFrame, refs: pd.DataFrame) -> pd.DataFrame:
-        if anchors.empty or refs.empty:
-            return pd.DataFrame({f.name: pd.Series(dtype=t) for f, t in zip(
-                PARTIAL_SCHEMA.fields, ["int64", "int32", "int64", "int64", "float64", "int64"])})
-        parts = _partials(anchors["id"].to_numpy(np.int64), _stack(anchors["x"], d),
-                          _stack(anchors["lab"], nlab, np.int64), _stack(refs["rx"], d),
-                          _stack(refs["rlab"], nlab, np.int64), nlab)
-        if not parts:
-            return pd.DataFrame({f.name: pd.Series(dtype=t) for f, t in zip(
-                PARTIAL_SCHEMA.fields, ["int64", "int32", "int64", "int64", "float64", "int64"])})
-        return pd.concat(parts, ignore_index=True)
-    return run
+def _as_table(parts) -> pa.Table:
+    if not parts:
+        return PARTIAL_ARROW.empty_table()
+    tables = []
+    for j, (ids, own, sums, counts) in parts.items():
+        n, k = sums.shape
+        tables.append(pa.table({
+            "id": pa.array(ids, pa.int64()), "j": pa.array(np.full(n, j, dtype=np.int32)),
+            "own": pa.array(own.astype(np.int32)),
+            "dsum": pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * k), pa.array(sums.ravel())),
+            "cnt": pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * k),
+                                            pa.array(np.tile(counts, n)))}, schema=PARTIAL_ARROW))
+    return pa.concat_tables(tables)
 
 
-def _points(df: DataFrame, id_col: str, features: Sequence[str], label_cols: Sequence[str]) -> DataFrame:
-    return df.select(F.col(id_col).cast("long").alias("id"),
-                     F.array(*[F.col(c).cast("double") for c in features]).alias("x"),
-                     F.array(*[F.coalesce(F.col(c).cast("long"), F.lit(-1)) for c in label_cols]).alias("lab"))
+def _matrix(table: pa.Table, name: str, width: int, dtype=float) -> np.ndarray:
+    col = table.column(name).combine_chunks()
+    return col.flatten().to_numpy(zero_copy_only=False).astype(dtype).reshape(len(col), width)
 
 
-def _finish(partials: DataFrame, label_cols: Sequence[str], partitions: int | None = None) -> DataFrame:
-    """Combine partials into (id, label_col, segment, a, b, s)."""
-    keyed = partials.repartition(partitions, "id", "j") if partitions else partials.repartition("id", "j")
-    per_cluster = keyed.groupBy("id", "j", "own", "cluster").agg(F.sum("dsum").alias("dsum"),
-                                                                 F.sum("cnt").alias("cnt"))
-    own = F.col("cluster") == F.col("own")
-    per_row = per_cluster.groupBy("id", "j", "own").agg(
-        F.sum(F.when(own, F.col("dsum"))).alias("own_sum"), F.sum(F.when(own, F.col("cnt"))).alias("own_cnt"),
-        F.min(F.when(~own, F.col("dsum") / F.col("cnt"))).alias("b"))
-    a = F.when(F.col("own_cnt") > 1, F.col("own_sum") / (F.col("own_cnt") - 1)).otherwise(F.lit(0.0))
-    names = F.element_at(F.array(*[F.lit(c) for c in label_cols]), F.col("j") + 1)
+def _tile_fn(d: int, sizes: list[int]):
+    nlab = len(sizes)
+
+    def run(anchors: pa.Table, refs: pa.Table) -> pa.Table:
+        if anchors.num_rows == 0 or refs.num_rows == 0:
+            return _as_table({})
+        return _as_table(_partials(anchors.column("id").to_numpy(), _matrix(anchors, "x", d),
+                                   _matrix(anchors, "lab", nlab, np.int64), _matrix(refs, "rx", d),
+                                   _matrix(refs, "rlab", nlab, np.int64), sizes))
+    return run
+
+
+def _points(df: DataFrame, id_col: str, features: Sequence[str], label_cols: Sequence[str]):
+    """(id, x, lab) with labels mapped to dense cluster indices, the index values per column, and K per column."""
+    values = []
+    for c in label_cols:
+        vals = sorted(r[0] for r in df.select(c).filter(F.col(c).isNotNull()).distinct()
+                      .limit(MAX_CLUSTERS + 1).collect())
+        if len(vals) > MAX_CLUSTERS:
+            raise ValueError(f"label column {c} has more than {MAX_CLUSTERS} clusters")
+        values.append(vals)
+    dense = [F.coalesce(F.array_position(F.array(*[F.lit(v) for v in vals]), F.col(c)) - 1, F.lit(-1))
+             if vals else F.lit(-1) for c, vals in zip(label_cols, values)]
+    pts = df.select(F.col(id_col).cast("long").alias("id"),
+                    F.array(*[F.col(c).cast("double") for c in features]).alias("x"),
+                    F.array(*[v.cast("long") for v in dense]).alias("lab"))
+    return pts, values, [max(1, len(v)) for v in values]
+
+
+def _finish(partials: DataFrame, label_cols: Sequence[str], values: list[list]) -> DataFrame:
+    """Add up the per-block arrays of each (id, label column) and score it: (id, label_col, segment, a, b, s)."""
+    zero = F.array_repeat(F.lit(0.0), F.size(F.element_at(F.col("parts"), 1)["dsum"]))
+    zero_n = F.array_repeat(F.lit(0).cast("long"), F.size(F.element_at(F.col("parts"), 1)["cnt"]))
+    grouped = partials.groupBy("id", "j", "own").agg(F.collect_list(F.struct("dsum", "cnt")).alias("parts"))
+    summed = grouped.select(
+        "id", "j", "own",
+        F.aggregate("parts", zero, lambda acc, p: F.zip_with(acc, p["dsum"], lambda u, v: u + v)).alias("dsum"),
+        F.aggregate("parts", zero_n, lambda acc, p: F.zip_with(acc, p["cnt"], lambda u, v: u + v)).alias("cnt"))
+    own_sum = F.element_at("dsum", F.col("own") + 1)
+    own_cnt = F.element_at("cnt", F.col("own") + 1)
+    means = F.transform(F.sequence(F.lit(0), F.size("dsum") - 1),
+                        lambda i: F.when((i != F.col("own")) & (F.element_at("cnt", i + 1) > 0),
+                                         F.element_at("dsum", i + 1) / F.element_at("cnt", i + 1)))
+    b = F.array_min(F.filter(means, lambda v: v.isNotNull()))
+    scored = summed.select("id", "j", "own", own_cnt.alias("own_cnt"),
+                           F.when(own_cnt > 1, own_sum / (own_cnt - 1)).otherwise(F.lit(0.0)).alias("a"),
+                           b.alias("b"))
     s = (F.when(F.col("b").isNull(), F.lit(None).cast("double"))
          .when(F.col("own_cnt") <= 1, F.lit(0.0))
          .when(F.greatest(F.col("a"), F.col("b")) == 0, F.lit(0.0))
          .otherwise((F.col("b") - F.col("a")) / F.greatest(F.col("a"), F.col("b"))))
-    return (per_row.withColumn("a", a)
-            .select(F.col("id"), names.alias("label_col"), F.col("own").cast("int").alias("segment"),
-                    "a", "b", s.alias("s")))
+    names = F.element_at(F.array(*[F.lit(c) for c in label_cols]), F.col("j") + 1)
+    segment = F.element_at(F.array(*[F.array(*[F.lit(v).cast("long") for v in vals]) if vals
+                                     else F.array().cast("array<bigint>") for vals in values]),
+                           F.col("j") + 1)
+    return scored.select("id", names.alias("label_col"), F.element_at(segment, F.col("own") + 1).cast("int")
+                         .alias("segment"), "a", "b", s.alias("s"))
 
 
 def silhouette_samples(df: DataFrame, id_col: str, features: Sequence[str], label_cols: Sequence[str],
@@ -135,7 +173,7 @@ def silhouette_samples(df: DataFrame, id_col: str, features: Sequence[str], labe
     to another cluster, s = (b - a) / max(a, b), 0 for singletons and for
     a = b = 0, NULL when only one cluster is present.
     """
-    pts = _points(df, id_col, features, label_cols)
+    pts, values, sizes = _points(df, id_col, features, label_cols)
     n = pts.count()
     cores = df.sparkSession.sparkContext.defaultParallelism
     blocks = max(1, min(math.ceil(math.sqrt(cores)), n), math.ceil(n / tile_rows))
@@ -144,8 +182,8 @@ def silhouette_samples(df: DataFrame, id_col: str, features: Sequence[str], labe
     anchors = pts.select("id", "x", "lab", block.alias("ta"), tiles.alias("tb"))
     refs = pts.select(F.col("x").alias("rx"), F.col("lab").alias("rlab"), tiles.alias("ta"), block.alias("tb"))
     partial = (anchors.groupBy("ta", "tb").cogroup(refs.groupBy("ta", "tb"))
-               .applyInPandas(_tile_fn(len(features), len(label_cols)), PARTIAL_SCHEMA))
-    return _finish(partial, label_cols, max(1, min(blocks * blocks, 2000)))
+               .applyInArrow(_tile_fn(len(features), sizes), PARTIAL_SCHEMA))
+    return _finish(partial, label_cols, values)
 
 
 def anchor_sample(df: DataFrame, id_col: str, m: int, seed: int = 42) -> DataFrame:
@@ -154,19 +192,23 @@ def anchor_sample(df: DataFrame, id_col: str, m: int, seed: int = 42) -> DataFra
     return df.withColumn("_h", h).orderBy("_h", id_col).limit(m).drop("_h")
 
 
-def _stream_fn(anchors: dict, d: int, nlab: int):
+def _stream_fn(bc, d: int, sizes: list[int]):
     def run(batches):
-        bc = anchors
-        ids, xa, la = bc["ids"], bc["x"], bc["lab"]
+        ids, xa, la = bc.value
+        nlab = len(sizes)
+        acc = {}
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            xr = batch.column("x").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
-            lr = batch.column("lab").flatten().to_numpy(zero_copy_only=False).astype(np.int64).reshape(-1, nlab)
-            for part in _partials(ids, xa, la, xr, lr, nlab):
-                yield pa.RecordBatch.from_pandas(part, schema=pa.schema([
-                    ("id", pa.int64()), ("j", pa.int32()), ("own", pa.int64()), ("cluster", pa.int64()),
-                    ("dsum", pa.float64()), ("cnt", pa.int64())]), preserve_index=False)
+            table = pa.Table.from_batches([batch])
+            got = _partials(ids, xa, la, _matrix(table, "x", d), _matrix(table, "lab", nlab, np.int64), sizes)
+            for j, (aid, own, sums, counts) in got.items():
+                if j in acc:
+                    acc[j] = (aid, own, acc[j][2] + sums, acc[j][3] + counts)
+                else:
+                    acc[j] = (aid, own, sums, counts)
+        if acc:
+            yield from _as_table(acc).to_batches()
     return run
 
 
@@ -175,20 +217,16 @@ def sampled_silhouette_samples(df: DataFrame, id_col: str, features: Sequence[st
     """Exact silhouettes of at most ``m`` hash-chosen anchors against all rows.
 
     The anchors' mean is an unbiased estimate of the mean silhouette; when
-    m >= n every row is an anchor and the result is exact.
+    m >= n every row is an anchor and the result is exact.  Each task adds
+    up its batches before emitting one array row per anchor and label column.
     """
-    pts = _points(df, id_col, features, label_cols)
-    sample = anchor_sample(pts, "id", m, seed).collect()
+    pts, values, sizes = _points(df, id_col, features, label_cols)
+    sample = anchor_sample(pts, "id", m, seed).toArrow()
     d, nlab = len(features), len(label_cols)
-    anchors = {
-        "ids": np.array([r["id"] for r in sample], dtype=np.int64),
-        "x": np.array([r["x"] for r in sample], dtype=float).reshape(-1, d),
-        "lab": np.array([r["lab"] for r in sample], dtype=np.int64).reshape(-1, nlab),
-    }
-    partial = pts.select("x", "lab").mapInArrow(_stream_fn(anchors, d, nlab), PARTIAL_SCHEMA)
-    combined = partial.groupBy("id", "j", "own", "cluster").agg(F.sum("dsum").alias("dsum"),
-                                                                F.sum("cnt").alias("cnt"))
-    return _finish(combined, label_cols, None)
+    anchors = (sample.column("id").to_numpy(), _matrix(sample, "x", d), _matrix(sample, "lab", nlab, np.int64))
+    bc = df.sparkSession.sparkContext.broadcast(anchors)
+    partial = pts.select("x", "lab").mapInArrow(_stream_fn(bc, d, sizes), PARTIAL_SCHEMA)
+    return _finish(partial, label_cols, values)
 
 
 def silhouette_score(samples: DataFrame) -> DataFrame:

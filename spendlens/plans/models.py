@@ -64,8 +64,10 @@ def prepare(spark: SparkSession, data_dir: str, replicates: int = 0) -> Prepared
     valid = valid_accounts(accounts(spark, data_dir))
     scaler = fit_scaler(valid)
     scaled = apply_scaler(valid, scaler, "account_id")
-    weights = agreement.weight_vector("account_id", replicates) if replicates else None
-    points = materialize(spread(points_frame(scaled, "account_id", SPEND_FEATURES, weights), "id"))
+    points = points_frame(scaled, "account_id", SPEND_FEATURES)
+    if replicates:
+        points = agreement.with_weight_vector(points, "id", replicates)
+    points = materialize(spread(points, "id"))
     return Prepared(valid, scaler, scaled, points, replicates)
 
 
