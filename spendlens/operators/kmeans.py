@@ -310,9 +310,13 @@ def _lloyd(points, models, live, cost, iters, d, reps, sx, sw_all, max_iter, tol
 
 def fit_kmeans(points: DataFrame, specs: Sequence[FitSpec], d: int, replicates: int = 0,
                max_iter: int = 300, tol: float = 1e-10, sample_rows: int | None = None,
-               loose_tol: float = 1e-4, refine_iter: int = 30, ranking_passes: int = 15) -> dict[str, FittedModel]:
+               loose_tol: float = 1e-4, refine_iter: int = 30, ranking_passes: int = 15,
+               exact: bool = True) -> dict[str, FittedModel]:
     """Fit every spec's restarts together; return the best restart per spec.
 
+    With ``exact=False`` the best restart is not taken on to an exact fixed
+    point (enough when the centroids only summarise the rows).
+
     ``points`` must hold (id, x[, w]) and should be persisted or
     checkpointed by the caller, since every iteration scans it.  The local
     samples hold at most ``MAX_SAMPLE_ROWS`` rows; by default they are sized
@@ -349,7 +353,9 @@ def fit_kmeans(points: DataFrame, specs: Sequence[FitSpec], d: int, replicates:
         if s_idx not in best or cost[m] < cost[best[s_idx]]:
             best[s_idx] = m
     polish = {m: models[m] for m in best.values()}
-    if refine_iter:
+    if not exact:
+        polish = {}
+    if refine_iter and polish:
         px, pw = sx, sw_all
         rows = _sample_size(sum(models[m][0] for m in polish), d)
         if rows > len(sx) and len(sx) == sample_rows:

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlens.functions.ranking import position_within
+from spendlens.storage import materialize
 
 MAX_CLUSTERS = 1_000
 
@@ -115,13 +116,14 @@ def _tile_fn(d: int, sizes: list[int]):
 
 def _points(df: DataFrame, id_col: str, features: Sequence[str], label_cols: Sequence[str]):
     """(id, x, lab) with labels mapped to dense cluster indices, the index values per column, and K per column."""
-    values = []
-    for c in label_cols:
-        vals = sorted(r[0] for r in df.select(c).filter(F.col(c).isNotNull()).distinct()
-                      .limit(MAX_CLUSTERS + 1).collect())
-        if len(vals) > MAX_CLUSTERS:
+    stacked = df.select(F.inline(F.array(*[F.struct(F.lit(j).alias("j"), F.col(c).cast("long").alias("v"))
+                                            for j, c in enumerate(label_cols)])))
+    limit = MAX_CLUSTERS * len(label_cols)
+    found = stacked.filter(F.col("v").isNotNull()).distinct().limit(limit + 1).collect()
+    values = [sorted(r["v"] for r in found if r["j"] == j) for j in range(len(label_cols))]
+    for c, vals in zip(label_cols, values):
+        if len(vals) > MAX_CLUSTERS or len(found) > limit:
             raise ValueError(f"label column {c} has more than {MAX_CLUSTERS} clusters")
-        values.append(vals)
     dense = [F.coalesce(F.array_position(F.array(*[F.lit(v) for v in vals]), F.col(c)) - 1, F.lit(-1))
              if vals else F.lit(-1) for c, vals in zip(label_cols, values)]
     pts = df.select(F.col(id_col).cast("long").alias("id"),
@@ -174,6 +176,7 @@ def silhouette_samples(df: DataFrame, id_col: str, features: Sequence[str], labe
     a = b = 0, NULL when only one cluster is present.
     """
     pts, values, sizes = _points(df, id_col, features, label_cols)
+    pts = materialize(pts)
     n = pts.count()
     cores = df.sparkSession.sparkContext.defaultParallelism
     blocks = max(1, min(math.ceil(math.sqrt(cores)), n), math.ceil(n / tile_rows))

@@ -103,7 +103,7 @@ def leaf_summaries(points: DataFrame, d: int, max_leaves: int = 512, seed: int =
         centres = np.array([r["x"] for r in few], dtype=float).reshape(-1, d)
         ids = np.array([r["id"] for r in few], dtype=np.int64)
         return centres, np.ones(len(few)), True, ids
-    fit = fit_kmeans(points, [FitSpec(max_leaves, seed, 0, 1)], d, max_iter=30)
+    fit = fit_kmeans(points, [FitSpec(max_leaves, seed, 0, 1)], d, max_iter=10, ranking_passes=5, exact=False)
     model = next(iter(fit.values()))
     keep = model.sizes > 0
     return model.centroids[keep], model.sizes[keep], False, None
