@@ -167,6 +167,7 @@ def _pass_schema(d: int) -> T.StructType:
 DIRECT_COLLECT_PARTITIONS = 16
 SAMPLE_BUDGET = 200_000_000
 MAX_SAMPLE_ROWS = 65_536
+RANKING_ROWS = 4_096
 
 
 def _one_pass(points: DataFrame, models: dict, d: int, reps: int, partitions: int | None = None):
@@ -318,12 +319,14 @@ def fit_kmeans(points: DataFrame, specs: Sequence[FitSpec], d: int, replicates:
     point (enough when the centroids only summarise the rows).
 
     ``points`` must hold (id, x[, w]) and should be persisted or
-    checkpointed by the caller, since every iteration scans it.  The local
-    samples hold at most ``MAX_SAMPLE_ROWS`` rows; by default they are sized
-    so that one local pass costs about ``SAMPLE_BUDGET`` multiply-adds.
+    checkpointed by the caller, since every iteration scans it.  Seeding and
+    ranking use the ``RANKING_ROWS`` rows with the smallest key hash; the
+    polish of the best restarts uses a larger sample of the same kind, sized
+    so that one local pass costs about ``SAMPLE_BUDGET`` multiply-adds and
+    never above ``MAX_SAMPLE_ROWS`` rows.
     """
     if sample_rows is None:
-        sample_rows = _sample_size(sum(sp.k * sp.n_init for sp in specs), d)
+        sample_rows = min(RANKING_ROWS, _sample_size(sum(sp.k * sp.n_init for sp in specs), d))
     sx, sw_all = _sample(points, sample_rows, d, replicates)
     models, owner = {}, {}
     mid = 0
