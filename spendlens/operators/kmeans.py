@@ -17,7 +17,9 @@ value-independent sample whose size is a parameter.
 from __future__ import annotations
 
 import math
+import os
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -64,29 +66,39 @@ def points_frame(df: DataFrame, id_col: str, features: Sequence[str], weights: C
     return df.select(*cols)
 
 
-def _kmeanspp(x: np.ndarray, w: np.ndarray, k: int, rng: np.random.Generator) -> np.ndarray:
-    """Greedy k-means++ seeding on weighted points (Arthur and Vassilvitskii 2007)."""
+def _kmeanspp(x: np.ndarray, w: np.ndarray, k: int, rng: np.random.Generator, restarts: int = 1) -> np.ndarray:
+    """Greedy k-means++ seeding on weighted points (Arthur and Vassilvitskii 2007).
+
+    Seeds ``restarts`` independent starts in lockstep; returns (restarts, k, d).
+    """
     live = np.nonzero(w > 0)[0]
     x, w = x[live], w[live].astype(float)
     n = len(x)
     trials = 2 + int(math.log(k))
-    first = rng.choice(n, p=w / w.sum())
-    centres = [x[first]]
-    closest = ((x - x[first]) ** 2).sum(axis=1)
-    pot = float((w * closest).sum())
-    for _ in range(1, k):
-        if pot <= 0:
-            centres.append(x[rng.integers(n)])
-            continue
-        cum = np.cumsum(w * closest)
-        cand = np.minimum(np.searchsorted(cum, rng.random(trials) * pot), n - 1)
-        dist = ((x[cand][:, None, :] - x[None, :, :]) ** 2).sum(axis=2)
-        new = np.minimum(closest[None, :], dist)
-        pots = (w[None, :] * new).sum(axis=1)
-        best = int(np.argmin(pots))
-        centres.append(x[cand[best]])
-        closest, pot = new[best], float(pots[best])
-    return np.array(centres)
+    rows = np.arange(restarts)
+    first = rng.choice(n, size=restarts, p=w / w.sum())
+    centres = np.empty((restarts, k, x.shape[1]))
+    centres[:, 0] = x[first]
+    closest = ((x[None, :, :] - x[first][:, None, :]) ** 2).sum(axis=2)
+    pot = (w[None, :] * closest).sum(axis=1)
+    xx = (x * x).sum(axis=1)
+    for c in range(1, k):
+        cum = np.cumsum(w[None, :] * closest, axis=1)
+        draws = rng.random((restarts, trials)) * pot[:, None]
+        cand = np.stack([np.searchsorted(cum[r], draws[r]) for r in rows]).clip(0, n - 1)
+        flat = cand.ravel()
+        dist = np.maximum(xx[flat][:, None] - 2.0 * (x[flat] @ x.T) + xx[None, :], 0.0)
+        new = np.minimum(closest[:, None, :], dist.reshape(restarts, trials, n))
+        pots = (w[None, None, :] * new).sum(axis=2)
+        best = pots.argmin(axis=1)
+        degenerate = pot <= 0
+        pick = cand[rows, best]
+        if degenerate.any():
+            pick[degenerate] = rng.integers(n, size=int(degenerate.sum()))
+        centres[:, c] = x[pick]
+        closest = np.where(degenerate[:, None], closest, new[rows, best])
+        pot = np.where(degenerate, pot, pots[rows, best])
+    return centres
 
 
 def _batch_arrays(batch: pa.RecordBatch, d: int, reps: int):
@@ -226,44 +238,57 @@ def _renumber(centres: np.ndarray, sizes: np.ndarray):
     return centres[order], sizes[order]
 
 
+def _refine_group(k: int, centres: np.ndarray, reps: np.ndarray, sx: np.ndarray, xx: np.ndarray,
+                  sw_all: np.ndarray, max_iter: int, tol: float) -> np.ndarray:
+    """Batched Lloyd iterations for the models of one K on the sample; returns their centroids."""
+    active = np.arange(len(centres))
+    for _ in range(max_iter):
+        if active.size == 0:
+            break
+        c_act = centres[active]
+        w = sw_all[:, reps[active]]
+        m = active.size
+        step = max(1, 2_000_000 // (m * k))
+        wsum = np.zeros(m * k)
+        sums = np.zeros((m * k, sx.shape[1]))
+        for s in range(0, len(sx), step):
+            lab, _ = _assign(sx[s:s + step], xx[s:s + step], c_act)
+            size, total = _cluster_sums(lab, w[s:s + step], sx[s:s + step], k)
+            wsum += size
+            sums += total
+        new = c_act.reshape(m * k, -1).copy()
+        nz = wsum > 0
+        new[nz] = sums[nz] / wsum[nz][:, None]
+        new = new.reshape(m, k, -1)
+        shift = ((new - c_act) ** 2).sum(axis=(1, 2))
+        centres[active] = new
+        active = active[shift > tol]
+    return centres
+
+
 def _refine_on_sample(models: dict, sx: np.ndarray, sw_all: np.ndarray, max_iter: int, tol: float) -> None:
-    """Batched Lloyd iterations on the bounded seeding sample, in place.
+    """Batched Lloyd iterations on a bounded sample, in place, one thread per K.
 
     Starting the full-data passes from centroids that are already near a
     fixed point of the sample cuts the number of Spark passes; when the whole
     table fits in the sample the full-data passes only confirm convergence.
+    Models are independent, and numpy releases the interpreter lock in the
+    heavy steps, so batches of models sharing a K run side by side.
     """
     by_k = defaultdict(list)
     for mid, (k, rep, c) in models.items():
         by_k[k].append(mid)
     xx = (sx * sx).sum(axis=1)
-    for k, mids in by_k.items():
-        centres = np.stack([models[m][2] for m in mids])
-        reps = np.array([models[m][1] for m in mids])
-        active = np.arange(len(mids))
-        for _ in range(max_iter):
-            if active.size == 0:
-                break
-            c_act = centres[active]
-            w = sw_all[:, reps[active]]
-            m = active.size
-            step = max(1, 2_000_000 // (m * k))
-            wsum = np.zeros(m * k)
-            sums = np.zeros((m * k, sx.shape[1]))
-            for s in range(0, len(sx), step):
-                lab, _ = _assign(sx[s:s + step], xx[s:s + step], c_act)
-                size, total = _cluster_sums(lab, w[s:s + step], sx[s:s + step], k)
-                wsum += size
-                sums += total
-            new = c_act.reshape(m * k, -1).copy()
-            nz = wsum > 0
-            new[nz] = sums[nz] / wsum[nz][:, None]
-            new = new.reshape(m, k, -1)
-            shift = ((new - c_act) ** 2).sum(axis=(1, 2))
-            centres[active] = new
-            active = active[shift > tol]
+    batches = [(k, mids[i:i + 256]) for k, mids in by_k.items() for i in range(0, len(mids), 256)]
+    workers = max(1, min(len(batches), os.cpu_count() or 1))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        done = [pool.submit(_refine_group, k, np.stack([models[m][2] for m in mids]),
+                            np.array([models[m][1] for m in mids]), sx, xx, sw_all, max_iter, tol)
+                for k, mids in batches]
+    for (k, mids), fut in zip(batches, done):
+        centres = fut.result()
         for i, mid in enumerate(mids):
-            models[mid] = (k, int(reps[i]), centres[i])
+            models[mid] = (k, models[mid][1], centres[i])
 
 
 def _sample_size(total_k: int, d: int) -> int:
@@ -331,10 +356,10 @@ def fit_kmeans(points: DataFrame, specs: Sequence[FitSpec], d: int, replicates:
     models, owner = {}, {}
     mid = 0
     for s_idx, spec in enumerate(specs):
-        sw = sw_all[:, spec.replicate]
+        rng = np.random.default_rng([spec.seed, spec.replicate, spec.k])
+        starts = _kmeanspp(sx, sw_all[:, spec.replicate], spec.k, rng, spec.n_init)
         for r in range(spec.n_init):
-            rng = np.random.default_rng([spec.seed, r, spec.replicate, spec.k])
-            models[mid] = (spec.k, spec.replicate, _kmeanspp(sx, sw, spec.k, rng))
+            models[mid] = (spec.k, spec.replicate, starts[r])
             owner[mid] = (s_idx, r)
             mid += 1
     cost = {m: math.inf for m in models}
