@@ -33,23 +33,24 @@ def category_key(category: Column) -> Column:
     return F.lower(F.regexp_replace(category, r"^[ \t]+|[ \t]+$", ""))
 
 
-def category_column(category: Column, labels: Sequence[tuple[str, str]]) -> Column:
-    """Map a raw category to its feature column name, or NULL when it matches none.
+def category_index(category: Column, labels: Sequence[tuple[str, str]]) -> Column:
+    """Position (0-based) in ``labels`` of a raw category, or NULL when it matches none.
 
     ``labels`` pairs each feature column with its label; matching ignores case
-    and surrounding blanks.
+    and surrounding blanks.  An integer keeps later aggregations on
+    fixed-width hash buffers.
     """
     key = category_key(category)
-    out = F.lit(None).cast("string")
-    for column_name, label in reversed(list(labels)):
-        out = F.when(key == F.lit(label.lower()), F.lit(column_name)).otherwise(out)
+    out = F.lit(None).cast("int")
+    for i, (_, label) in reversed(list(enumerate(labels))):
+        out = F.when(key == F.lit(label.lower()), F.lit(i)).otherwise(out)
     return out
 
 
 def classify_lines(lines: DataFrame, labels: Sequence[tuple[str, str]], year: int) -> DataFrame:
-    """Add ``feature`` (target column or NULL) and ``reason`` (NULL when the line counts)."""
+    """Add ``feature`` (category position or NULL) and ``reason`` (NULL when the line counts)."""
     start, end = year_bounds(year)
-    feature = category_column(F.col("category"), labels)
+    feature = category_index(F.col("category"), labels)
     reason = (F.when((F.col("invoiced_at") < start) | (F.col("invoiced_at") >= end), F.lit("outside_year"))
               .when(F.col("amount_cents").isNull(), F.lit("missing_amount"))
               .when(feature.isNull(), F.lit("unknown_category")))
@@ -59,7 +60,7 @@ def classify_lines(lines: DataFrame, labels: Sequence[tuple[str, str]], year: in
 def counted_lines(lines: DataFrame, labels: Sequence[tuple[str, str]], year: int) -> DataFrame:
     """Lines that count toward the year's spend, one per ``line_id``."""
     start, end = year_bounds(year)
-    feature = category_column(F.col("category"), labels)
+    feature = category_index(F.col("category"), labels)
     kept = (lines
             .filter((F.col("invoiced_at") >= start) & (F.col("invoiced_at") < end)
                     & F.col("amount_cents").isNotNull())
@@ -73,10 +74,12 @@ def quarantined_lines(lines: DataFrame, labels: Sequence[tuple[str, str]], year:
     return classify_lines(lines, labels, year).filter(F.col("reason").isNotNull()).drop("feature")
 
 
-def rollup_counted(counted: DataFrame, features: Sequence[str] = SPEND_FEATURES) -> DataFrame:
-    """Per-account sums of counted lines: six category columns, n_lines, total_cents."""
-    aggs = [F.coalesce(F.sum(F.when(F.col("feature") == f, F.col("amount_cents"))), F.lit(0)).cast("long").alias(f)
-            for f in features]
+def rollup_counted(counted: DataFrame, labels: Sequence[tuple[str, str]],
+                   features: Sequence[str] = SPEND_FEATURES) -> DataFrame:
+    """Per-account sums of counted lines: one column per feature, n_lines, total_cents."""
+    index = {col: i for i, (col, _) in enumerate(labels)}
+    aggs = [F.coalesce(F.sum(F.when(F.col("feature") == F.lit(index.get(f, -1)), F.col("amount_cents"))),
+                       F.lit(0)).cast("long").alias(f) for f in features]
     out = counted.groupBy("account_id").agg(*aggs, F.count(F.lit(1)).alias("n_lines"))
     total = None
     for f in features:
@@ -87,4 +90,4 @@ def rollup_counted(counted: DataFrame, features: Sequence[str] = SPEND_FEATURES)
 def annual_spend(lines: DataFrame, labels: Sequence[tuple[str, str]], year: int = 2025,
                  features: Sequence[str] = SPEND_FEATURES) -> DataFrame:
     """One row per account with at least one counted line in the year."""
-    return rollup_counted(counted_lines(lines, labels, year), features)
+    return rollup_counted(counted_lines(lines, labels, year), labels, features)

@@ -53,7 +53,7 @@ def start_spend_stream(spark: SparkSession, folder: str, labels: Sequence[tuple[
                .withWatermark("received_at", lateness)
                .dropDuplicatesWithinWatermark(["line_id"])
                .select("line_id", "account_id", "feature", "amount_cents"))
-    sums = rollup_counted(counted)
+    sums = rollup_counted(counted, labels)
     trigger = {"availableNow": True} if once else {"processingTime": "30 seconds"}
     rollup = (sums.writeStream.outputMode("update").foreachBatch(_upsert(f"{out_dir}/changes"))
               .option("checkpointLocation", f"{out_dir}/_checkpoints/rollup").trigger(**trigger).start())
