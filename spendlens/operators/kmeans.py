@@ -336,7 +336,7 @@ def _lloyd(points, models, live, cost, iters, d, reps, sx, sw_all, max_iter, tol
 
 def fit_kmeans(points: DataFrame, specs: Sequence[FitSpec], d: int, replicates: int = 0,
                max_iter: int = 300, tol: float = 1e-10, sample_rows: int | None = None,
-               loose_tol: float = 1e-4, refine_iter: int = 30, ranking_passes: int = 15,
+               loose_tol: float = 1e-4, refine_iter: int = 30, ranking_passes: int = 6,
                exact: bool = True) -> dict[str, FittedModel]:
     """Fit every spec's restarts together; return the best restart per spec.
 
