@@ -134,3 +134,32 @@ def test_anova_known_case(spark):
     assert row["f_statistic"] == pytest.approx(13.5)
     assert row["eta_squared"] == pytest.approx(0.771429, abs=1e-6)
     assert row["p_value"] == pytest.approx(0.021312, abs=1e-6)
+
+
+def test_snapshot_round_trip_and_failfast(spark, tmp_path):
+    from spendlens.sources.accounts import ACCOUNT_SCHEMA, read_accounts, write_snapshot
+    rows = [(1, 1, 3, 10, 0, 5, 7, None, 2), (2, 2, None, 0, 4, 9, 1, 3, 8)]
+    df = spark.createDataFrame(rows, ACCOUNT_SCHEMA)
+    for fmt in ("csv", "parquet"):
+        path = str(tmp_path / f"snap_{fmt}")
+        write_snapshot(df, path, fmt)
+        back = read_accounts(spark, path, fmt)
+        assert back.columns == df.columns
+        assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
+    bad = tmp_path / "bad.csv"
+    bad.write_text(",".join(ACCOUNT_SCHEMA.names) + "\n1,1,3,ten,0,5,7,1,2\n")
+    with pytest.raises(Exception):
+        read_accounts(spark, str(bad), "csv").collect()
+
+
+def test_segment_actions_priority_and_unordered_pair(spark):
+    named = spark.createDataFrame(
+        [(0, "Retail", "Milk", "Grocery"), (1, "Hospitality", "Fresh", "Frozen"), (2, "Retail", "Fresh", "Milk")],
+        "segment int, majority_channel string, top1 string, top2 string")
+    # made-up rules for the test: a channel rule, a channel-free fallback with a worse priority, a tie on priority
+    rules = spark.createDataFrame(
+        [(1, 20, "Retail", ["Grocery", "Milk"], "a"), (2, 90, None, ["Milk", "Grocery"], "b"),
+         (3, 10, "Hospitality", ["Frozen", "Fresh"], "c"), (4, 10, "Hospitality", ["Fresh", "Frozen"], "d")],
+        "rule_id int, priority int, channel_label string, top_two array<string>, action string")
+    got = {r["segment"]: (r["rule_id"], r["action"]) for r in profile.segment_actions(named, rules).collect()}
+    assert got == {0: (1, "a"), 1: (3, "c"), 2: (None, None)}
