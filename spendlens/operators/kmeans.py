@@ -407,6 +407,40 @@ def predict_column(features: Sequence[str], centroids: np.ndarray) -> Column:
     return nearest_centre([F.col(c).cast("double") for c in features], [list(map(float, c)) for c in centroids])
 
 
+def _nearest_fn(bc, d: int):
+    def run(batches):
+        centres = bc.value
+        cc = (centres * centres).sum(axis=1)
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            x = batch.column("x").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
+            ids = batch.column("id").to_numpy(zero_copy_only=False)
+            lab = np.empty(len(x), dtype=np.int32)
+            dist = np.empty(len(x))
+            for s in range(0, len(x), 2048):
+                xs = x[s:s + 2048]
+                d2 = np.maximum((xs * xs).sum(axis=1)[:, None] - 2.0 * xs @ centres.T + cc[None, :], 0.0)
+                lab[s:s + 2048] = d2.argmin(axis=1)
+                dist[s:s + 2048] = d2[np.arange(len(xs)), lab[s:s + 2048]]
+            yield pa.RecordBatch.from_pydict({"id": ids, "cluster": lab, "d2": dist})
+    return run
+
+
+def nearest_rows(points: DataFrame, centroids: np.ndarray, d: int) -> DataFrame:
+    """(id, cluster, d2) of the nearest centroid for (id, x) rows, with numpy on Arrow batches.
+
+    The expression form (``predict_column``) keeps narrow inputs inside
+    generated code; this form suits wide vectors or many centroids, where one
+    expression per centroid and dimension would be very large.  Ties go to
+    the lower cluster.
+    """
+    bc = points.sparkSession.sparkContext.broadcast(np.asarray(centroids, dtype=float))
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("cluster", T.IntegerType()),
+                           T.StructField("d2", T.DoubleType())])
+    return points.select("id", "x").mapInArrow(_nearest_fn(bc, d), schema)
+
+
 def label_rows(df: DataFrame, id_col: str, features: Sequence[str], models: dict[str, np.ndarray],
                keep: Sequence[str] = ()) -> DataFrame:
     """Key, kept columns and one label column per model (nearest centroid)."""

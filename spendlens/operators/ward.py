@@ -17,12 +17,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from spendlens.operators.kmeans import FitSpec, fit_kmeans
+from spendlens.operators.kmeans import FitSpec, fit_kmeans, nearest_rows
 
 
 @dataclass
@@ -123,32 +121,12 @@ def tree_frame(spark, tree: WardTree, show: int = 30) -> DataFrame:
         rows, "step int, left int, right int, height double, size double, top_node boolean, exact boolean")
 
 
-def _nearest_leaf_fn(bc, d: int):
-    def run(batches):
-        centres = bc.value
-        cc = (centres * centres).sum(axis=1)
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            x = batch.column("x").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(-1, d)
-            ids = batch.column("id").to_numpy(zero_copy_only=False)
-            out = np.empty(len(x), dtype=np.int32)
-            for s in range(0, len(x), 2048):
-                xs = x[s:s + 2048]
-                d2 = (xs * xs).sum(axis=1)[:, None] - 2.0 * xs @ centres.T + cc[None, :]
-                out[s:s + 2048] = d2.argmin(axis=1)
-            yield pa.RecordBatch.from_pydict({"id": ids, "leaf": out})
-    return run
-
-
 def leaf_of_rows(points: DataFrame, tree: WardTree, ids: np.ndarray | None, d: int) -> DataFrame:
     """(id, leaf) for every row: its own leaf in exact mode, else its nearest micro-cluster."""
     spark = points.sparkSession
     if ids is not None:
         return spark.createDataFrame([(int(i), j) for j, i in enumerate(ids)], "id bigint, leaf int")
-    bc = spark.sparkContext.broadcast(tree.centres)
-    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("leaf", T.IntegerType())])
-    return points.select("id", "x").mapInArrow(_nearest_leaf_fn(bc, d), schema)
+    return nearest_rows(points, tree.centres, d).select("id", F.col("cluster").alias("leaf"))
 
 
 def cut_labels(points: DataFrame, tree: WardTree, ids, d: int, ks: Sequence[int]) -> DataFrame:

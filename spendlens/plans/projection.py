@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spendlens import SPEND_FEATURES
 from spendlens.operators import pca, silhouette
 from spendlens.operators.features import apply_scaler, fit_scaler
-from spendlens.operators.kmeans import FitSpec, fit_kmeans, predict_column
+from spendlens.operators.kmeans import FitSpec, fit_kmeans, nearest_rows
 from spendlens.plans.diagnostics import with_channel_label
 from spendlens.sources.accounts import accounts, prior_labels, read_table, valid_accounts
 from spendlens.sources.embeddings import valid_vectors
@@ -67,9 +67,7 @@ def embedding_clustering(spark: SparkSession, data_dir: str, k: int = 10, seed:
     rows = _embeddings(spark, data_dir)
     points = materialize(spread(rows.select(F.col("vec_id").alias("id"), F.col("embedding").alias("x")), "id"))
     fitted = next(iter(fit_kmeans(points, [FitSpec(k, seed, 0, n_init)], EMBED_DIM).values()))
-    dims = [f"e{i}" for i in range(EMBED_DIM)]
-    wide = rows.select("vec_id", *[F.col("embedding")[i].alias(c) for i, c in enumerate(dims)])
-    return wide.select("vec_id", predict_column(dims, fitted.centroids)["cluster"].alias("cluster"))
+    return nearest_rows(points, fitted.centroids, EMBED_DIM).select(F.col("id").alias("vec_id"), "cluster")
 
 
 def embedding_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,17 +42,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return out
 
 
-def spread(df: DataFrame, key: str, rows_per_partition: int = 100_000) -> DataFrame:
+def spread(df: DataFrame, key: str, rows_per_partition: int = 100_000, min_rows: int = 5_000) -> DataFrame:
     """Hash-partition ``df`` on ``key`` into enough partitions to keep every core busy.
 
     Iterative jobs scan their input many times, so it pays to fix the
-    partitioning once: at least the default parallelism, and more as the
-    row count grows.  Hash partitioning on the key is deterministic, so a
-    recomputed partition holds the same rows.
+    partitioning once: up to the default parallelism while each partition
+    keeps at least ``min_rows`` rows, and more as the row count grows past
+    ``rows_per_partition`` per core.  Hash partitioning on the key is
+    deterministic, so a recomputed partition holds the same rows.
     """
     spark = df.sparkSession
     n = df.count()
-    parts = max(spark.sparkContext.defaultParallelism, -(-n // rows_per_partition))
+    wide = min(spark.sparkContext.defaultParallelism, -(-n // min_rows))
+    parts = max(1, wide, -(-n // rows_per_partition))
     return df.repartition(parts, key)
 
 
