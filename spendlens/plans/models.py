@@ -67,7 +67,9 @@ def prepare(spark: SparkSession, data_dir: str, replicates: int = 0) -> Prepared
     points = points_frame(scaled, "account_id", SPEND_FEATURES)
     if replicates:
         points = agreement.with_weight_vector(points, "id", replicates)
-    points = materialize(spread(points, "id"))
+    # With bootstrap replicates every pass carries thousands of models, so even
+    # small tables are worth spreading over all cores.
+    points = materialize(spread(points, "id", min_rows=1_000 if replicates else 5_000))
     return Prepared(valid, scaler, scaled, points, replicates)
 
 
@@ -107,7 +109,7 @@ def _sweep_from(prep: Prepared, fitted: dict[str, FittedModel], ks: Sequence[int
     spark = prep.valid.sparkSession
     names = {k: FitSpec(k, seed).name for k in ks}
     models = {f"km_k{k}": fitted[names[k]].centroids for k in ks}
-    labels = label_rows(prep.scaled, "account_id", SPEND_FEATURES, models, keep=SPEND_FEATURES)
+    labels = materialize(label_rows(prep.scaled, "account_id", SPEND_FEATURES, models, keep=SPEND_FEATURES))
     scores = silhouette.silhouette_score(
         silhouette.silhouette_samples(labels, "account_id", SPEND_FEATURES, list(models))).collect()
     sil = {r["label_col"]: r["silhouette"] for r in scores}
