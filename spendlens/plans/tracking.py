@@ -19,7 +19,8 @@ from spendlens.operators import agreement, silhouette
 from spendlens.operators.features import apply_scaler, fit_scaler
 from spendlens.operators.kmeans import FitSpec, fit_kmeans, label_rows, points_frame, predict_column
 from spendlens.plans.inputs import annual_spend_rollup, invoice_segment_features
-from spendlens.sources.accounts import accounts, prior_labels, valid_accounts
+from spendlens.plans.diagnostics import with_channel_label
+from spendlens.sources.accounts import accounts, distinct_accounts, prior_labels, valid_accounts
 from spendlens.storage import materialize, spread
 
 
@@ -50,6 +51,16 @@ def invoice_segments(spark: SparkSession, data_dir: str, ks: Sequence[int] = (2,
 
 
 def segment_drift(spark: SparkSession, data_dir: str, scheme: str = "k3", year: int = 2025) -> DataFrame:
+    """Movement between last year's stored segments and this year's nearest segment."""
+    return _drift(spark, data_dir, scheme, year, by_channel=False)
+
+
+def segment_drift_by_channel(spark: SparkSession, data_dir: str, scheme: str = "k3", year: int = 2025) -> DataFrame:
+    """Segment movement split by channel label ('Unknown' for accounts without a known channel)."""
+    return _drift(spark, data_dir, scheme, year, by_channel=True)
+
+
+def _drift(spark: SparkSession, data_dir: str, scheme: str, year: int, by_channel: bool) -> DataFrame:
     """Movement between last year's stored segments and this year's nearest segment.
 
     Last year's scaler and per-segment centroids come from the snapshot and
@@ -57,7 +68,7 @@ def segment_drift(spark: SparkSession, data_dir: str, scheme: str = "k3", year:
     category sum) is scaled with that scaler and assigned to the nearest
     centroid.  One row per (prior_segment, current_segment) that occurs;
     accounts new this year have prior_segment NULL.  row_pct is the share
-    of the prior segment's accounts.
+    of the prior segment's accounts (within the channel when split by it).
     """
     valid = valid_accounts(accounts(spark, data_dir))
     scaler = fit_scaler(valid)
@@ -74,6 +85,11 @@ def segment_drift(spark: SparkSession, data_dir: str, scheme: str = "k3", year:
     near = predict_column(SPEND_FEATURES, centres)
     seg_of = F.element_at(F.array(*[F.lit(s) for s in segments]), near["cluster"] + 1)
     moved = current.select("account_id", seg_of.alias("current_segment")).join(prior, "account_id", "left")
-    cells = moved.groupBy("prior_segment", "current_segment").agg(F.count(F.lit(1)).alias("n"))
-    total = F.sum("n").over(Window.partitionBy("prior_segment"))
-    return cells.select("prior_segment", "current_segment", "n", (F.lit(100.0) * F.col("n") / total).alias("row_pct"))
+    keys = ["prior_segment", "current_segment"]
+    if by_channel:
+        channels = distinct_accounts(accounts(spark, data_dir)).select("account_id", "channel")
+        moved = with_channel_label(spark, data_dir, moved.join(channels, "account_id", "left"))
+        keys = ["channel_label", *keys]
+    cells = moved.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy(*keys[:-1]))
+    return cells.select(*keys, "n", (F.lit(100.0) * F.col("n") / total).alias("row_pct"))

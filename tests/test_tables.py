@@ -140,3 +140,14 @@ def test_part_type_segments_shape(spark, small_dir):
     rows = models.part_type_segments(spark, small_dir, ks=(2, 3), n_init=3).collect()
     assert [r["k"] for r in rows] == [2, 3]
     assert all(-1.0 <= r["silhouette"] <= 1.0 and len(r["sizes"]) == r["k"] for r in rows)
+
+
+def test_drift_by_channel_adds_up(spark, small_dir):
+    from spendlens.plans import tracking
+    overall = {(r["prior_segment"], r["current_segment"]): r["n"]
+               for r in tracking.segment_drift(spark, small_dir).collect()}
+    split = {}
+    for r in tracking.segment_drift_by_channel(spark, small_dir).collect():
+        key = (r["prior_segment"], r["current_segment"])
+        split[key] = split.get(key, 0) + r["n"]
+    assert split == overall
