@@ -93,3 +93,27 @@ def _drift(spark: SparkSession, data_dir: str, scheme: str, year: int, by_channe
     cells = moved.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     total = F.sum("n").over(Window.partitionBy(*keys[:-1]))
     return cells.select(*keys, "n", (F.lit(100.0) * F.col("n") / total).alias("row_pct"))
+
+
+def drift_spend_change(spark: SparkSession, data_dir: str, scheme: str = "k3", year: int = 2025) -> DataFrame:
+    """Per stored segment and category: mean spend last year and this year for accounts present in both.
+
+    Last year's spend is the valid snapshot (whole units); this year's is the
+    invoice rollup in cents divided by 100, accounts with a negative category
+    sum left out.  One row per segment and feature with n accounts, both
+    means and the change.
+    """
+    last = valid_accounts(accounts(spark, data_dir)).join(
+        prior_labels(spark, data_dir, scheme).select("account_id", "segment"), "account_id")
+    spend = annual_spend_rollup(spark, data_dir, year)
+    this = spend.filter(F.least(*[F.col(c) for c in SPEND_FEATURES]) >= 0).select(
+        "account_id", *[(F.col(c).cast("double") / F.lit(100.0)).alias(f"now_{c}") for c in SPEND_FEATURES])
+    both = last.join(this, "account_id")
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for c in SPEND_FEATURES:
+        aggs += [F.avg(F.col(c).cast("double")).alias(f"last_{c}"), F.avg(f"now_{c}").alias(f"this_{c}")]
+    wide = both.groupBy("segment").agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(f"last_{c}").alias("mean_last"),
+                              F.col(f"this_{c}").alias("mean_this")) for c in SPEND_FEATURES])
+    long = wide.select("segment", "n", F.inline(rows))
+    return long.withColumn("change", F.col("mean_this") - F.col("mean_last"))
