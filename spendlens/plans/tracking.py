@@ -18,7 +18,7 @@ from spendlens import SPEND_FEATURES
 from spendlens.operators import agreement, silhouette
 from spendlens.operators.features import apply_scaler, fit_scaler
 from spendlens.operators.kmeans import FitSpec, fit_kmeans, label_rows, points_frame, predict_column
-from spendlens.plans.inputs import annual_spend_rollup, invoice_segment_features
+from spendlens.plans.inputs import ANNUAL_SPEND_ROLLUP_SQL, annual_spend_rollup, invoice_segment_features
 from spendlens.plans.diagnostics import with_channel_label
 from spendlens.sources.accounts import accounts, distinct_accounts, prior_labels, valid_accounts
 from spendlens.storage import materialize, spread
@@ -117,3 +117,17 @@ def drift_spend_change(spark: SparkSession, data_dir: str, scheme: str = "k3", y
                               F.col(f"this_{c}").alias("mean_this")) for c in SPEND_FEATURES])
     long = wide.select("segment", "n", F.inline(rows))
     return long.withColumn("change", F.col("mean_this") - F.col("mean_last"))
+
+
+# Reference SQL (DuckDB) for the spend change of scheme k3 between the snapshot and 2025 invoices.
+DRIFT_SPEND_CHANGE_SQL = (
+    "WITH valid AS (SELECT DISTINCT * FROM wholesale_accounts WHERE "
+    + " AND ".join(f"{c} >= 0" for c in SPEND_FEATURES) + "), "
+    + f"spend AS ({ANNUAL_SPEND_ROLLUP_SQL}), "
+    + "this_year AS (SELECT * FROM spend WHERE least(" + ", ".join(SPEND_FEATURES) + ") >= 0), "
+    + "both_ AS (SELECT p.segment, " + ", ".join(f"v.{c} AS l_{c}, t.{c} / 100.0 AS t_{c}" for c in SPEND_FEATURES)
+    + " FROM valid v JOIN prior_segments p ON p.account_id = v.account_id AND p.scheme = 'k3'"
+    + " JOIN this_year t ON t.account_id = v.account_id) "
+    + " UNION ALL ".join(
+        f"SELECT segment, count(*) AS n, '{c}' AS feature, avg(l_{c}) AS mean_last, avg(t_{c}) AS mean_this, "
+        f"avg(t_{c}) - avg(l_{c}) AS change FROM both_ GROUP BY segment" for c in SPEND_FEATURES))

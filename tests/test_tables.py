@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from spendlens.plans import diagnostics, inputs, models, run, segments
+from spendlens.plans import diagnostics, inputs, models, run, segments, tracking
 
 TABLES = ("wholesale_accounts", "prior_segments", "context_codes", "spend_categories", "segment_rules",
           "invoice_lines", "lineitem", "orders", "part", "customer", "nation", "region", "embeddings")
@@ -27,6 +27,7 @@ CASES = [
     (segments.read_aligned, segments.READ_ALIGNED_SQL),
     (inputs.annual_spend_rollup, inputs.ANNUAL_SPEND_ROLLUP_SQL),
     (inputs.spend_by_part_type, inputs.SPEND_BY_PART_TYPE_SQL),
+    (tracking.drift_spend_change, tracking.DRIFT_SPEND_CHANGE_SQL),
 ]
 
 
