@@ -1,45 +1,33 @@
 """Where jobs keep intermediate and output tables.
 
-Lineage is cut with ``DataFrame.checkpoint()`` into the shared folder named by
-``spark.checkpoint.dir``.  When the session names no such folder the data is
-persisted in executor memory and disk instead; no machine-local temporary
-folder is ever invented here.
+Everything goes to the shared folder named by ``spark.checkpoint.dir``.  A
+session that names none uses a folder inside its SQL warehouse, which all
+executors share as well; no machine-local temporary folder is ever used.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder configured for this session, if any."""
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared folder for this session's intermediate data."""
+    context = spark.sparkContext._jsc.sc()
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        jsc = spark.sparkContext._jsc.sc()
-        if jsc.getCheckpointDir().isEmpty():
-            spark.sparkContext.setCheckpointDir(root)
-        return root.rstrip("/")
-    current = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if not current.isEmpty():
-        return current.get().rstrip("/")
-    return None
+    if not root and not context.getCheckpointDir().isEmpty():
+        return context.getCheckpointDir().get().rstrip("/")
+    root = root or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if context.getCheckpointDir().isEmpty():
+        spark.sparkContext.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` reliably when possible, else persist it.
-
-    A checkpoint survives the loss of executors; a persisted table is
-    recomputed from its (short) lineage if blocks are lost.
-    """
-    spark = df.sparkSession
-    if checkpoint_root(spark) is not None:
-        return df.checkpoint(eager=True)
-    out = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out.count()
-    return out
+    """Cut the lineage of ``df`` with a checkpoint, which survives the loss of executors."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def spread(df: DataFrame, key: str, rows_per_partition: int = 100_000, min_rows: int = 5_000) -> DataFrame:
@@ -59,18 +47,10 @@ def spread(df: DataFrame, key: str, rows_per_partition: int = 100_000, min_rows:
 
 
 def shared_path(spark: SparkSession, name: str) -> str:
-    """A stable folder under the shared checkpoint folder, reused by later runs (e.g. a decision cache)."""
-    root = checkpoint_root(spark)
-    if root is None:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass an explicit path to this job")
-    return f"{root}/{name}"
+    """A stable folder under the shared folder, reused by later runs (e.g. a decision cache)."""
+    return f"{checkpoint_root(spark)}/{name}"
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one job's output."""
-    root = checkpoint_root(spark)
-    if root is None:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; pass an explicit output path to this job"
-        )
-    return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder under the shared folder for one job's output."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
