@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial
+
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 from pyspark.sql.window import Window
 
 from spendlens.storage import scratch_path
@@ -38,3 +44,19 @@ def numbered(df: DataFrame, group: str, part: str, local: str) -> DataFrame:
     before = Window.partitionBy(group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select(part, group, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_base"))
     return df.join(bases, [part, group]).withColumn("rank", F.col("_base") + F.col(local)).drop("_base")
+
+
+def _running(batches: Iterator[pa.RecordBatch], group: str, names: list[str]) -> Iterator[pa.RecordBatch]:
+    part, seen = TaskContext.get().partitionId(), {}
+    for batch in batches:
+        local = []
+        for key in batch.column(group).to_pylist():
+            local.append(seen.get(key, 0))
+            seen[key] = local[-1] + 1
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([part] * len(local), pa.int32()), pa.array(local, pa.int64())], names)
+
+
+def ranked(df: DataFrame, group: str, name: str) -> DataFrame:
+    """Add a gapless ``rank`` from 0 inside each ``group``, in no particular order.  ``group`` should have few values."""
+    counted = df.mapInArrow(partial(_running, group=group, names=[*df.columns, "_part", "_local"]), StructType([*df.schema.fields, StructField("_part", IntegerType()), StructField("_local", LongType())]))
+    return numbered(staged(counted, name), group, "_part", "_local").drop("_part", "_local")
