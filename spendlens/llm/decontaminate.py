@@ -42,6 +42,7 @@ class Index(NamedTuple):
     adds: np.ndarray
     item_of: np.ndarray  # per piece
     parts: list[tuple[int | None, np.ndarray, np.ndarray]]  # per item: id, shingles of question and answer
+    short: list[int]  # per item: its words if they are too few for a shingle, else 0
 
 
 def _hashes(text: str) -> np.ndarray:
@@ -49,15 +50,16 @@ def _hashes(text: str) -> np.ndarray:
 
 
 def _question_and_answer(text: str) -> tuple[str, str]:
-    """The answer is the last line or, in a text of one line, the last sentence."""
+    """The answer is the last line or, in a text of one line, the last sentence; a part too short for a shingle is not split off."""
     text = text.strip()
     cut = text.rfind("\n") if "\n" in text else text.rfind(". ") + 1
-    return (text[:cut], text[cut:]) if cut > 0 else (text, "")
+    parts = text[:max(0, cut)], text[max(0, cut):]
+    return parts if min(len(_hashes(p)) for p in parts) >= WIDTH else (text, "")
 
 
 def build_index(items: list[tuple[int | None, str | None]]) -> Index:
     """Index the items that have words."""
-    pieces, item_of, parts = [], [], []
+    pieces, item_of, parts, short = [], [], [], []
     for item_id, text in items:
         words = _hashes(text or "")
         if not len(words):
@@ -65,6 +67,7 @@ def build_index(items: list[tuple[int | None, str | None]]) -> Index:
         cuts = np.array_split(words, -(-len(words) // HALF))
         pieces += cuts
         item_of += [len(parts)] * len(cuts)
+        short.append(len(words) if len(words) < WIDTH else 0)
         parts.append((item_id, *(np.unique(shingle_hashes(_hashes(t), WIDTH)) for t in _question_and_answer(text))))
     lengths = np.array([len(p) for p in pieces], np.float64)
     words = np.concatenate([*pieces, np.zeros(0, np.uint64)])
@@ -80,7 +83,7 @@ def build_index(items: list[tuple[int | None, str | None]]) -> Index:
     block_most = np.maximum.reduceat(adds, starts) if len(key) else adds
     first = np.searchsorted(term[starts], np.arange(len(terms) + 1))
     most = np.maximum.reduceat(block_most, first[:-1]) if len(key) else adds
-    return Index(terms, most, first, piece[starts] // BLOCK, block_most, np.append(starts, len(key)), piece, adds, np.array(item_of, np.int64), parts)
+    return Index(terms, most, first, piece[starts] // BLOCK, block_most, np.append(starts, len(key)), piece, adds, np.array(item_of, np.int64), parts, short)
 
 
 def _expanded(first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -128,13 +131,16 @@ def _searched(batches: Iterator[pa.RecordBatch], index: Index, threshold: float,
     for batch in batches:
         for start, stop in row_chunks(batch.column("text")):
             words, first = word_hashes(*text_bytes(batch.column("text").slice(start, stop - start)))
-            out, last, own = [], -1, None
+            out, last, text, own = [], -1, None, None
             for row, item, score in zip(*_hits(words, first, index, threshold), strict=True):
                 if row != last:
-                    last, own = row, shingle_hashes(words[first[row]:first[row + 1]], WIDTH)
+                    last, text = row, words[first[row]:first[row + 1]]
+                    own = shingle_hashes(text, WIDTH)
                 item_id, question, answer = index.parts[item]
+                if index.short[item]:
+                    own, last = shingle_hashes(text, index.short[item]), -1
                 shares = [float(np.isin(part, own).mean()) if len(part) else 1.0 for part in (question, answer)]
-                if shares[0] >= overlap and (shares[1] >= overlap or len(answer) == 1):
+                if min(shares) >= overlap:
                     out.append((batch.column("doc_id")[start + int(row)].as_py(), item_id, float(score), *shares))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int64(), pa.int64(), *[pa.float64()] * 3), strict=True)],
@@ -146,8 +152,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6
 
     Returns ``doc_id``, ``item_id``, ``score`` (share of the item's own BM25
     score, best passage), and the shares of the question's and the answer's
-    shingles in the document.  Both must reach ``overlap``; an answer of at most
-    five words need not be found.  Items and texts that are null or without
+    shingles in the document.  Both must reach ``overlap``.  An item whose question or
+    answer has fewer than five words is taken as one part.  Items and texts that are null or without
     words match nothing.  Repeated rows match one by one; other columns are
     ignored.  A large benchmark is searched in slices of about ``SLICE`` items.
     """
