@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 TWO_POW_32 = float(2**32)
@@ -97,6 +97,14 @@ def nearest_centre(cols: Sequence[Column], centres: Sequence[Sequence[float]]) -
     return F.array_min(F.array(*cands))
 
 
+def collect_bounded(df: DataFrame, max_rows: int = 10_000) -> list[Row]:
+    """All rows of a small table; raises if it has more than ``max_rows``, so none is lost without notice."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"expected at most {max_rows} rows of {df.columns}")
+    return rows
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
 

@@ -29,35 +29,21 @@ class Scaler:
         rows = [(f, i + 1, self.n, m, s) for i, (f, m, s) in enumerate(zip(self.features, self.means, self.scales))]
         return spark.createDataFrame(rows, "feature string, position int, n bigint, mean double, scale double")
 
-    @staticmethod
-    def from_frame(df: DataFrame) -> Scaler:
-        rows = sorted(df.limit(10_000).collect(), key=lambda r: r["position"])
-        return Scaler(tuple(r["feature"] for r in rows), int(rows[0]["n"]) if rows else 0,
-                      tuple(float(r["mean"]) for r in rows), tuple(float(r["scale"]) for r in rows))
-
-
-def select_features(df: DataFrame, id_col: str, features: Sequence[str] = SPEND_FEATURES) -> DataFrame:
-    """Key plus features in fixed order, as doubles; context columns are left out."""
-    return df.select(F.col(id_col), *[F.col(c).cast("double").alias(c) for c in features])
-
-
-def log_transform(df: DataFrame, features: Sequence[str] = SPEND_FEATURES) -> DataFrame:
-    """ln(1 + x) per feature."""
-    return df.withColumns({c: F.log1p(F.col(c).cast("double")) for c in features})
-
 
 def fit_scaler(df: DataFrame, features: Sequence[str] = SPEND_FEATURES, log: bool = True) -> Scaler:
     """Mean and population standard deviation per feature (of ln(1+x) when ``log``).
 
-    A deviation of 0 becomes a scale of 1, so a constant feature scales to 0.
+    A constant feature gets a scale of 1, so it scales to 0.  Constancy is
+    judged by the smallest and largest value, as the deviation of equal values
+    merged from several partitions may differ from 0 by rounding.
     """
     aggs = [F.count(F.lit(1)).alias("n")]
     for i, c in enumerate(features):
         x = F.log1p(F.col(c).cast("double")) if log else F.col(c).cast("double")
-        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
+        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}"), (F.min(x) < F.max(x)).alias(f"varies{i}")]
     row = df.agg(*aggs).collect()[0]
     means = tuple(float(row[f"m{i}"]) if row[f"m{i}"] is not None else 0.0 for i in range(len(features)))
-    scales = tuple(float(row[f"s{i}"]) if row[f"s{i}"] not in (None, 0.0) else 1.0 for i in range(len(features)))
+    scales = tuple(float(row[f"s{i}"]) if row[f"varies{i}"] and row[f"s{i}"] else 1.0 for i in range(len(features)))
     return Scaler(tuple(features), int(row["n"]), means, scales)
 
 
@@ -75,15 +61,3 @@ def apply_scaler(df: DataFrame, scaler: Scaler, id_col: str, log: bool = True,
     """Key, kept columns and the scaled features in fixed order."""
     cols = scaled_columns(scaler, log)
     return df.select(F.col(id_col), *[F.col(k) for k in keep], *[cols[c].alias(c) for c in scaler.features])
-
-
-def prepare_features(df: DataFrame, id_col: str = "account_id",
-                     features: Sequence[str] = SPEND_FEATURES) -> tuple[DataFrame, Scaler]:
-    """Select, ln(1+x) and standardize: the one input every model reads."""
-    scaler = fit_scaler(df, features)
-    return apply_scaler(df, scaler, id_col), scaler
-
-
-def as_vector(df: DataFrame, features: Sequence[str], out: str = "x") -> DataFrame:
-    """Pack feature columns into one ``array<double>`` column for Arrow-batched work."""
-    return df.withColumn(out, F.array(*[F.col(c).cast("double") for c in features]))

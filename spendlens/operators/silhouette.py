@@ -41,11 +41,13 @@ PARTIAL_ARROW = pa.schema([("id", pa.int64()), ("j", pa.int32()), ("own", pa.int
 
 
 def _distances(a: np.ndarray, r: np.ndarray) -> np.ndarray:
-    """Euclidean distance matrix via the Gram expansion (BLAS), clamped at 0."""
+    """Euclidean distance matrix via the Gram expansion (BLAS); close pairs, where it cancels, by their differences."""
     aa = np.einsum("ij,ij->i", a, a)
     rr = np.einsum("ij,ij->i", r, r)
     d2 = aa[:, None] + rr[None, :] - 2.0 * (a @ r.T)
-    np.maximum(d2, 0.0, out=d2)
+    i, j = np.nonzero(d2 <= 1e-8 * (aa[:, None] + rr[None, :]))
+    for s in range(0, len(i), 100_000):
+        d2[i[s:s + 100_000], j[s:s + 100_000]] = ((a[i[s:s + 100_000]] - r[j[s:s + 100_000]]) ** 2).sum(axis=1)
     return np.sqrt(d2)
 
 

@@ -13,7 +13,9 @@ from spendlens.functions.exprs import bounded_broadcast
 from spendlens.operators import explore, quality
 from spendlens.operators.features import apply_scaler, fit_scaler, scaled_columns
 from spendlens.sources.accounts import (
-    accounts, context_labels, load_accounts as _load, labelled_accounts, valid_accounts)
+    accounts, check_feature_order, context_labels, distinct_accounts, load_accounts as _load, labelled_accounts,
+    table_path, valid_accounts)
+from spendlens.storage import scratch_path
 
 LOOKUP_ROWS = 10_000
 
@@ -23,9 +25,20 @@ def load_accounts(spark: SparkSession, data_dir: str, snapshot_path: str | None
     return _load(spark, data_dir, snapshot_path)
 
 
-def validate_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every missing or negative spend value, one row per account and column."""
-    return quality.spend_violations(accounts(spark, data_dir))
+def validate_accounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every missing or negative spend value, one row per account and column.
+
+    The accounts listed are quarantined: the rest is written as ``accepted``,
+    the list as ``quarantine``.  A file without the feature columns in their
+    fixed order is refused.
+    """
+    check_feature_order(spark.read.parquet(table_path(data_dir, "wholesale_accounts")))
+    out_dir = out_dir or scratch_path(spark, "validate_accounts")
+    rows = accounts(spark, data_dir)
+    violations = quality.spend_violations(rows)
+    quality.enforce_valid(distinct_accounts(rows), violations, "quarantine").write.mode("overwrite").parquet(f"{out_dir}/accepted")
+    violations.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return violations
 
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -166,10 +179,10 @@ def feature_preparation(spark: SparkSession, data_dir: str, out_dir: str | None
     df = valid_accounts(raw)
     scaler = fit_scaler(df)
     out = apply_scaler(df, scaler, "account_id")
-    if out_dir is not None:
-        out.write.mode("overwrite").parquet(f"{out_dir}/scaled_features")
-        scaler.to_frame(spark).write.mode("overwrite").parquet(f"{out_dir}/scaler")
-        violations.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    out_dir = out_dir or scratch_path(spark, "feature_preparation")
+    out.write.mode("overwrite").parquet(f"{out_dir}/scaled_features")
+    scaler.to_frame(spark).write.mode("overwrite").parquet(f"{out_dir}/scaler")
+    violations.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return out
 
 

@@ -12,6 +12,7 @@ from spendlens import SPEND_FEATURES
 from spendlens.operators.features import apply_scaler, fit_scaler
 from spendlens.sources import invoices, orders
 from spendlens.sources.accounts import category_labels, read_table
+from spendlens.storage import scratch_path
 
 
 def spend_by_part_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,32 +29,37 @@ def _lines(spark, data_dir):
     return read_table(spark, data_dir, "invoice_lines")
 
 
+def annual_spend(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """Per-account annual spend per category in cents, without writing it."""
+    return invoices.annual_spend(_lines(spark, data_dir), _labels(spark, data_dir), year)
+
+
 def annual_spend_rollup(spark: SparkSession, data_dir: str, year: int = 2025, out_dir: str | None = None) -> DataFrame:
     """Per-account annual spend per category in cents from invoice lines.
 
-    With ``out_dir`` the rollup and the uncounted lines (with their reason)
+    The rollup and the uncounted lines (with their reason)
     are written as Parquet.
     """
     labels = _labels(spark, data_dir)
     lines = _lines(spark, data_dir)
     out = invoices.annual_spend(lines, labels, year)
-    if out_dir is not None:
-        out.write.mode("overwrite").parquet(f"{out_dir}/annual_spend")
-        invoices.quarantined_lines(lines, labels, year).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    out_dir = out_dir or scratch_path(spark, "annual_spend_rollup")
+    out.write.mode("overwrite").parquet(f"{out_dir}/annual_spend")
+    invoices.quarantined_lines(lines, labels, year).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     return out
 
 
 def invoice_segment_features(spark: SparkSession, data_dir: str, year: int = 2025,
                              out_dir: str | None = None) -> DataFrame:
     """Standardized ln(1 + spend) features of this year's accounts; accounts with a negative sum are left out."""
-    spend = annual_spend_rollup(spark, data_dir, year)
+    spend = annual_spend(spark, data_dir, year)
     kept = spend.filter(F.least(*[F.col(c) for c in SPEND_FEATURES]) >= 0)
     units = kept.select("account_id", *[(F.col(c).cast("double") / F.lit(100.0)).alias(c) for c in SPEND_FEATURES])
     out = apply_scaler(units, fit_scaler(units), "account_id")
-    if out_dir is not None:
-        out.write.mode("overwrite").parquet(f"{out_dir}/invoice_features")
-        invoices.quarantined_lines(_lines(spark, data_dir), _labels(spark, data_dir), year).write.mode(
-            "overwrite").parquet(f"{out_dir}/quarantine")
+    out_dir = out_dir or scratch_path(spark, "invoice_segment_features")
+    out.write.mode("overwrite").parquet(f"{out_dir}/invoice_features")
+    invoices.quarantined_lines(_lines(spark, data_dir), _labels(spark, data_dir), year).write.mode(
+        "overwrite").parquet(f"{out_dir}/quarantine")
     return out
 
 

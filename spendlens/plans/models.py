@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens import SPEND_FEATURES
+from spendlens.functions.exprs import collect_bounded
 from spendlens.operators import agreement, silhouette, ward
 from spendlens.operators.features import Scaler, apply_scaler, fit_scaler
 from spendlens.operators.fingerprint import fingerprint
@@ -82,11 +83,11 @@ def _labels_long(labels: DataFrame, fitted: dict[str, FittedModel]) -> DataFrame
 
 def kmeans_fit(spark: SparkSession, data_dir: str, ks: Sequence[int] = CANDIDATE_KS, seed: int = 42,
                n_init: int = 20, out_dir: str | None = None) -> DataFrame:
-    """K-Means labels of every valid account for each K; centroids stored when ``out_dir`` is given."""
+    """K-Means labels of every valid account for each K; the centroids are stored."""
     prep = prepare(spark, data_dir)
     fitted = fit_kmeans(prep.points, [FitSpec(k, seed, 0, n_init) for k in ks], len(SPEND_FEATURES))
-    if out_dir is not None:
-        centroid_frame(spark, fitted, SPEND_FEATURES).write.mode("overwrite").parquet(f"{out_dir}/centroids")
+    out_dir = out_dir or scratch_path(spark, "kmeans_fit")
+    centroid_frame(spark, fitted, SPEND_FEATURES).write.mode("overwrite").parquet(f"{out_dir}/centroids")
     labels = label_rows(prep.scaled, "account_id", SPEND_FEATURES, {n: m.centroids for n, m in fitted.items()})
     return _labels_long(labels, fitted)
 
@@ -96,8 +97,8 @@ def kmeans_predict(spark: SparkSession, data_dir: str, scheme: str = "k3") -> Da
     valid = valid_accounts(accounts(spark, data_dir))
     scaled = apply_scaler(valid, fit_scaler(valid), "account_id")
     labelled = scaled.join(prior_labels(spark, data_dir, scheme).select("account_id", "segment"), "account_id")
-    rows = (labelled.groupBy("segment").agg(*[F.avg(c).alias(c) for c in SPEND_FEATURES])
-            .orderBy("segment").limit(10_000).collect())
+    rows = collect_bounded(labelled.groupBy("segment").agg(*[F.avg(c).alias(c) for c in SPEND_FEATURES])
+            .orderBy("segment"))
     segments = [r["segment"] for r in rows]
     centres = np.array([[r[c] for c in SPEND_FEATURES] for r in rows])
     near = predict_column(SPEND_FEATURES, centres)

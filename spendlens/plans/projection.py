@@ -13,7 +13,7 @@ from spendlens.operators.kmeans import FitSpec, fit_kmeans, nearest_rows
 from spendlens.plans.diagnostics import with_channel_label
 from spendlens.sources.accounts import accounts, prior_labels, read_table, valid_accounts
 from spendlens.sources.embeddings import valid_vectors
-from spendlens.storage import materialize, spread
+from spendlens.storage import materialize, scratch_path, spread
 
 EMBED_DIM = 64
 
@@ -36,7 +36,7 @@ def pca_fit(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
 def pca_projection(spark: SparkSession, data_dir: str, scheme: str = "k2", out_dir: str | None = None) -> DataFrame:
     """Component scores per valid account with its stored segment and channel label.
 
-    With ``out_dir`` the scores and the loadings are written as Parquet.
+    The scores and the loadings are written as Parquet.
     """
     scaled = _scaled(spark, data_dir)
     model = pca.fit_pca(scaled, _vector(), len(SPEND_FEATURES))
@@ -45,9 +45,9 @@ def pca_projection(spark: SparkSession, data_dir: str, scheme: str = "k2", out_d
     scored = with_channel_label(spark, data_dir, scaled.select("account_id", "channel", pc1.alias("pc1"),
                                                                pc2.alias("pc2")))
     out = scored.join(labels, "account_id", "left").select("account_id", "pc1", "pc2", "segment", "channel_label")
-    if out_dir is not None:
-        out.write.mode("overwrite").parquet(f"{out_dir}/pca_scores")
-        pca.loadings_frame(spark, model, SPEND_FEATURES, 2).write.mode("overwrite").parquet(f"{out_dir}/pca_loadings")
+    out_dir = out_dir or scratch_path(spark, "pca_projection")
+    out.write.mode("overwrite").parquet(f"{out_dir}/pca_scores")
+    pca.loadings_frame(spark, model, SPEND_FEATURES, 2).write.mode("overwrite").parquet(f"{out_dir}/pca_loadings")
     return out
 
 

@@ -130,8 +130,8 @@ def report_facts(spark: SparkSession, data_dir: str, scheme: str = "k2", out_dir
     """The report's figures as one long (section, item, metric, value, text) table, exported as JSON."""
     rows = labelled_accounts(spark, data_dir, scheme)
     table = _union(data_facts(spark, data_dir) + profile_facts(spark, data_dir, rows))
-    if out_dir is not None:
-        table.coalesce(1).write.mode("overwrite").json(f"{out_dir}/report_facts")
+    out_dir = out_dir or scratch_path(spark, "report_facts")
+    table.coalesce(1).write.mode("overwrite").json(f"{out_dir}/report_facts")
     return table
 
 

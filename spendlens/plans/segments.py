@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens import SPEND_FEATURES
-from spendlens.functions.exprs import bounded_broadcast
+from spendlens.functions.exprs import bounded_broadcast, collect_bounded
 from spendlens.operators import agreement, profile, silhouette
 from spendlens.operators.features import apply_scaler, fit_scaler
 from spendlens.operators.fingerprint import fingerprint
@@ -150,7 +150,7 @@ def _scaled_labelled(spark, data_dir, schemes: list[str] | None):
     scaled = apply_scaler(valid, fit_scaler(valid), "account_id")
     labels = prior_labels(spark, data_dir)
     if schemes is None:
-        schemes = sorted(r["scheme"] for r in labels.select("scheme").distinct().limit(1000).collect())
+        schemes = sorted(r["scheme"] for r in collect_bounded(labels.select("scheme").distinct(), 1000))
     wide = labels.filter(F.col("scheme").isin(schemes)).groupBy("account_id").pivot("scheme", schemes).agg(
         F.first("segment"))
     return scaled.join(wide, "account_id", "inner"), schemes

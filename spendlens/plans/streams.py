@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens import SPEND_FEATURES
+from spendlens.functions.exprs import collect_bounded
 from spendlens.operators.features import apply_scaler, fit_scaler
 from spendlens.sources.accounts import accounts, category_labels, prior_labels, valid_accounts
 from spendlens.storage import scratch_path
@@ -36,9 +37,9 @@ def stream_segment_scoring(spark: SparkSession, data_dir: str, scheme: str = "k3
     valid = valid_accounts(accounts(spark, data_dir))
     scaler = fit_scaler(valid)
     scaled = apply_scaler(valid, scaler, "account_id")
-    rows = (scaled.join(prior_labels(spark, data_dir, scheme).select("account_id", "segment"), "account_id")
+    rows = collect_bounded(scaled.join(prior_labels(spark, data_dir, scheme).select("account_id", "segment"), "account_id")
             .groupBy("segment").agg(*[F.avg(c).alias(c) for c in SPEND_FEATURES])
-            .orderBy("segment").limit(10_000).collect())
+            .orderBy("segment"))
     centroids = np.array([[r[c] for c in SPEND_FEATURES] for r in rows])
     segments = [int(r["segment"]) for r in rows]
     queries = scoring_stream.start_scoring_stream(spark, data_dir, scaler, centroids, segments, out_dir)

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens import SPEND_FEATURES
+from spendlens.functions.exprs import collect_bounded
 from spendlens.operators import agreement, silhouette
 from spendlens.operators.features import apply_scaler, fit_scaler
 from spendlens.operators.kmeans import FitSpec, fit_kmeans, label_rows, points_frame, predict_column
-from spendlens.plans.inputs import ANNUAL_SPEND_ROLLUP_SQL, annual_spend_rollup, invoice_segment_features
+from spendlens.plans.inputs import ANNUAL_SPEND_ROLLUP_SQL, annual_spend, invoice_segment_features
 from spendlens.plans.diagnostics import with_channel_label
 from spendlens.sources.accounts import accounts, distinct_accounts, prior_labels, valid_accounts
 from spendlens.storage import materialize, spread
@@ -74,11 +75,11 @@ def _drift(spark: SparkSession, data_dir: str, scheme: str, year: int, by_channe
     scaler = fit_scaler(valid)
     scaled = apply_scaler(valid, scaler, "account_id")
     prior = prior_labels(spark, data_dir, scheme).select("account_id", F.col("segment").alias("prior_segment"))
-    rows = (scaled.join(prior, "account_id").groupBy("prior_segment")
-            .agg(*[F.avg(c).alias(c) for c in SPEND_FEATURES]).orderBy("prior_segment").limit(10_000).collect())
+    rows = collect_bounded(scaled.join(prior, "account_id").groupBy("prior_segment")
+            .agg(*[F.avg(c).alias(c) for c in SPEND_FEATURES]).orderBy("prior_segment"))
     segments = [int(r["prior_segment"]) for r in rows]
     centres = np.array([[r[c] for c in SPEND_FEATURES] for r in rows])
-    spend = annual_spend_rollup(spark, data_dir, year)
+    spend = annual_spend(spark, data_dir, year)
     kept = spend.filter(F.least(*[F.col(c) for c in SPEND_FEATURES]) >= 0).select(
         "account_id", *[(F.col(c).cast("double") / F.lit(100.0)).alias(c) for c in SPEND_FEATURES])
     current = apply_scaler(kept, scaler, "account_id")
@@ -105,7 +106,7 @@ def drift_spend_change(spark: SparkSession, data_dir: str, scheme: str = "k3", y
     """
     last = valid_accounts(accounts(spark, data_dir)).join(
         prior_labels(spark, data_dir, scheme).select("account_id", "segment"), "account_id")
-    spend = annual_spend_rollup(spark, data_dir, year)
+    spend = annual_spend(spark, data_dir, year)
     this = spend.filter(F.least(*[F.col(c) for c in SPEND_FEATURES]) >= 0).select(
         "account_id", *[(F.col(c).cast("double") / F.lit(100.0)).alias(f"now_{c}") for c in SPEND_FEATURES])
     both = last.join(this, "account_id")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlens import SPEND_FEATURES
+from spendlens.functions.exprs import collect_bounded
 
 ACCOUNT_SCHEMA = T.StructType(
     [T.StructField("account_id", T.LongType()), T.StructField("channel", T.IntegerType()),
@@ -132,6 +133,5 @@ def category_labels(spark: SparkSession, data_dir: str) -> list[tuple[int, str,
     The category table is a fixed lookup (one row per category); it is read
     with a bound on its size before reaching the driver.
     """
-    rows = (read_table(spark, data_dir, "spend_categories")
-            .select("position", "column_name", "label").limit(1000).collect())
+    rows = collect_bounded(read_table(spark, data_dir, "spend_categories").select("position", "column_name", "label"), 1000)
     return sorted((int(r["position"]), r["column_name"], r["label"]) for r in rows)

@@ -30,11 +30,13 @@ INVOICE_SCHEMA = T.StructType([
 ])
 
 
-def file_stream(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
-                max_files: int = 1) -> DataFrame:
-    """Parquet files of ``folder`` whose names match ``pattern``, read as a stream as they arrive."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", max_files).parquet(folder))
+def file_stream(spark: SparkSession, folder: str, pattern: str, schema: T.StructType) -> DataFrame:
+    """Parquet tables of ``folder`` that match ``pattern``, files or folders of files, read as a stream as they arrive.
+
+    All files found at a time form one batch, so a watermark, which only moves
+    between batches, drops nothing because of the order of files.
+    """
+    return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def _upsert(sink: str):
