@@ -21,6 +21,10 @@ its difference from the centre, which is short, and the differences alone give
 the exact similarity of any two members.  So a family is compared in blocks of
 numpy work, whatever its size, and only documents of different families that
 share a signature are compared as pairs.
+
+Before any two sets are brought together, their counts per hash range must be
+close enough: the sum of the differences can't exceed the number of shingles
+that only one of them has.  This drops nearly all chance meetings and no link.
 """
 
 from __future__ import annotations
@@ -29,10 +33,12 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from spendlens.llm.blocks import block_pairs, forest, groups
 from spendlens.llm.components import connected_components
@@ -54,11 +60,12 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
             sets = [np.unique(shingle_hashes(hashes[a:b], width)) for a, b in zip(first[:-1], first[1:], strict=True)]
             key = [(int(s.sum(dtype=np.uint64)), int(mixed(s + np.uint64(1)).sum(dtype=np.uint64))) for s in sets]
             sizes = np.array([len(s) for s in sets])
+            ranges = [np.minimum(np.bincount(s >> np.uint64(56), minlength=256), 255).astype(np.uint8).tobytes() for s in sets]
             shingles = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(np.concatenate(sets).view(np.int64)))
             yield pa.RecordBatch.from_arrays([
                 pa.array(np.arange(node, node + len(sets))), batch.column("doc_id").slice(start, stop - start), pa.array(sizes.astype(np.int64)),
-                *(pa.array(np.array([k[i] for k in key], np.uint64).view(np.int64)) for i in (0, 1)), shingles,
-            ], ["node", "doc_id", "n", "high", "low", "shingles"])
+                *(pa.array(np.array([k[i] for k in key], np.uint64).view(np.int64)) for i in (0, 1)), pa.array(ranges, pa.binary()), shingles,
+            ], ["node", "doc_id", "n", "high", "low", "ranges", "shingles"])
             node += len(sets)
 
 
@@ -135,6 +142,23 @@ def _only(sets: DataFrame, nodes: DataFrame) -> DataFrame:
     return marked.select(sets.columns).join(nodes, "node", "left_semi")
 
 
+@F.pandas_udf(LongType())
+def _range_difference(one: pd.Series, two: pd.Series) -> pd.Series:
+    a, b = (np.frombuffer(b"".join(c), np.uint8).reshape(-1, 256).astype(np.int16) for c in (one, two))
+    return pd.Series(np.abs(a - b).sum(axis=1, dtype=np.int64))
+
+
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) whose counts per hash range allow the similarity."""
+    one, two = (sets.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("ranges").alias(f"r_{c}")) for c in "ab")
+    apart = _range_difference("r_a", "r_b") * (100 + percent)
+    return pairs.join(one, "a").join(two, "b").where(apart <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b")
+
+
+def _nodes(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose sets reach the similarity, by their exact intersection."""
     one = sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("shingles").alias("s_a"))
@@ -155,12 +179,17 @@ def _centres(sigs: DataFrame) -> DataFrame:
     return steps
 
 
-def _families(centres: DataFrame, sets: DataFrame) -> DataFrame:
-    """(family, node, n, diff) for documents that are at least half similar to their centre."""
-    own = sets.select("node", "n", "shingles").join(centres, "node")
-    middle = sets.select(F.col("node").alias("centre"), F.col("n").alias("n_c"), F.col("shingles").alias("s_c"))
-    diff = F.concat(F.array_except("shingles", "s_c"), F.array_except("s_c", "shingles"))
-    return own.join(middle, "centre").select(F.col("centre").alias("family"), "node", "n", "n_c", diff.alias("diff")).where(F.size("diff") * 3 <= F.col("n") + F.col("n_c")).drop("n_c")
+def _families(sigs: DataFrame, sets: DataFrame) -> DataFrame:
+    """(family, node, n, diff) for documents that are at least half similar to their centre, and the centres."""
+    pairs = _centres(sigs).where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b"))
+    pairs = staged(_possible(pairs, sets, 50), "family_pairs")
+    near = staged(_only(sets.select("node", "n", "shingles"), _nodes(pairs)), "family_sets")
+    one, two = (near.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("shingles").alias(f"s_{c}")) for c in "ab")
+    diff = F.concat(F.array_except("s_a", "s_b"), F.array_except("s_b", "s_a")).alias("diff")
+    members = pairs.join(one, "a").join(two, "b").select(F.col("b").alias("family"), F.col("a").alias("node"), F.col("n_a").alias("n"), F.col("n_b"), diff)
+    members = staged(members.where(F.size("diff") * 3 <= F.col("n") + F.col("n_b")), "members")
+    middle = members.select("family", F.col("family").alias("node"), F.col("n_b").alias("n"), F.array().cast("array<long>").alias("diff")).dropDuplicates(["family"])
+    return members.drop("n_b").unionByName(middle)
 
 
 def _family_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -191,7 +220,7 @@ def _family_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[p
 
 def _other_pairs(sigs: DataFrame, sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of different families that share a signature and whose sizes allow the similarity."""
-    members = (sigs.join(sets.select("node", "n"), "node").join(families.select("node", "family"), "node", "left")
+    members = (sigs.join(sets.select("node", "n"), "node").join(families.groupBy("node").agg(F.min("family").alias("family")), "node", "left")
                .withColumn("family", F.coalesce("family", "node")))
     mixed_sigs = members.groupBy("sig").agg(F.min("family").alias("x"), F.max("family").alias("y")).where("x < y").select("sig")
     members = staged(members.join(mixed_sigs, "sig"), "open_signatures")
@@ -213,13 +242,13 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80, frequ
     unless all its ids are null.  Other columns are ignored.
     """
     sets = staged(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-                  .mapInArrow(partial(_sets, width=width), "node long, doc_id long, n long, high long, low long, shingles array<long>"), "shingle_sets")
+                  .mapInArrow(partial(_sets, width=width), "node long, doc_id long, n long, high long, low long, ranges binary, shingles array<long>"), "shingle_sets")
     distinct = staged(sets.where("n > 0").groupBy("high", "low").agg(F.min("node").alias("node"), F.min("doc_id").alias("low_id")), "distinct_sets")
     sigs = _signatures(sets.where("n > 0"), distinct, percent, frequent)
-    near = staged(_only(sets.select("node", "n", "shingles"), sigs.select("node").distinct()), "candidate_sets")
-    families = staged(_families(_centres(sigs), near), "families")
+    families = staged(_families(sigs, sets), "families")
     inside = staged(block_pairs(families, "family", block).mapInArrow(partial(_family_links, percent=percent), "a long, b long"), "family_links")
-    across = _similar(_other_pairs(sigs, near, families, percent), near, percent)
+    pairs = staged(_possible(_other_pairs(sigs, sets, families, percent), sets, percent), "possible_pairs")
+    across = _similar(pairs, staged(_only(sets.select("node", "n", "shingles"), _nodes(pairs)), "candidate_sets"), percent)
     placed = distinct.join(connected_components(inside.union(across)), "node", "left").withColumn("root", F.coalesce("root", "node"))
     known = placed.join(placed.groupBy("root").agg(F.min("low_id").alias("component_id")), "root").select("high", "low", "component_id")
     full = sets.where("n > 0").select("doc_id", "n", "high", "low").join(known, ["high", "low"]).select("doc_id", F.col("n").alias("n_shingles"), "component_id")
