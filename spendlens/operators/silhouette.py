@@ -11,8 +11,9 @@ Sampled mode scores a bounded set of anchors (the ``m`` rows with the smallest
 key hash) exactly against all rows: the anchors are broadcast (size proven by
 ``m``) and every partition streams its rows past them.  Cost is m x n.
 
-Both modes emit (id, label column, own cluster, cluster, distance sum, count)
-partials that one keyed aggregation combines.
+Both modes emit distance sums and counts per cluster that one keyed aggregation
+combines.  Where a mean over squared distances will do, ``squared_silhouettes``
+scores all rows without comparing pairs.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.evaluation import ClusteringEvaluator
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -135,23 +138,17 @@ def _points(df: DataFrame, id_col: str, features: Sequence[str], label_cols: Seq
 
 
 def _finish(partials: DataFrame, label_cols: Sequence[str], values: list[list]) -> DataFrame:
-    """Add up the per-block arrays of each (id, label column) and score it: (id, label_col, segment, a, b, s)."""
-    zero = F.array_repeat(F.lit(0.0), F.size(F.element_at(F.col("parts"), 1)["dsum"]))
-    zero_n = F.array_repeat(F.lit(0).cast("long"), F.size(F.element_at(F.col("parts"), 1)["cnt"]))
-    grouped = partials.groupBy("id", "j", "own").agg(F.collect_list(F.struct("dsum", "cnt")).alias("parts"))
-    summed = grouped.select(
-        "id", "j", "own",
-        F.aggregate("parts", zero, lambda acc, p: F.zip_with(acc, p["dsum"], lambda u, v: u + v)).alias("dsum"),
-        F.aggregate("parts", zero_n, lambda acc, p: F.zip_with(acc, p["cnt"], lambda u, v: u + v)).alias("cnt"))
-    own_sum = F.element_at("dsum", F.col("own") + 1)
-    own_cnt = F.element_at("cnt", F.col("own") + 1)
-    means = F.transform(F.sequence(F.lit(0), F.size("dsum") - 1),
-                        lambda i: F.when((i != F.col("own")) & (F.element_at("cnt", i + 1) > 0),
-                                         F.element_at("dsum", i + 1) / F.element_at("cnt", i + 1)))
-    b = F.array_min(F.filter(means, lambda v: v.isNotNull()))
-    scored = summed.select("id", "j", "own", own_cnt.alias("own_cnt"),
-                           F.when(own_cnt > 1, own_sum / (own_cnt - 1)).otherwise(F.lit(0.0)).alias("a"),
-                           b.alias("b"))
+    """Add up the per-block sums of each (id, label column) and score it: (id, label_col, segment, a, b, s).
+
+    The blocks' arrays are shuffled once, by id; both sums then need no further shuffle.
+    """
+    cells = (partials.repartition("id").select("id", "j", "own", F.posexplode(F.arrays_zip("dsum", "cnt")).alias("c", "part"))
+             .groupBy("id", "j", "own", "c").agg(F.sum("part.dsum").alias("total"), F.sum("part.cnt").alias("n")))
+    mine, total, n = F.col("c") == F.col("own"), F.col("total"), F.col("n")
+    scored = cells.groupBy("id", "j", "own").agg(
+        F.max(F.when(mine, n)).alias("own_cnt"),
+        F.coalesce(F.max(F.when(mine & (n > 1), total / (n - 1))), F.lit(0.0)).alias("a"),
+        F.min(F.when(~mine & (n > 0), total / n)).alias("b"))
     s = (F.when(F.col("b").isNull(), F.lit(None).cast("double"))
          .when(F.col("own_cnt") <= 1, F.lit(0.0))
          .when(F.greatest(F.col("a"), F.col("b")) == 0, F.lit(0.0))
@@ -234,6 +231,21 @@ def sampled_silhouette_samples(df: DataFrame, id_col: str, features: Sequence[st
     return _finish(partial, label_cols, values)
 
 
+def squared_silhouettes(df: DataFrame, features: Sequence[str], label_cols: Sequence[str]) -> dict[str, float | None]:
+    """Mean silhouette per label column with squared Euclidean distances, over all labelled rows.
+
+    The squared distances from a row to a whole cluster follow from the
+    cluster's size, sum and sum of squares, so the work grows with rows x
+    clusters and not with pairs of rows.  None where there are fewer than two
+    clusters.  ``df`` is scanned per label column, so it should be materialized.
+    """
+    vector = array_to_vector(F.array(*[F.col(c).cast("double") for c in features]))
+    rows = df.select(vector.alias("_x"), *[F.col(c).cast("double").alias(c) for c in label_cols])
+    several = rows.agg(*[(F.min(c) < F.max(c)).alias(c) for c in label_cols]).collect()[0]
+    return {c: ClusteringEvaluator(featuresCol="_x", predictionCol=c).evaluate(rows.where(F.col(c).isNotNull()))
+            if several[c] else None for c in label_cols}
+
+
 def silhouette_score(samples: DataFrame) -> DataFrame:
     """Mean silhouette per label column with the number of clusters and rows scored."""
     return samples.groupBy("label_col").agg(

@@ -36,8 +36,8 @@ def validate_accounts(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or scratch_path(spark, "validate_accounts")
     rows = accounts(spark, data_dir)
     violations = quality.spend_violations(rows)
-    quality.enforce_valid(distinct_accounts(rows), violations, "quarantine").write.mode("overwrite").parquet(f"{out_dir}/accepted")
-    violations.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    quality.enforce_valid(distinct_accounts(rows), violations, "quarantine").write.parquet(f"{out_dir}/accepted")
+    violations.write.parquet(f"{out_dir}/quarantine")
     return violations
 
 
@@ -180,9 +180,9 @@ def feature_preparation(spark: SparkSession, data_dir: str, out_dir: str | None
     scaler = fit_scaler(df)
     out = apply_scaler(df, scaler, "account_id")
     out_dir = out_dir or scratch_path(spark, "feature_preparation")
-    out.write.mode("overwrite").parquet(f"{out_dir}/scaled_features")
-    scaler.to_frame(spark).write.mode("overwrite").parquet(f"{out_dir}/scaler")
-    violations.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    out.write.parquet(f"{out_dir}/scaled_features")
+    scaler.to_frame(spark).write.parquet(f"{out_dir}/scaler")
+    violations.write.parquet(f"{out_dir}/quarantine")
     return out
 
 

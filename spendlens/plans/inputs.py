@@ -44,8 +44,8 @@ def annual_spend_rollup(spark: SparkSession, data_dir: str, year: int = 2025, ou
     lines = _lines(spark, data_dir)
     out = invoices.annual_spend(lines, labels, year)
     out_dir = out_dir or scratch_path(spark, "annual_spend_rollup")
-    out.write.mode("overwrite").parquet(f"{out_dir}/annual_spend")
-    invoices.quarantined_lines(lines, labels, year).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    out.write.parquet(f"{out_dir}/annual_spend")
+    invoices.quarantined_lines(lines, labels, year).write.parquet(f"{out_dir}/quarantine")
     return out
 
 
@@ -57,9 +57,8 @@ def invoice_segment_features(spark: SparkSession, data_dir: str, year: int = 202
     units = kept.select("account_id", *[(F.col(c).cast("double") / F.lit(100.0)).alias(c) for c in SPEND_FEATURES])
     out = apply_scaler(units, fit_scaler(units), "account_id")
     out_dir = out_dir or scratch_path(spark, "invoice_segment_features")
-    out.write.mode("overwrite").parquet(f"{out_dir}/invoice_features")
-    invoices.quarantined_lines(_lines(spark, data_dir), _labels(spark, data_dir), year).write.mode(
-        "overwrite").parquet(f"{out_dir}/quarantine")
+    out.write.parquet(f"{out_dir}/invoice_features")
+    invoices.quarantined_lines(_lines(spark, data_dir), _labels(spark, data_dir), year).write.parquet(f"{out_dir}/quarantine")
     return out
 
 

@@ -44,6 +44,7 @@ class Settings:
     replicates: int = 50
     threshold: float = 0.75
     max_leaves: int = 512
+    score: str = "squared_silhouette"
 
     def key(self) -> str:
         return hashlib.sha256(json.dumps(self.__dict__, sort_keys=True, default=list).encode()).hexdigest()
@@ -62,7 +63,7 @@ class Prepared:
 
 def prepare(spark: SparkSession, data_dir: str, replicates: int = 0) -> Prepared:
     """Valid accounts, scaled, packed into (id, x[, w]) and materialized once for all passes."""
-    valid = valid_accounts(accounts(spark, data_dir))
+    valid = materialize(valid_accounts(accounts(spark, data_dir)))
     scaler = fit_scaler(valid)
     scaled = apply_scaler(valid, scaler, "account_id")
     points = points_frame(scaled, "account_id", SPEND_FEATURES)
@@ -87,7 +88,7 @@ def kmeans_fit(spark: SparkSession, data_dir: str, ks: Sequence[int] = CANDIDATE
     prep = prepare(spark, data_dir)
     fitted = fit_kmeans(prep.points, [FitSpec(k, seed, 0, n_init) for k in ks], len(SPEND_FEATURES))
     out_dir = out_dir or scratch_path(spark, "kmeans_fit")
-    centroid_frame(spark, fitted, SPEND_FEATURES).write.mode("overwrite").parquet(f"{out_dir}/centroids")
+    centroid_frame(spark, fitted, SPEND_FEATURES).write.parquet(f"{out_dir}/centroids")
     labels = label_rows(prep.scaled, "account_id", SPEND_FEATURES, {n: m.centroids for n, m in fitted.items()})
     return _labels_long(labels, fitted)
 
@@ -111,16 +112,14 @@ def _sweep_from(prep: Prepared, fitted: dict[str, FittedModel], ks: Sequence[int
     names = {k: FitSpec(k, seed).name for k in ks}
     models = {f"km_k{k}": fitted[names[k]].centroids for k in ks}
     labels = materialize(label_rows(prep.scaled, "account_id", SPEND_FEATURES, models, keep=SPEND_FEATURES))
-    scores = silhouette.silhouette_score(
-        silhouette.silhouette_samples(labels, "account_id", SPEND_FEATURES, list(models))).collect()
-    sil = {r["label_col"]: r["silhouette"] for r in scores}
-    rows = [(k, fitted[names[k]].inertia, sil.get(f"km_k{k}"), fitted[names[k]].n_iter) for k in ks]
-    return spark.createDataFrame(rows, "k int, inertia double, silhouette double, n_iter int")
+    scores = silhouette.squared_silhouettes(labels, SPEND_FEATURES, list(models))
+    rows = [(k, fitted[names[k]].inertia, scores[f"km_k{k}"], fitted[names[k]].n_iter) for k in ks]
+    return spark.createDataFrame(rows, "k int, inertia double, squared_silhouette double, n_iter int")
 
 
 def kmeans_sweep(spark: SparkSession, data_dir: str, ks: Sequence[int] = SWEEP_KS, seed: int = 42,
                  n_init: int = 20) -> DataFrame:
-    """Inertia (elbow) and exact mean silhouette of the best K-Means fit per K."""
+    """Inertia (elbow) and mean silhouette (squared distances) of the best K-Means fit per K."""
     prep = prepare(spark, data_dir)
     fitted = fit_kmeans(prep.points, [FitSpec(k, seed, 0, n_init) for k in ks], len(SPEND_FEATURES))
     return _sweep_from(prep, fitted, ks, seed)
@@ -142,11 +141,10 @@ def _ward_sweep_from(prep: Prepared, ks: Sequence[int], max_leaves: int) -> Data
     tree, ids = _ward(prep, max_leaves)
     cuts = ward.cut_labels(prep.points, tree, ids, len(SPEND_FEATURES), ks)
     cols = [c for c in cuts.columns if c.startswith("ward_k")]
-    rows = cuts.withColumnRenamed("id", "account_id").join(prep.scaled, "account_id")
-    scores = silhouette.silhouette_score(silhouette.silhouette_samples(rows, "account_id", SPEND_FEATURES, cols))
-    return scores.select(F.regexp_extract("label_col", r"(\d+)$", 1).cast("int").alias("k"),
-                         F.col("k").alias("clusters"), "n_scored", "silhouette",
-                         F.lit(tree.exact).alias("exact"))
+    rows = materialize(cuts.withColumnRenamed("id", "account_id").join(prep.scaled, "account_id"))
+    scores, n = silhouette.squared_silhouettes(rows, SPEND_FEATURES, cols), rows.count()
+    found = [(k, len(set(tree.cut(k))), n, scores[f"ward_k{k}"], tree.exact) for k in ks if f"ward_k{k}" in cols]
+    return spark.createDataFrame(found, "k int, clusters int, n_scored bigint, squared_silhouette double, exact boolean")
 
 
 def ward_sweep(spark: SparkSession, data_dir: str, ks: Sequence[int] = SWEEP_KS, max_leaves: int = 512) -> DataFrame:
@@ -156,12 +154,12 @@ def ward_sweep(spark: SparkSession, data_dir: str, ks: Sequence[int] = SWEEP_KS,
 
 def compare(km: DataFrame, wd: DataFrame) -> DataFrame:
     """K-Means and Ward silhouettes side by side per K, with the best Ward K."""
-    best = wd.orderBy(F.desc("silhouette"), "k").limit(1).collect()
-    bk, bs = (best[0]["k"], best[0]["silhouette"]) if best else (None, None)
-    joined = km.select("k", F.col("silhouette").alias("kmeans_silhouette")).join(
-        wd.select("k", F.col("silhouette").alias("ward_silhouette")), "k", "inner")
-    return joined.select("k", "kmeans_silhouette", "ward_silhouette", F.lit(bk).cast("int").alias("best_ward_k"),
-                         F.lit(bs).cast("double").alias("best_ward_silhouette"))
+    best = wd.orderBy(F.desc("squared_silhouette"), "k").limit(1).collect()
+    bk, bs = (best[0]["k"], best[0]["squared_silhouette"]) if best else (None, None)
+    joined = km.select("k", F.col("squared_silhouette").alias("kmeans_squared_silhouette")).join(
+        wd.select("k", F.col("squared_silhouette").alias("ward_squared_silhouette")), "k", "inner")
+    return joined.select("k", "kmeans_squared_silhouette", "ward_squared_silhouette", F.lit(bk).cast("int").alias("best_ward_k"),
+                         F.lit(bs).cast("double").alias("best_ward_squared_silhouette"))
 
 
 def compare_sweeps(spark: SparkSession, data_dir: str, ks: Sequence[int] = SWEEP_KS) -> DataFrame:
@@ -269,10 +267,10 @@ def stability_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DECISION_SCHEMA = (
-    "selected_k int, silhouette double, stable boolean, fallback boolean, reason string, "
+    "selected_k int, squared_silhouette double, stable boolean, fallback boolean, reason string, "
     "stable_candidates array<int>, decision_rule string, hierarchical_best_k int, "
-    "hierarchical_best_silhouette double, "
-    "candidate_stability array<struct<k:int,kmeans_silhouette:double,seed_mean_ari:double,"
+    "hierarchical_best_squared_silhouette double, "
+    "candidate_stability array<struct<k:int,kmeans_squared_silhouette:double,seed_mean_ari:double,"
     "bootstrap_mean_ari:double,stable:boolean>>, feature_fingerprint string, settings_key string")
 
 DECISION_RULE = ("highest K-Means silhouette among candidate K whose seed and bootstrap mean ARIs both reach "
@@ -288,7 +286,7 @@ def choose(sweep: DataFrame, verdict: DataFrame, ward_sweep_df: DataFrame | None
     Raises when no candidate K was swept.
     """
     spark = sweep.sparkSession
-    cand = (sweep.filter(F.col("k").isin(list(candidates))).select("k", "silhouette")
+    cand = (sweep.filter(F.col("k").isin(list(candidates))).select("k", "squared_silhouette")
             .join(verdict.select("k", "seed_mean_ari", "bootstrap_mean_ari", "stable"), "k", "left")
             .withColumn("stable", F.coalesce("stable", F.lit(False))))
     rows = cand.orderBy("k").collect()
@@ -296,17 +294,17 @@ def choose(sweep: DataFrame, verdict: DataFrame, ward_sweep_df: DataFrame | None
         raise ValueError("no candidate K was swept")
     stable = [r for r in rows if r["stable"]]
     pool = stable or rows
-    best = sorted(pool, key=lambda r: (-(r["silhouette"] if r["silhouette"] is not None else -2.0), r["k"]))[0]
+    best = sorted(pool, key=lambda r: (-(r["squared_silhouette"] if r["squared_silhouette"] is not None else -2.0), r["k"]))[0]
     fallback = not stable
     reason = (f"K={best['k']} has the highest silhouette among stable candidates" if not fallback else
               f"no candidate is stable; K={best['k']} has the highest silhouette among candidates")
     hk, hs = None, None
     if ward_sweep_df is not None:
-        wbest = ward_sweep_df.orderBy(F.desc("silhouette"), "k").limit(1).collect()
+        wbest = ward_sweep_df.orderBy(F.desc("squared_silhouette"), "k").limit(1).collect()
         if wbest:
-            hk, hs = wbest[0]["k"], wbest[0]["silhouette"]
-    cands = [(r["k"], r["silhouette"], r["seed_mean_ari"], r["bootstrap_mean_ari"], bool(r["stable"])) for r in rows]
-    record = [(best["k"], best["silhouette"], bool(best["stable"]), fallback, reason, [r["k"] for r in stable],
+            hk, hs = wbest[0]["k"], wbest[0]["squared_silhouette"]
+    cands = [(r["k"], r["squared_silhouette"], r["seed_mean_ari"], r["bootstrap_mean_ari"], bool(r["stable"])) for r in rows]
+    record = [(best["k"], best["squared_silhouette"], bool(best["stable"]), fallback, reason, [r["k"] for r in stable],
                DECISION_RULE, hk, hs, cands, fingerprint_hex, settings_key)]
     return spark.createDataFrame(record, DECISION_SCHEMA)
 
@@ -316,7 +314,7 @@ def grade_table(decision: DataFrame) -> DataFrame:
     rows = decision.select("selected_k", F.inline("candidate_stability"))
     chosen = F.col("k") == F.col("selected_k")
     grade = F.when(F.col("stable") & chosen, "Strong").when(F.col("stable"), "Moderate").otherwise("Weak")
-    return rows.select("k", F.col("kmeans_silhouette").alias("silhouette"), "seed_mean_ari", "bootstrap_mean_ari",
+    return rows.select("k", F.col("kmeans_squared_silhouette").alias("squared_silhouette"), "seed_mean_ari", "bootstrap_mean_ari",
                        "stable", grade.alias("grade"),
                        F.when(chosen, "Selected").otherwise("Rejected").alias("decision"))
 
@@ -364,10 +362,10 @@ def model_selection(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Full model selection; writes the decision record as JSON under ``out_dir``."""
     res = run_selection(spark, data_dir)
     out_dir = out_dir or scratch_path(spark, "model_selection")
-    res.decision.coalesce(1).write.mode("overwrite").json(f"{out_dir}/k_selection")
-    res.summary.write.mode("overwrite").parquet(f"{out_dir}/stability_summary")
-    res.sweep.write.mode("overwrite").parquet(f"{out_dir}/kmeans_sweep")
-    res.ward_sweep.write.mode("overwrite").parquet(f"{out_dir}/ward_sweep")
+    res.decision.coalesce(1).write.json(f"{out_dir}/k_selection")
+    res.summary.write.parquet(f"{out_dir}/stability_summary")
+    res.sweep.write.parquet(f"{out_dir}/kmeans_sweep")
+    res.ward_sweep.write.parquet(f"{out_dir}/ward_sweep")
     return res.decision
 
 
@@ -402,7 +400,7 @@ def part_type_segments(spark: SparkSession, data_dir: str, ks: Sequence[int] = C
     """Segment customers by spend per part type (built from the order tables) for each K.
 
     Same preparation and engine as for accounts: ln(1+x), z-score, batched
-    K-Means, exact silhouette; plus the ARI of each K's labels against the
+    K-Means, silhouette; plus the ARI of each K's labels against the
     customers' market segment as an outside check.  One row per K.
     """
     from spendlens.plans.inputs import spend_by_part_type
@@ -415,12 +413,11 @@ def part_type_segments(spark: SparkSession, data_dir: str, ks: Sequence[int] = C
     fitted = fit_kmeans(points, [FitSpec(k, seed, 0, n_init) for k in ks], len(feats))
     models_ = {f"k{k}": fitted[FitSpec(k, seed).name].centroids for k in ks}
     labels = materialize(label_rows(scaled, "id", feats, models_, keep=["channel", *feats]))
-    scores = {r["label_col"]: r["silhouette"] for r in silhouette.silhouette_score(
-        silhouette.silhouette_samples(labels, "id", feats, list(models_))).collect()}
+    scores = silhouette.squared_silhouettes(labels, feats, list(models_))
     rows = []
     for k in ks:
         ari = agreement.adjusted_rand(labels.fillna({"channel": "Unknown"}), f"k{k}", "channel").collect()[0]["ari"]
         m = fitted[FitSpec(k, seed).name]
         rows.append((k, m.inertia, scores.get(f"k{k}"), float(ari), [int(s) for s in m.sizes]))
-    return spark.createDataFrame(rows, "k int, inertia double, silhouette double, ari_vs_channel double, "
+    return spark.createDataFrame(rows, "k int, inertia double, squared_silhouette double, ari_vs_channel double, "
                                        "sizes array<bigint>")

@@ -46,8 +46,8 @@ def pca_projection(spark: SparkSession, data_dir: str, scheme: str = "k2", out_d
                                                                pc2.alias("pc2")))
     out = scored.join(labels, "account_id", "left").select("account_id", "pc1", "pc2", "segment", "channel_label")
     out_dir = out_dir or scratch_path(spark, "pca_projection")
-    out.write.mode("overwrite").parquet(f"{out_dir}/pca_scores")
-    pca.loadings_frame(spark, model, SPEND_FEATURES, 2).write.mode("overwrite").parquet(f"{out_dir}/pca_loadings")
+    out.write.parquet(f"{out_dir}/pca_scores")
+    pca.loadings_frame(spark, model, SPEND_FEATURES, 2).write.parquet(f"{out_dir}/pca_loadings")
     return out
 
 

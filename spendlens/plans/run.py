@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from spendlens import SPEND_FEATURES
 from spendlens.functions.exprs import bounded_broadcast
 from spendlens.operators import explore, pca, profile, quality
-from spendlens.operators.features import fit_scaler
+from spendlens.operators.features import Scaler, apply_scaler, fit_scaler, scaled_columns
 from spendlens.operators.kmeans import FitSpec, fit_kmeans, label_rows
 from spendlens.plans import models, projection
 from spendlens.plans.diagnostics import LOOKUP_ROWS
 from spendlens.plans.segments import category_table, code_table
 from spendlens.sources.accounts import accounts, labelled_accounts, read_table, valid_accounts
-from spendlens.storage import scratch_path
+from spendlens.storage import materialize, scratch_path
 
 FINAL_KS = (2, 3, 4)
 
@@ -43,9 +43,9 @@ def facts(section: str, df: DataFrame, keys: Sequence[str], metrics: Sequence[st
 def labelled_table(prep: models.Prepared, fitted: dict, ks: Sequence[int] = FINAL_KS, seed: int = 42) -> DataFrame:
     """Valid raw accounts with one ``cluster_k{K}`` column per final model."""
     cents = {f"cluster_k{k}": fitted[FitSpec(k, seed).name].centroids for k in ks}
-    scaled_cols = prep.scaled.select("account_id", *[F.col(c).alias(f"z_{c}") for c in SPEND_FEATURES])
-    labels = label_rows(scaled_cols, "account_id", [f"z_{c}" for c in SPEND_FEATURES], cents)
-    return prep.valid.join(labels, "account_id")
+    scaled = {f"z_{c}": x for c, x in scaled_columns(prep.scaler).items()}
+    others = [c for c in prep.valid.columns if c != "account_id"]
+    return label_rows(prep.valid.withColumns(scaled), "account_id", list(scaled), cents, keep=others)
 
 
 def final_segmentation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -57,9 +57,9 @@ def final_segmentation(spark: SparkSession, data_dir: str, out_dir: str | None =
     fitted = fit_kmeans(prep.points, specs, len(SPEND_FEATURES), s.replicates)
     table = labelled_table(prep, fitted)
     out_dir = out_dir or scratch_path(spark, "final_segmentation")
-    table.write.mode("overwrite").parquet(f"{out_dir}/labeled_accounts")
+    table.write.parquet(f"{out_dir}/labeled_accounts")
     seed_df, boot_df = models.stability_tables(prep, fitted, s)
-    models.summary_table(seed_df, boot_df, s.threshold).write.mode("overwrite").parquet(
+    models.summary_table(seed_df, boot_df, s.threshold).write.parquet(
         f"{out_dir}/stability_summary")
     return spark.read.parquet(f"{out_dir}/labeled_accounts")
 
@@ -102,18 +102,15 @@ def profile_facts(spark: SparkSession, data_dir: str, rows: DataFrame) -> list[D
     ]
 
 
-def data_facts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+def data_facts(raw: DataFrame, valid: DataFrame, scaler: Scaler, pmodel: pca.PCAModel) -> list[DataFrame]:
     """Fact tables about the input: quality, skewness, collinearity, scaler and PCA."""
-    raw = accounts(spark, data_dir)
-    valid = valid_accounts(raw)
-    scaled = projection._scaled(spark, data_dir)
-    pmodel = pca.fit_pca(scaled, projection._vector(), len(SPEND_FEATURES))
+    spark = raw.sparkSession
     return [
         facts("quality", quality.quality_report(raw), ["check_name", "column_name"], ["n", "ok"]),
         facts("skewness", explore.skewness(valid, {"raw": explore.raw_stage(), "log": explore.log_stage()}),
               ["stage", "feature"], ["skew", "level", "rank"]),
         facts("vif", explore.vif(valid), ["feature"], ["vif", "level", "is_highest"]),
-        facts("scaler", fit_scaler(valid).to_frame(spark), ["feature"], ["n", "mean", "scale"]),
+        facts("scaler", scaler.to_frame(spark), ["feature"], ["n", "mean", "scale"]),
         facts("pca", pca.loadings_frame(spark, pmodel, SPEND_FEATURES, 2), ["component", "feature"],
               ["loading", "variance_ratio", "cumulative", "top_feature"]),
     ]
@@ -129,9 +126,13 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 def report_facts(spark: SparkSession, data_dir: str, scheme: str = "k2", out_dir: str | None = None) -> DataFrame:
     """The report's figures as one long (section, item, metric, value, text) table, exported as JSON."""
     rows = labelled_accounts(spark, data_dir, scheme)
-    table = _union(data_facts(spark, data_dir) + profile_facts(spark, data_dir, rows))
+    raw = accounts(spark, data_dir)
+    valid = materialize(valid_accounts(raw))
+    scaler = fit_scaler(valid)
+    pmodel = pca.fit_pca(apply_scaler(valid, scaler, "account_id"), projection._vector(), len(SPEND_FEATURES))
+    table = _union(data_facts(raw, valid, scaler, pmodel) + profile_facts(spark, data_dir, rows))
     out_dir = out_dir or scratch_path(spark, "report_facts")
-    table.coalesce(1).write.mode("overwrite").json(f"{out_dir}/report_facts")
+    table.coalesce(1).write.json(f"{out_dir}/report_facts")
     return table
 
 
@@ -147,7 +148,7 @@ def segmentation_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     def save(name: str, df: DataFrame, fmt: str = "parquet") -> None:
         path = f"{out_dir}/{name}"
-        (df.coalesce(1) if fmt == "json" else df).write.mode("overwrite").format(fmt).save(path)
+        (df.coalesce(1) if fmt == "json" else df).write.format(fmt).save(path)
         written.append((name, path))
 
     raw = accounts(spark, data_dir)
@@ -177,9 +178,8 @@ def segmentation_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     if k != 3 and "cluster_k3" in labelled.columns:
         other = labelled.withColumnRenamed("cluster_k3", "segment")
         parts.append(facts("secondary", profile.secondary_profile(other), ["segment", "feature"], ["n", "pct", "mean"]))
-    report = _union(data_facts(spark, data_dir) + parts)
-    save("report_facts", report, "json")
     pmodel = pca.fit_pca(prep.scaled, projection._vector(), len(SPEND_FEATURES))
+    save("report_facts", _union(data_facts(raw, prep.valid, prep.scaler, pmodel) + parts), "json")
     pc1, pc2 = pca.project([F.col(c) for c in SPEND_FEATURES], pmodel, 2)
     scores = prep.scaled.select("account_id", pc1.alias("pc1"), pc2.alias("pc2")).join(
         labelled.select("account_id", F.col(f"cluster_k{k}").alias("segment"), "channel"), "account_id")

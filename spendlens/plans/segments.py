@@ -16,7 +16,7 @@ from spendlens.operators import agreement, profile, silhouette
 from spendlens.operators.features import apply_scaler, fit_scaler
 from spendlens.operators.fingerprint import fingerprint
 from spendlens.plans.diagnostics import LOOKUP_ROWS, with_channel_label
-from spendlens.storage import materialize
+from spendlens.storage import materialize, scratch_path
 from spendlens.sources.accounts import (
     accounts, category_labels, context_labels, labelled_accounts, prior_labels, read_table,
     valid_accounts)
@@ -43,9 +43,21 @@ def cluster_profiles(spark: SparkSession, data_dir: str, scheme: str = "k2") ->
     return profile.cluster_profiles(labelled_accounts(spark, data_dir, scheme))
 
 
-def profile_segments(spark: SparkSession, data_dir: str, scheme: str = "k2") -> DataFrame:
-    """Size, share, mean and median per segment and category."""
-    return profile.profile_segments(labelled_accounts(spark, data_dir, scheme))
+def profile_segments(spark: SparkSession, data_dir: str, scheme: str = "k2", out_dir: str | None = None) -> DataFrame:
+    """Size, share, mean and median per segment and category.
+
+    Written beside it: sizes, feature ranking, channel and region crosstabs,
+    and the summary of scheme k3 when that is not the one profiled.
+    """
+    rows = materialize(labelled_accounts(spark, data_dir, scheme))
+    out_dir = out_dir or scratch_path(spark, "profile_segments")
+    tables = {"profiles": profile.profile_segments(rows), "sizes": profile.cluster_sizes(rows),
+              "separation": profile.feature_separation(rows), "crosstabs": _crosstabs(spark, data_dir, rows)}
+    if scheme != "k3":
+        tables["secondary"] = secondary_profile(spark, data_dir, "k3", scheme)
+    for name, table in tables.items():
+        table.write.parquet(f"{out_dir}/{name}")
+    return spark.read.parquet(f"{out_dir}/profiles")
 
 
 def feature_separation(spark: SparkSession, data_dir: str, scheme: str = "k2") -> DataFrame:
@@ -63,13 +75,16 @@ def spend_gap(spark: SparkSession, data_dir: str, scheme: str = "k2") -> DataFra
     return profile.spend_gap(_means(spark, data_dir, scheme))
 
 
-def context_crosstab(spark: SparkSession, data_dir: str, scheme: str = "k2") -> DataFrame:
-    """Segment x channel and segment x region counts with row percents."""
-    rows = labelled_accounts(spark, data_dir, scheme)
+def _crosstabs(spark, data_dir, rows: DataFrame) -> DataFrame:
     return profile.context_crosstab(rows, code_table(spark, data_dir, "channel"), "channel").unionByName(
         profile.context_crosstab(rows, code_table(spark, data_dir, "region"), "region"))
 
 
+def context_crosstab(spark: SparkSession, data_dir: str, scheme: str = "k2") -> DataFrame:
+    """Segment x channel and segment x region counts with row percents."""
+    return _crosstabs(spark, data_dir, labelled_accounts(spark, data_dir, scheme))
+
+
 def context_alignment(spark: SparkSession, data_dir: str, scheme: str = "k2", threshold: float = 70.0) -> DataFrame:
     """Majority channel and share per segment, and whether segments mirror the channel split."""
     rows = labelled_accounts(spark, data_dir, scheme)

@@ -29,7 +29,7 @@ def invoice_segments(spark: SparkSession, data_dir: str, ks: Sequence[int] = (2,
                      n_init: int = 20, year: int = 2025) -> DataFrame:
     """K-Means on this year's standardized invoice features, per K, with agreement to last year's scheme.
 
-    One row per K: accounts, inertia, exact silhouette, accounts also in the
+    One row per K: accounts, inertia, silhouette (squared distances), accounts also in the
     stored scheme ``k{K}`` and the ARI between the two labelings on them.
     """
     feats = materialize(invoice_segment_features(spark, data_dir, year))
@@ -37,8 +37,8 @@ def invoice_segments(spark: SparkSession, data_dir: str, ks: Sequence[int] = (2,
     fitted = fit_kmeans(points, [FitSpec(k, seed, 0, n_init) for k in ks], len(SPEND_FEATURES))
     cents = {f"k{k}": fitted[FitSpec(k, seed).name].centroids for k in ks}
     labels = materialize(label_rows(feats, "account_id", SPEND_FEATURES, cents, keep=SPEND_FEATURES))
-    scores = {r["label_col"]: (r["silhouette"], r["n_scored"]) for r in silhouette.silhouette_score(
-        silhouette.silhouette_samples(labels, "account_id", SPEND_FEATURES, list(cents))).collect()}
+    n_scored = labels.count()
+    scores = {c: (s, n_scored) for c, s in silhouette.squared_silhouettes(labels, SPEND_FEATURES, list(cents)).items()}
     rows = []
     for k in ks:
         prior = prior_labels(spark, data_dir, f"k{k}").select("account_id", F.col("segment").alias("prior"))
@@ -47,7 +47,7 @@ def invoice_segments(spark: SparkSession, data_dir: str, ks: Sequence[int] = (2,
         n_both, value = (int(ari[0]["n"]), float(ari[0]["ari"])) if ari else (0, None)
         sil, n = scores.get(f"k{k}", (None, 0))
         rows.append((k, int(n), fitted[FitSpec(k, seed).name].inertia, sil, n_both, value))
-    return spark.createDataFrame(rows, "k int, n bigint, inertia double, silhouette double, n_matched bigint, "
+    return spark.createDataFrame(rows, "k int, n bigint, inertia double, squared_silhouette double, n_matched bigint, "
                                        "ari_vs_prior double")
 
 

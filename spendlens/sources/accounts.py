@@ -54,8 +54,8 @@ def read_accounts(spark: SparkSession, path: str, fmt: str = "parquet",
 
 
 def write_snapshot(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Write an unchanged copy of a snapshot (overwrite)."""
-    writer = df.write.mode("overwrite")
+    """Write an unchanged copy of a snapshot to a new path."""
+    writer = df.write
     if fmt == "csv":
         writer = writer.option("header", True)
     writer.format(fmt).save(path)

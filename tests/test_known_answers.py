@@ -115,7 +115,7 @@ def test_bootstrap_hash_and_weight(spark):
 
 
 def test_select_k_rules(spark):
-    sweep = spark.createDataFrame([(2, 0.3), (3, 0.2), (4, 0.2)], "k int, silhouette double")
+    sweep = spark.createDataFrame([(2, 0.3), (3, 0.2), (4, 0.2)], "k int, squared_silhouette double")
     verdict = spark.createDataFrame([(2, 0.9, 0.5, False), (3, 0.9, 0.9, True), (4, 0.9, 0.9, True)],
                                     "k int, seed_mean_ari double, bootstrap_mean_ari double, stable boolean")
     row = choose(sweep, verdict, None).collect()[0]

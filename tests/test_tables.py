@@ -140,7 +140,7 @@ def test_invalid_rows_stop_or_quarantine(spark, small_dir):
 def test_part_type_segments_shape(spark, small_dir):
     rows = models.part_type_segments(spark, small_dir, ks=(2, 3), n_init=3).collect()
     assert [r["k"] for r in rows] == [2, 3]
-    assert all(-1.0 <= r["silhouette"] <= 1.0 and len(r["sizes"]) == r["k"] for r in rows)
+    assert all(-1.0 <= r["squared_silhouette"] <= 1.0 and len(r["sizes"]) == r["k"] for r in rows)
 
 
 def test_drift_by_channel_adds_up(spark, small_dir):
