@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.tables import read_table
+from spendlens.llm.tables import read_table, staged
 
 LEAST_PAGES = 5  # of a host before its tree counts
 LEAST_ENTROPY = 0.2  # of 1, which stands for a different text on every page
@@ -125,11 +125,13 @@ def main_texts(pages: DataFrame) -> DataFrame:
     Blocks stand on lines of their own, with white space inside them made
     single spaces.  If a page marks its article, only that is taken.  A null or
     empty page gives an empty text; pages without a url form one host.
-    Repeated rows are separate pages, and other columns are ignored.
+    Repeated rows are separate pages, and other columns are ignored.  The
+    branches are a table of their own, so that Spark can broadcast them if they
+    are few and split a host with many pages otherwise.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
     rows = rows.withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit("")))
-    return rows.join(site_branches(rows), "host", "left").select("page_id", "url", "html", "paths").mapInArrow(_extracted, "page_id long, url string, text string, n_chars long")
+    return rows.join(staged(site_branches(rows), "site_branches"), "host", "left").select("page_id", "url", "html", "paths").mapInArrow(_extracted, "page_id long, url string, text string, n_chars long")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
