@@ -1,10 +1,13 @@
 """Main text of web pages by site style trees.
 
-The pages of one host are merged into a tree whose branches are paths of
-elements with their classes.  A branch whose text is the same on most pages has
-a low entropy and is part of the site, not of the article; it is removed from
-every page.  Elements that say what they are, such as menus, footers, adverts
-and comments, are removed by name, which also serves hosts with few pages.
+The pages of one host are merged into a tree whose nodes are paths of elements
+with their classes.  A node matters if its text (content) or the order of its
+child elements (presentation) differs between pages.  Text of a node that does
+not matter is part of the site, and is removed from the pages that have just
+that text.  Pages with the same body, such as copies of one article, count once.
+
+Menus, adverts and comments can differ on every page, so elements that say what
+they are are removed by name as well.
 """
 
 from __future__ import annotations
@@ -21,8 +24,10 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.tables import read_table, staged
 
-LEAST_PAGES = 5  # of a host before its tree counts
-LEAST_ENTROPY = 0.2  # of 1, which stands for a different text on every page
+LEAST_PAGES = 5  # with different bodies, before a node of a host's tree counts
+LEAST_IMPORTANCE = 0.2  # of 1, which stands for a difference on every page
+DECAY = 0.9  # each further layout moves this much of the weight from content to presentation
+COMMON = 0.1  # share of a node's pages that makes a text the site's
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|title|svg)\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
@@ -33,19 +38,35 @@ _EMPTY = set("area base br col embed hr img input link meta param source track w
 _ASIDE = set("aside button dialog footer form head header iframe menu nav object select".split())
 #: Words in a class, id or role that name a part of the page beside the article.
 _ASIDE_NAMES = set("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent cookie cookies disqus footer header masthead menu nav navbar navigation newsletter notice popup promo promotion related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Elements whose text is the article's own if they stand in one.
+_PROSE = set("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 _CLOSES = {"li": "ul ol menu", "dt": "dl", "dd": "dl", "tr": "table", "td": "tr table", "th": "tr table", "option": "select"}
 
 
-def blocks(page: str) -> list[tuple[str, bool, str]]:
-    """The page's blocks of text in order: path of elements, whether it lies in the article, and the text."""
-    out, text, at = [], [], 0
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, path, beside the article, in the article
+class Node:
+    """An element of a page."""
+
+    __slots__ = ("parent", "tag", "path", "aside", "inside", "own", "layout", "size", "beside")
+
+    def __init__(self, parent: Node | None, tag: str, path: str, aside: bool) -> None:
+        self.parent, self.tag, self.path, self.aside = parent, tag, path, aside
+        self.inside = tag in ("article", "main") or (parent is not None and parent.inside)
+        self.own = self.inside and (tag in _PROSE or (parent is not None and parent.own))
+        self.layout: list[str] = []
+        self.size = 0
+        self.beside = aside or (parent is not None and parent.beside)
+
+
+def _parsed(page: str) -> tuple[list[Node], list[tuple[Node, str]]]:
+    """The page's elements, parents first, and its lines of text in order."""
+    nodes, out, text, at = [Node(None, "", "", False)], [], [], 0
+    stack: list[tuple[str, Node]] = []
 
     def flush() -> None:
         line = " ".join(html.unescape("".join(text)).split())
         text.clear()
-        if line and not (stack and stack[-1][2]):
-            out.append((stack[-1][1] if stack else "", bool(stack) and stack[-1][3], line))
+        if line:
+            out.append((stack[-1][1] if stack else nodes[0], line))
 
     def close(tag: str, within: str = "") -> None:
         for i in range(len(stack) - 1, -1, -1):
@@ -74,48 +95,87 @@ def blocks(page: str) -> list[tuple[str, bool, str]]:
             close("p", "article aside body div section td th li main")
             close(tag, _CLOSES[tag]) if tag in _CLOSES else None
         names = sorted(set(_SPLIT.split(" ".join(_NAMES.findall(m[4])).lower())) - {""}) if m[4] else []
-        _, path, beside, inside = stack[-1] if stack else ("", "", False, False)
-        inside = inside or tag in ("article", "main")
-        beside = beside or (tag in _ASIDE and not (tag == "header" and inside)) or (tag not in ("html", "body", "article", "main") and not _ASIDE_NAMES.isdisjoint(names))
-        if tag in _INLINE and tag != "span":
-            stack.append((tag, path, beside, inside))
-        else:
-            stack.append((tag, f"{path}>{tag}{'.' if names else ''}{'.'.join(names)}", beside, inside))
+        parent = stack[-1][1] if stack else nodes[0]
+        if tag in _INLINE and not names:
+            stack.append((tag, parent))
+            continue
+        aside = (tag in _ASIDE and not (tag == "header" and parent.inside)) or (tag not in ("html", "body", "article", "main") and not _ASIDE_NAMES.isdisjoint(names))
+        path = parent.path if tag in _INLINE and tag != "span" else f"{parent.path}>{tag}{'.' if names else ''}{'.'.join(names)}"
+        if tag not in _INLINE:
+            parent.layout.append(tag)
+        nodes.append(Node(parent, tag, path, aside))
+        stack.append((tag, nodes[-1]))
     text.append(page[at:])
     flush()
-    return out
+    return nodes, out
 
 
-def _branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per page and branch: a hash of its text."""
-    for batch in batches:
-        hosts, paths, keys = [], [], []
-        for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
-            texts: dict[str, xxhash.xxh3_64] = {}
-            for path, _, line in blocks(page or ""):
-                texts.setdefault(path, xxhash.xxh3_64()).update(line + "\n")
-            hosts += [host] * len(texts)
-            paths += texts
-            keys += [h.intdigest() for h in texts.values()]
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(np.array(keys, np.uint64).view(np.int64))], ["host", "path", "key"])
+def blocks(page: str) -> tuple[int, list[tuple[Node, str]]]:
+    """A hash of the page's body, which is the longest text of one node, and the lines that no name removes."""
+    nodes, lines = _parsed(page)
+    plain = {id(n) for n in nodes if not n.beside}
+    lines = [(n, line) for n, line in lines if not n.beside]
+    texts: dict[tuple[bool, bool, str], list[str]] = {}
+    for node, line in lines:
+        texts.setdefault((node.inside, id(node) in plain, node.path), []).append(line)
+    body = max(texts, key=lambda k: (k[:2], sum(map(len, texts[k]))), default=None)
+    return xxhash.xxh3_64_intdigest("\n".join(texts.get(body, ()))), lines
+
+
+def _site_keys(lines: list[tuple[Node, str]]) -> dict[str, int]:
+    """Per path whose text may be the site's: a hash of the path and its text."""
+    texts: dict[str, xxhash.xxh3_64] = {}
+    for node, line in lines:
+        if not node.own:
+            texts.setdefault(node.path, xxhash.xxh3_64(node.path)).update("\n" + line)
+    return {path: h.intdigest() for path, h in texts.items()}
+
 
+def _signed(values: list[int]) -> pa.Array:
+    return pa.array(np.array(values, np.uint64).view(np.int64))
 
-def site_branches(pages: DataFrame) -> DataFrame:
-    """(host, paths): the branches of each host's tree whose text hardly differs between its pages."""
-    count = F.col("count")
-    same = pages.select("host", "html").mapInArrow(_branches, "host string, path string, key long").groupBy("host", "path", "key").count()
-    tree = same.groupBy("host", "path").agg(F.sum("count").alias("pages"), F.sum(count * F.log(count)).alias("told"))
-    entropy = (F.log("pages") - F.col("told") / F.col("pages")) / F.log("pages")
-    return tree.where((F.col("pages") >= LEAST_PAGES) & (entropy < LEAST_ENTROPY)).groupBy("host").agg(F.collect_set("path").alias("paths"))
+
+def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per page and node with text: hashes of the page's body, of the node's text and of its layout."""
+    for batch in batches:
+        hosts, paths, bodies, keys, layouts = [], [], [], [], []
+        for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
+            body, lines = blocks(page or "")
+            found = _site_keys(lines)
+            layout = {n.path: ">".join(n.layout) for n, _ in reversed(lines) if n.path in found}
+            hosts += [host] * len(found)
+            paths += found
+            bodies += [body] * len(found)
+            keys += found.values()
+            layouts += [xxhash.xxh3_64_intdigest(layout[path]) for path in found]
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(paths, pa.string()), _signed(bodies), _signed(keys), _signed(layouts)], ["host", "path", "body", "key", "layout"])
+
+
+def site_texts(pages: DataFrame) -> DataFrame:
+    """(host, keys): the texts that each host puts on its pages, as hashes of node and text."""
+    count, text = F.col("count"), F.col("kind") == "key"
+    nodes = pages.select("host", "html").mapInArrow(_nodes, "host string, path string, body long, key long, layout long")
+    once = nodes.groupBy("host", "path", "body").agg(F.min("key").alias("key"), F.min("layout").alias("layout"))
+    same = staged(once.unpivot(["host", "path"], ["key", "layout"], "kind", "value").groupBy("host", "path", "kind", "value").count(), "site_nodes")
+    tree = same.groupBy("host", "path").agg(
+        F.sum(F.when(text, count)).alias("pages"), F.sum(F.when(text, count * F.log(count))).alias("content"),
+        F.sum(F.when(~text, count * F.log(count))).alias("presentation"), F.sum(F.when(~text, 1)).alias("layouts")).where(F.col("pages") >= LEAST_PAGES)
+    content, presentation = ((F.log("pages") - F.col(c) / F.col("pages")) / F.log("pages") for c in ("content", "presentation"))
+    weight = F.pow(F.lit(DECAY), F.col("layouts") - 1)
+    site = tree.where((1 - weight) * presentation + weight * content < LEAST_IMPORTANCE).select("host", "path", "pages")
+    common = same.where(text & (count > 1)).join(site, ["host", "path"]).where(count >= COMMON * F.col("pages"))
+    return common.groupBy("host").agg(F.collect_set("value").alias("keys"))
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for page, paths in zip(batch.column("html").to_pylist(), batch.column("paths").to_pylist(), strict=True):
-            found, site = blocks(page or ""), set(paths or ())
-            article = any(inside for _, inside, _ in found)
-            out.append("\n".join(line for path, inside, line in found if inside >= article and path not in site))
+        for page, keys in zip(batch.column("html").to_pylist(), batch.column("keys").to_pylist(), strict=True):
+            lines = blocks(page or "")[1]
+            article = any(n.inside for n, _ in lines)
+            site = set(keys or ())
+            gone = {path for path, key in _site_keys(lines).items() if (key - (1 << 64) if key >> 63 else key) in site} if site else ()
+            out.append("\n".join(line for n, line in lines if n.inside >= article and (n.own or n.path not in gone)))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(out, pa.string()), pa.array([len(t) for t in out], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
 
@@ -126,12 +186,12 @@ def main_texts(pages: DataFrame) -> DataFrame:
     single spaces.  If a page marks its article, only that is taken.  A null or
     empty page gives an empty text; pages without a url form one host.
     Repeated rows are separate pages, and other columns are ignored.  The
-    branches are a table of their own, so that Spark can broadcast them if they
-    are few and split a host with many pages otherwise.
+    sites' texts are a table of their own, so that Spark can broadcast them if
+    they are few and split a host with many pages otherwise.
     """
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
     rows = rows.withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit("")))
-    return rows.join(staged(site_branches(rows), "site_branches"), "host", "left").select("page_id", "url", "html", "paths").mapInArrow(_extracted, "page_id long, url string, text string, n_chars long")
+    return rows.join(staged(site_texts(rows), "site_texts"), "host", "left").select("page_id", "url", "html", "keys").mapInArrow(_extracted, "page_id long, url string, text string, n_chars long")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
