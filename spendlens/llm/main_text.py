@@ -7,7 +7,8 @@ not matter is part of the site, and is removed from the pages that have just
 that text.  Pages with the same body, such as copies of one article, count once.
 
 Menus, adverts and comments can differ on every page, so elements that say what
-they are are removed by name as well.
+they are are removed by name as well, unless they hold the article or most of
+the page's text.
 """
 
 from __future__ import annotations
@@ -110,10 +111,31 @@ def _parsed(page: str) -> tuple[list[Node], list[tuple[Node, str]]]:
     return nodes, out
 
 
+def _keep_main_part(nodes: list[Node], lines: list[tuple[Node, str]]) -> None:
+    """Take back what names say of elements that hold the article or most of the page's text."""
+    for node, line in lines:
+        node.size += len(line)
+    for node in reversed(nodes[1:]):
+        node.parent.size += node.size
+    for node in nodes:
+        node.aside = node.aside and 2 * node.size <= nodes[0].size
+    marked = [n for n in nodes if n.tag == "article" and n.size] or [n for n in nodes if n.tag == "main" and n.size]
+    if marked and all(n.beside for n, _ in lines if n.inside):
+        article = max(marked, key=lambda n: n.size)
+        if article.size >= sum(len(line) for n, line in lines if not n.beside):  # else a teaser beside an unmarked article
+            above = article
+            while above is not None:
+                above.aside, above = False, above.parent
+    for node in nodes[1:]:
+        node.beside = node.aside or node.parent.beside
+
+
 def blocks(page: str) -> tuple[int, list[tuple[Node, str]]]:
     """A hash of the page's body, which is the longest text of one node, and the lines that no name removes."""
     nodes, lines = _parsed(page)
     plain = {id(n) for n in nodes if not n.beside}
+    if any(n.aside for n in nodes):
+        _keep_main_part(nodes, lines)
     lines = [(n, line) for n, line in lines if not n.beside]
     texts: dict[tuple[bool, bool, str], list[str]] = {}
     for node, line in lines:
