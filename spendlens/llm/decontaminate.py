@@ -7,7 +7,8 @@ term knows the most that it can add to any item, and to the items of each block
 of eight.  As in block-max WAND, a passage whose terms cannot reach the
 threshold is left at once, and only blocks that can reach it are scored.  A hit
 counts if the document also has the item's question and its answer, each by its
-five-word shingles.
+five-word shingles, or as much of the item as a whole: one changed word breaks
+five shingles, which is much of a short part.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ class Index(NamedTuple):
     piece: np.ndarray  # per posting: piece and what the term adds
     adds: np.ndarray
     item_of: np.ndarray  # per piece
-    parts: list[tuple[int | None, np.ndarray, np.ndarray]]  # per item: id, shingles of question and answer
+    parts: list[tuple[int | None, np.ndarray, np.ndarray, np.ndarray]]  # per item: id, shingles of question, answer and whole
     short: list[int]  # per item: its words if they are too few for a shingle, else 0
 
 
@@ -68,7 +69,7 @@ def build_index(items: list[tuple[int | None, str | None]]) -> Index:
         pieces += cuts
         item_of += [len(parts)] * len(cuts)
         short.append(len(words) if len(words) < WIDTH else 0)
-        parts.append((item_id, *(np.unique(shingle_hashes(_hashes(t), WIDTH)) for t in _question_and_answer(text))))
+        parts.append((item_id, *(np.unique(shingle_hashes(_hashes(t), WIDTH)) for t in (*_question_and_answer(text), text))))
     lengths = np.array([len(p) for p in pieces], np.float64)
     words = np.concatenate([*pieces, np.zeros(0, np.uint64)])
     terms, term = np.unique(words, return_inverse=True)
@@ -136,11 +137,11 @@ def _searched(batches: Iterator[pa.RecordBatch], index: Index, threshold: float,
                 if row != last:
                     last, text = row, words[first[row]:first[row + 1]]
                     own = shingle_hashes(text, WIDTH)
-                item_id, question, answer = index.parts[item]
+                item_id, *parts = index.parts[item]
                 if index.short[item]:
                     own, last = shingle_hashes(text, index.short[item]), -1
-                shares = [float(np.isin(part, own).mean()) if len(part) else 1.0 for part in (question, answer)]
-                if min(shares) >= overlap:
+                *shares, whole = [float(np.isin(part, own).mean()) if len(part) else 1.0 for part in parts]
+                if max(whole, min(shares)) >= overlap:
                     out.append((batch.column("doc_id")[start + int(row)].as_py(), item_id, float(score), *shares))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int64(), pa.int64(), *[pa.float64()] * 3), strict=True)],
@@ -152,7 +153,8 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.6
 
     Returns ``doc_id``, ``item_id``, ``score`` (share of the item's own BM25
     score, best passage), and the shares of the question's and the answer's
-    shingles in the document.  Both must reach ``overlap``.  An item whose question or
+    shingles in the document.  Both must reach ``overlap``, or the share of the
+    whole item's shingles must.  An item whose question or
     answer has fewer than five words is taken as one part.  Items and texts that are null or without
     words match nothing.  Repeated rows match one by one; other columns are
     ignored.  A large benchmark is searched in slices of about ``SLICE`` items.
