@@ -2,8 +2,8 @@
 
 Two texts are as similar as the share of byte n-grams (1 to 4 bytes, hashed to
 ``SLOTS``) that both contain.  Kernel ridge regression, one language against
-the rest, learns from a bounded sample of labelled texts in the space of a few
-landmark texts (Nyström approximation).  A text's kernels with all landmarks and
+the rest, learns from a bounded number of labelled texts per language in the
+space of a few landmark texts (Nyström approximation).  A text's kernels with all landmarks and
 the learned weights fold into one matrix, so texts are scored in batches by a
 product of their n-gram presence with that matrix.
 """
@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.tables import read_table
@@ -44,7 +44,7 @@ def learn(texts: list[str], labels: list[str], landmarks: int = 200, ridge: floa
     """The languages and the scoring matrix (``SLOTS`` x languages)."""
     names = sorted(set(labels))
     target = np.array([[float(y == n) for n in names] for y in labels])
-    marks = presence(texts[:landmarks])
+    marks = presence(texts[:max(landmarks, len(names))])
     kernel = np.concatenate([presence(texts[i:i + 100]) @ marks.T for i in range(0, len(texts), 100)]).astype(np.float64)
     values, vectors = np.linalg.eigh(kernel[:len(marks)])
     root = vectors[:, values > 1e-6] / np.sqrt(values[values > 1e-6])
@@ -68,23 +68,33 @@ def _scored(batches: Iterator[pa.RecordBatch], names: list[str], matrix: np.ndar
         yield pa.RecordBatch.from_arrays([*kept, pa.array(best, pa.string()), pa.array(score)], [*(n for i, n in enumerate(batch.schema.names) if i != at), "_lang", "_score"])
 
 
-def identify(docs: DataFrame, labelled: DataFrame, sample: int = 1500) -> DataFrame:
+def distinct_texts(labelled: DataFrame, label: str, most: int) -> list[Row]:
+    """(text, label, turn): up to ``most`` distinct texts of each label, by a hash of the text, with the labels taking turns."""
+    texts = labelled.select("text", label, F.xxhash64("text").alias("hash"))
+    turn = F.row_number().over(Window.partitionBy(label).orderBy("hash"))
+    chosen = texts.select(label, "hash").distinct().withColumn("turn", turn).where(F.col("turn") <= most)
+    rows = texts.join(F.broadcast(chosen), [label, "hash"]).groupBy(label, "hash", "turn").agg(F.min("text").alias("text"))
+    return sorted(rows.select("text", label, "turn").collect(), key=lambda r: (r["turn"], r[label]))
+
+
+def identify(docs: DataFrame, labelled: DataFrame, sample: int = 400) -> DataFrame:
     """``docs`` with ``_lang`` and ``_score`` (0 to 1), from the whole text.
 
-    Learns from at most ``sample`` rows of ``labelled`` (``text``, ``lang``),
-    chosen by a hash of the text; rows with a null or empty text or a null
-    label teach nothing.  A null text and one without letters are ``und`` with
+    Learns from at most ``sample`` distinct texts of each language in
+    ``labelled`` (``text``, ``lang``), so that rare languages and those with
+    many copies are learned too; rows with a null or empty text or a null label
+    teach nothing.  A null text and one without letters are ``und`` with
     score 0, and so is every text if nothing can be learned.  All columns of
     ``docs`` are kept and none but ``text`` is used.
     """
     some = labelled.select("text", "lang").where("lang is not null and length(text) > 0")
-    rows = some.orderBy(F.xxhash64("text"), "lang").limit(sample).collect()
+    rows = distinct_texts(some, "lang", sample)
     names, matrix = learn([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else ([], np.zeros((SLOTS, 0), np.float32))
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     return docs.withColumn("_text", F.col("text").cast("string")).mapInArrow(partial(_scored, names=names, matrix=matrix), f"{fields}, _lang string, _score double")
 
 
-def recognized(docs: DataFrame, sample: int = 1500) -> DataFrame:
+def recognized(docs: DataFrame, sample: int = 400) -> DataFrame:
     """The rows of ``docs`` whose text is in a language that their ``lang`` labels teach."""
     return identify(docs, docs, sample).where(F.col("_lang") != UNKNOWN).select(*docs.columns)
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm.language import held_out
+from spendlens.llm.language import distinct_texts, held_out
 from spendlens.llm.tables import read_table
 
 SLOTS = 1 << 18
@@ -138,13 +138,13 @@ def toxicity(docs: DataFrame, labelled: DataFrame, sample: int = 1000) -> DataFr
     """``doc_id`` and ``score`` (0 to 1) for every row of ``docs``, from the whole text.
 
     Learns from ``labelled`` (``text``, ``toxic`` 0 or 1): at most ``sample``
-    rows of each label, chosen by a hash of the text.  Null texts and labels
+    distinct texts of each label, chosen by a hash of the text.  Null texts and labels
     teach nothing; without both labels every score is that of an untrained
     model, 0.5.  A null text scores like an empty one.  Other columns are
     ignored, and repeated ids are separate rows.
     """
-    some = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("text is not null")
-    rows = [r for y in (0, 1) for r in some.where(F.col("toxic") == y).orderBy(F.xxhash64("text")).limit(sample).collect()]
+    some = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).where("text is not null and toxic in (0, 1)")
+    rows = sorted(distinct_texts(some, "toxic", sample), key=lambda r: r["toxic"])
     labels = np.array([r["toxic"] for r in rows])
     table, bias = learn([r["text"] for r in rows], labels) if len(set(labels.tolist())) == 2 else (np.zeros(SLOTS, np.float32), 0.0)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
