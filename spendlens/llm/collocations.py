@@ -1,6 +1,6 @@
 """Phrases whose words occur together more often than apart, mined with an FM-index per shard.
 
-Texts become shards of about a million words of one language.  A word that is
+Texts become shards of up to a million words of one language.  A word that is
 rare in the whole corpus can't be part of a frequent phrase, so it only breaks
 the text.  Each shard gets a bidirectional FM-index over the ids of its other
 words, and all phrases of one length are extended by a word at once: the
@@ -58,7 +58,7 @@ class _Shard:
 
 
 def _sharded(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
-    """Cut a task's texts into shards; all are closed once they hold ``most`` words together."""
+    """Cut a task's texts into shards.  Once they hold ``most`` words together, the largest is closed."""
     number, held = TaskContext.get().partitionId() << 32, 0
     open_shards: defaultdict[str, _Shard] = defaultdict(_Shard)
     for batch in batches:
@@ -67,11 +67,11 @@ def _sharded(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Record
             held -= shard.size
             shard.add(text.as_py())
             held += shard.size
-            if held >= most:
-                for number, (name, full) in enumerate(open_shards.items(), number):
-                    yield full.row(number, name)
-                number, held = number + 1, 0
-                open_shards.clear()
+            while held >= most:
+                name = max(open_shards, key=lambda k: open_shards[k].size)
+                full = open_shards.pop(name)
+                yield full.row(number, name)
+                number, held = number + 1, held - full.size
     for number, (name, full) in enumerate(open_shards.items(), number):
         yield full.row(number, name)
 
@@ -130,24 +130,22 @@ def phrases(text: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarr
         yield found, size
 
 
-def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count the phrases of each shard; a phrase is two numbers of two word ids each."""
-    for batch in batches:
-        for ids, known in zip(batch.column("ids"), batch.column("known"), strict=True):
-            at, word = (known.values.field(k).to_numpy() for k in ("at", "word"))
-            text = np.frombuffer(ids.as_buffer(), np.int32)
-            order = np.argsort(word)
-            local = np.zeros(max(int(text.max()), int(at.max()) + 1) + 1, np.int32)
-            local[at[order] + 1] = np.arange(1, len(at) + 1)
-            text = local[text]
-            text = text[(text > 0) | (np.roll(text, 1) > 0)]
-            word = np.concatenate([[0], word[order]]).astype(np.int64)
-            for found, size in phrases(text, 4):
-                ids4 = np.zeros((len(found), 4), np.int64)
-                ids4[:, :found.shape[1]] = word[found]
-                for rows in np.array_split(np.arange(len(found)), -(-len(found) // 100_000) or 1):
-                    part = ids4[rows]
-                    yield pa.RecordBatch.from_arrays([pa.array(part[:, 0] << 32 | part[:, 1]), pa.array(part[:, 2] << 32 | part[:, 3]), pa.array(size[rows])], ["head", "tail", "n"])
+def _counted(shard: pa.Table, known: pa.Table) -> pa.Table:
+    """Count the phrases of a shard; a phrase is two numbers of two word ids each.  ``known`` has the words that count."""
+    at, word = (known.column(k).to_numpy() for k in ("at", "word"))
+    found = []
+    for ids in shard.column("ids").to_pylist():
+        text = np.frombuffer(ids, np.int32)
+        order = np.argsort(word)
+        local = np.zeros(int(max(text.max(), at.max(initial=0) + 1)) + 1, np.int32)
+        local[at[order] + 1] = np.arange(1, len(at) + 1)
+        text = local[text]
+        text = text[(text > 0) | (np.roll(text, 1) > 0)]
+        numbers = np.concatenate([[0], word[order]]).astype(np.int64)
+        for phrase, size in phrases(text, 4):
+            w = [numbers[column] for column in phrase.T] + [np.zeros(len(phrase), np.int64)] * 2
+            found.append(pa.table([pa.array(w[0] << 32 | w[1]), pa.array(w[2] << 32 | w[3]), pa.array(size)], ["head", "tail", "n"]))
+    return pa.concat_tables(found) if found else pa.table({k: pa.array([], pa.int64()) for k in ("head", "tail", "n")})
 
 
 def _part(first: int, last: int) -> list:
@@ -174,9 +172,8 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, shard_words:
     frequent = ranked(words.where(F.col("n") >= least).withColumn("all", F.lit(0)), "all", "frequent_words").select("lang", "word", "n", (F.col("rank") + 1).alias("id"))
     frequent = staged(frequent, "numbered_words")
 
-    here = shards.select("shard", "lang", F.posexplode("words").alias("at", "word")).join(frequent, ["lang", "word"])
-    known = here.groupBy("shard").agg(F.collect_list(F.struct("at", F.col("id").alias("word"))).alias("known"))
-    counted = shards.select("shard", "ids").join(known, "shard").select("ids", "known").mapInArrow(_counted, "head long, tail long, n long")
+    known = shards.select("shard", "lang", F.posexplode("words").alias("at", "word")).join(frequent, ["lang", "word"]).select(F.col("shard").alias("held_by"), "at", F.col("id").alias("word"))
+    counted = shards.select("shard", "ids").groupBy("shard").cogroup(known.groupBy("held_by")).applyInArrow(_counted, "head long, tail long, n long")
     found = staged(counted.groupBy("head", "tail").agg(F.sum("n").alias("a")).where(F.col("a") >= least), "phrases")
 
     half = F.lit(0xFFFFFFFF)
