@@ -6,7 +6,8 @@ the text.  Each shard gets a bidirectional FM-index over the ids of its other
 words, and all phrases of one length are extended by a word at once: the
 Burrows-Wheeler transform of the text lists the words before the occurrences of
 a phrase, that of the reversed text the words after them.  Counts are summed
-over all shards, so they are exact.
+over all shards, so they are exact.  Pairs are counted first: a longer phrase
+can only be frequent if all its pairs are, which leaves little text for it.
 """
 
 from __future__ import annotations
@@ -114,7 +115,7 @@ def phrases(text: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarr
     """All phrases of 2 to ``depth`` ids above 0 that ``text`` holds without a 0 between: their ids and counts, by length."""
     if not len(text):
         return
-    after, before = transform(text[::-1], depth), transform(text, depth)
+    after, before = transform(text[::-1], depth), transform(text, depth) if depth > 2 else None
     counts = np.bincount(text)
     found = np.flatnonzero(counts[1:]) + 1
     size = counts[found]
@@ -130,22 +131,45 @@ def phrases(text: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarr
         yield found, size
 
 
-def _counted(shard: pa.Table, known: pa.Table) -> pa.Table:
-    """Count the phrases of a shard; a phrase is two numbers of two word ids each.  ``known`` has the words that count."""
-    at, word = (known.column(k).to_numpy() for k in ("at", "word"))
-    found = []
-    for ids in shard.column("ids").to_pylist():
-        text = np.frombuffer(ids, np.int32)
-        order = np.argsort(word)
-        local = np.zeros(int(max(text.max(), at.max(initial=0) + 1)) + 1, np.int32)
-        local[at[order] + 1] = np.arange(1, len(at) + 1)
-        text = local[text]
-        text = text[(text > 0) | (np.roll(text, 1) > 0)]
-        numbers = np.concatenate([[0], word[order]]).astype(np.int64)
-        for phrase, size in phrases(text, 4):
-            w = [numbers[column] for column in phrase.T] + [np.zeros(len(phrase), np.int64)] * 2
-            found.append(pa.table([pa.array(w[0] << 32 | w[1]), pa.array(w[2] << 32 | w[3]), pa.array(size)], ["head", "tail", "n"]))
-    return pa.concat_tables(found) if found else pa.table({k: pa.array([], pa.int64()) for k in ("head", "tail", "n")})
+def _global(shard: dict, at: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The text of a shard in ids of the whole corpus; the word at place ``at`` of its list is ``word``, others are breaks."""
+    text = np.frombuffer(shard["ids"], np.int32)
+    numbers = np.zeros(max(text.max(initial=0), at.max(initial=0) + 1) + 1, np.int64)
+    numbers[at + 1] = word
+    return numbers[text]
+
+
+def _indexed(text: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``phrases`` of a text with any ids: the ids become small ones first, and breaks in a row become one."""
+    text = text[(text > 0) | (np.roll(text, 1) > 0)]
+    words, text = np.unique(np.append(text, 0), return_inverse=True)
+    for found, size in phrases(text.astype(np.int32), depth):
+        yield words[found], size
+
+
+def _pairs(shard: pa.Table, known: pa.Table) -> pa.Table:
+    """Count the pairs of neighbouring words that are both ``known``; a pair is one number."""
+    row = shard.to_pylist()[0] if shard.num_rows else {"shard": 0, "ids": b""}
+    (found, size), = list(_indexed(_global(row, *(known.column(k).to_numpy() for k in ("at", "word"))), 2)) or [(np.zeros((0, 2), np.int64), np.zeros(0, np.int64))]
+    return pa.table([pa.array(np.full(len(size), row["shard"])), pa.array(found[:, 0] << 32 | found[:, 1]), pa.array(size)], ["shard", "head", "n"])
+
+
+def _longer(shard: pa.Table, known: pa.Table) -> pa.Table:
+    """Count phrases of 3 and 4 words in which all neighbours are ``known`` pairs (rows without ``at``); a phrase is two numbers."""
+    at, word = known.column("at"), known.column("word").to_numpy()
+    single = at.is_valid().to_numpy()
+    parts = {"head": [], "tail": [], "n": []}
+    for row in shard.to_pylist():
+        text = _global(row, at.drop_null().to_numpy(), word[single])
+        joined = np.isin(text[:-1] << 32 | text[1:], word[~single])
+        inside = np.append(joined, False) | np.insert(joined, 0, False)
+        text = np.insert(np.where(inside, text, 0), np.flatnonzero(~joined) + 1, 0)
+        for found, size in _indexed(text, 4):
+            if found.shape[1] > 2:
+                parts["head"].append(found[:, 0] << 32 | found[:, 1])
+                parts["tail"].append(found[:, 2] << 32 | (found[:, 3] if found.shape[1] > 3 else 0))
+                parts["n"].append(size)
+    return pa.table({k: pa.array(np.concatenate([np.zeros(0, np.int64), *v])) for k, v in parts.items()})
 
 
 def _part(first: int, last: int) -> list:
@@ -172,9 +196,15 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, shard_words:
     frequent = ranked(words.where(F.col("n") >= least).withColumn("all", F.lit(0)), "all", "frequent_words").select("lang", "word", "n", (F.col("rank") + 1).alias("id"))
     frequent = staged(frequent, "numbered_words")
 
-    known = shards.select("shard", "lang", F.posexplode("words").alias("at", "word")).join(frequent, ["lang", "word"]).select(F.col("shard").alias("held_by"), "at", F.col("id").alias("word"))
-    counted = shards.select("shard", "ids").groupBy("shard").cogroup(known.groupBy("held_by")).applyInArrow(_counted, "head long, tail long, n long")
-    found = staged(counted.groupBy("head", "tail").agg(F.sum("n").alias("a")).where(F.col("a") >= least), "phrases")
+    known = shards.select("shard", "lang", F.posexplode("words").alias("at", "word")).join(frequent, ["lang", "word"])
+    known = staged(known.select(F.col("shard").alias("held_by"), "at", F.col("id").alias("word")), "known_words")
+    texts = shards.select("shard", "ids").groupBy("shard")
+    pairs = staged(texts.cogroup(known.groupBy("held_by")).applyInArrow(_pairs, "shard long, head long, n long"), "pairs")
+    often = staged(pairs.groupBy("head").agg(F.sum("n").alias("a")).where(F.col("a") >= least), "frequent_pairs")
+    here = pairs.select(F.col("shard").alias("held_by"), "head").join(often, "head").select("held_by", F.lit(None).cast("int").alias("at"), F.col("head").alias("word"))
+    longer = texts.cogroup(known.unionByName(here).groupBy("held_by")).applyInArrow(_longer, "head long, tail long, n long")
+    longer = longer.groupBy("head", "tail").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+    found = staged(often.select("head", F.lit(0).cast("long").alias("tail"), "a").unionByName(longer), "phrases")
 
     half = F.lit(0xFFFFFFFF)
     split = found.select("head", "tail", "a", F.shiftright("head", 32).alias("w0"), F.col("head").bitwiseAND(half).alias("w1"), F.shiftright("tail", 32).alias("w2"), F.col("tail").bitwiseAND(half).alias("w3"))
