@@ -4,20 +4,22 @@ Each fit is (k, seed, replicate) with ``n_init`` restarts.  All live restarts
 advance together: their centroids are broadcast, every task assigns its rows
 to the nearest centroid of every model with numpy on Arrow batches and emits
 weighted sums, weights and cost per (model, cluster); one grouped sum
-combines the tasks, and the driver - which only ever holds centroids and a
-bounded seeding sample - computes the next centroids.  The number of Spark
+combines the tasks, and the driver - which only ever holds centroids and the
+cells - computes the next centroids.  The number of Spark
 jobs equals the number of Lloyd iterations, not the number of fits.
 
 Bootstrap replicates are weights, not copies: replicate r gives each row its
 Poisson(1) weight from the row's key (see ``agreement.with_weight_vector``).
-Seeding is greedy k-means++ on the rows with the smallest key hashes, a
-value-independent sample whose size is a parameter.
+Seeding follows k-means||: passes over all rows summarise the table by weighted
+cells (see ``cells``), and each restart draws its centroids from the cells by
+greedy k-means++.
 """
 
 from __future__ import annotations
 
 import math
 import os
+import warnings
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
@@ -30,16 +32,22 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlens.functions.exprs import nearest_centre
+from spendlens.operators.cells import summarise
 
 
 @dataclass(frozen=True)
 class FitSpec:
-    """One K-Means fit: the best of ``n_init`` restarts for (k, seed, replicate)."""
+    """One K-Means fit: the best of ``n_init`` restarts for (k, seed, replicate).
+
+    An ``exact`` fit goes on until no row changes its cluster; others end once
+    their centroids hardly move, which is enough to compare fits.
+    """
 
     k: int
     seed: int = 42
     replicate: int = 0
     n_init: int = 20
+    exact: bool = field(default=True, compare=False)
 
     @property
     def name(self) -> str:
@@ -56,6 +64,7 @@ class FittedModel:
     inertia: float
     n_iter: int
     restarts: list = field(default_factory=list)
+    converged: bool = True
 
 
 def points_frame(df: DataFrame, id_col: str, features: Sequence[str], weights: Column | None = None) -> DataFrame:
@@ -176,19 +185,11 @@ def _pass_schema(d: int) -> T.StructType:
     return T.StructType(fields + [T.StructField(f"s{j}", T.DoubleType()) for j in range(d)])
 
 
-DIRECT_COLLECT_PARTITIONS = 16
-SAMPLE_BUDGET = 200_000_000
-MAX_SAMPLE_ROWS = 65_536
-RANKING_ROWS = 4_096
-
+SEED_CELLS = 4_096
 
-def _one_pass(points: DataFrame, models: dict, d: int, reps: int, partitions: int | None = None):
-    """One Lloyd pass for the given models: {model: (wsum (k,), cost (k,), sums (k, d))}.
 
-    Task partials are combined by a grouped sum; with only a few input
-    partitions the partials (bounded by partitions x models x K rows) are
-    summed on the driver instead, which saves a stage per pass.
-    """
+def _one_pass(points: DataFrame, models: dict, d: int, reps: int):
+    """One Lloyd pass for the given models: {model: (wsum (k,), cost (k,), sums (k, d))}."""
     by_k = defaultdict(list)
     for mid, (k, rep, c) in models.items():
         by_k[k].append((mid, rep, c))
@@ -198,12 +199,9 @@ def _one_pass(points: DataFrame, models: dict, d: int, reps: int, partitions: in
     bc = sc.broadcast(payload)
     try:
         partial = points.mapInArrow(_lloyd_fn(bc, d, reps), _pass_schema(d))
-        if partitions is not None and partitions <= DIRECT_COLLECT_PARTITIONS:
-            table = partial.toArrow()
-        else:
-            table = partial.groupBy("model", "cluster").agg(
-                F.sum("wsum").alias("wsum"), F.sum("cost").alias("cost"),
-                *[F.sum(f"s{j}").alias(f"s{j}") for j in range(d)]).toArrow()
+        table = partial.groupBy("model", "cluster").agg(
+            F.sum("wsum").alias("wsum"), F.sum("cost").alias("cost"),
+            *[F.sum(f"s{j}").alias(f"s{j}") for j in range(d)]).toArrow()
     finally:
         bc.unpersist()
     out = {mid: (np.zeros(k), np.zeros(k), np.zeros((k, d))) for mid, (k, _, _) in models.items()}
@@ -222,7 +220,7 @@ def _one_pass(points: DataFrame, models: dict, d: int, reps: int, partitions: in
 
 
 def _relocate_empty(centres, wsum, sample_x, sample_w):
-    """Move empty clusters to the sampled points furthest from their nearest centroid."""
+    """Move empty clusters to the cells furthest from their nearest centroid."""
     live = sample_w > 0
     xs = sample_x[live]
     for c in np.nonzero(wsum <= 0)[0]:
@@ -240,7 +238,7 @@ def _renumber(centres: np.ndarray, sizes: np.ndarray):
 
 def _refine_group(k: int, centres: np.ndarray, reps: np.ndarray, sx: np.ndarray, xx: np.ndarray,
                   sw_all: np.ndarray, max_iter: int, tol: float) -> np.ndarray:
-    """Batched Lloyd iterations for the models of one K on the sample; returns their centroids."""
+    """Batched Lloyd iterations for the models of one K on the cells; returns their centroids."""
     active = np.arange(len(centres))
     for _ in range(max_iter):
         if active.size == 0:
@@ -266,12 +264,11 @@ def _refine_group(k: int, centres: np.ndarray, reps: np.ndarray, sx: np.ndarray,
     return centres
 
 
-def _refine_on_sample(models: dict, sx: np.ndarray, sw_all: np.ndarray, max_iter: int, tol: float) -> None:
-    """Batched Lloyd iterations on a bounded sample, in place, one thread per K.
+def _refine_on_cells(models: dict, sx: np.ndarray, sw_all: np.ndarray, max_iter: int, tol: float) -> None:
+    """Batched Lloyd iterations on the weighted cells, in place, one thread per K.
 
     Starting the full-data passes from centroids that are already near a
-    fixed point of the sample cuts the number of Spark passes; when the whole
-    table fits in the sample the full-data passes only confirm convergence.
+    fixed point of the cells cuts the number of Spark passes.
     Models are independent, and numpy releases the interpreter lock in the
     heavy steps, so batches of models sharing a K run side by side.
     """
@@ -291,31 +288,12 @@ def _refine_on_sample(models: dict, sx: np.ndarray, sw_all: np.ndarray, max_iter
             models[mid] = (k, models[mid][1], centres[i])
 
 
-def _sample_size(total_k: int, d: int) -> int:
-    """Rows of the local sample so that one local pass costs about ``SAMPLE_BUDGET`` multiply-adds."""
-    return int(min(MAX_SAMPLE_ROWS, max(4_096, SAMPLE_BUDGET // max(total_k * d, 1))))
-
-
-def _sample(points: DataFrame, rows: int, d: int, reps: int):
-    """The ``rows`` rows with the smallest key hash, as (x, weights with a leading column of ones)."""
-    got = (points.withColumn("_h", F.xxhash64("id", F.lit(7)))
-           .orderBy("_h", "id").limit(rows).drop("_h").toArrow())
-    n = got.num_rows
-    x = got.column("x").combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float).reshape(n, d)
-    w = np.ones((n, 1))
-    if reps:
-        wr = got.column("w").combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float)
-        w = np.concatenate([w, wr.reshape(n, reps)], axis=1)
-    return x, w
-
-
-def _lloyd(points, models, live, cost, iters, d, reps, sx, sw_all, max_iter, tol, norm, partitions=None,
-           max_passes=None):
-    """Advance the ``live`` models together until each one's centre shift is within ``tol``."""
-    passes = 0
+def _lloyd(points, models, live, cost, iters, d, reps, sx, sw_all, max_iter, tol, norm, max_passes=None):
+    """Advance the ``live`` models together until each one's centre shift is within ``tol``; return those that did not get there."""
+    passes, unfinished = 0, set()
     while live and (max_passes is None or passes < max_passes):
         passes += 1
-        res = _one_pass(points, live, d, reps, partitions)
+        res = _one_pass(points, live, d, reps)
         nxt = {}
         for m, (k, rep, c) in live.items():
             wsum, mcost, sums = res[m]
@@ -329,30 +307,27 @@ def _lloyd(points, models, live, cost, iters, d, reps, sx, sw_all, max_iter, tol
             step = new - c
             shift = float((step * step).sum()) if norm == "sum" else float(np.abs(step).max())
             models[m] = (k, rep, new)
-            if (shift > tol or (~nz).any()) and iters[m] < max_iter:
-                nxt[m] = (k, rep, new)
+            if shift > tol or (~nz).any():
+                if iters[m] < max_iter:
+                    nxt[m] = (k, rep, new)
+                else:
+                    unfinished.add(m)
         live = nxt
+    return unfinished | set(live)
 
 
 def fit_kmeans(points: DataFrame, specs: Sequence[FitSpec], d: int, replicates: int = 0,
-               max_iter: int = 300, tol: float = 1e-10, sample_rows: int | None = None,
-               loose_tol: float = 1e-4, refine_iter: int = 30, ranking_passes: int = 6,
-               exact: bool = True) -> dict[str, FittedModel]:
+               max_iter: int = 300, tol: float = 1e-10, cells: int = SEED_CELLS,
+               loose_tol: float = 1e-4, refine_iter: int = 30, ranking_passes: int = 6) -> dict[str, FittedModel]:
     """Fit every spec's restarts together; return the best restart per spec.
 
-    With ``exact=False`` the best restart is not taken on to an exact fixed
-    point (enough when the centroids only summarise the rows).
-
     ``points`` must hold (id, x[, w]) and should be persisted or
-    checkpointed by the caller, since every iteration scans it.  Seeding and
-    ranking use the ``RANKING_ROWS`` rows with the smallest key hash; the
-    polish of the best restarts uses a larger sample of the same kind, sized
-    so that one local pass costs about ``SAMPLE_BUDGET`` multiply-adds and
-    never above ``MAX_SAMPLE_ROWS`` rows.
+    checkpointed by the caller, since every iteration scans it.  ``cells``
+    bounds the summary from which restarts are seeded.  A fit that still moves
+    after ``max_iter`` passes is returned with ``converged`` false and a warning.
     """
-    if sample_rows is None:
-        sample_rows = min(RANKING_ROWS, _sample_size(sum(sp.k * sp.n_init for sp in specs), d))
-    sx, sw_all = _sample(points, sample_rows, d, replicates)
+    summary = summarise(points, d, max([cells, *(sp.k for sp in specs)]), replicates)
+    sx, sw_all = summary.points, summary.weights
     models, owner = {}, {}
     mid = 0
     for s_idx, spec in enumerate(specs):
@@ -364,41 +339,34 @@ def fit_kmeans(points: DataFrame, specs: Sequence[FitSpec], d: int, replicates:
             mid += 1
     cost = {m: math.inf for m in models}
     iters = {m: 0 for m in models}
-    # Phase 1 ranks the restarts: each runs (first on the sample, then on all
+    # Phase 1 ranks the restarts: each runs (first on the cells, then on all
     # rows, for at most ``ranking_passes`` passes) until its centre shift is
     # small relative to the data's spread; Lloyd's cost never rises, so a
     # restart stopped early is ranked by an upper bound of its final cost.
-    # Phase 2 takes each fit's best restart on to an exact fixed point, where
-    # every row is nearest to the mean of its own cluster.
-    loose = loose_tol * float(sx.var(axis=0).mean()) if len(sx) else 0.0
-    partitions = points.rdd.getNumPartitions()
-    if refine_iter:
-        _refine_on_sample(models, sx, sw_all, refine_iter, loose)
-    _lloyd(points, models, dict(models), cost, iters, d, replicates, sx, sw_all, max_iter, loose, "sum",
-           partitions, ranking_passes)
+    # Phase 2 takes each fit's best restart on to that point, and that of an
+    # exact fit to a fixed point, where every row is nearest to the mean of its
+    # own cluster.
+    rows = sw_all[:, :1]
+    loose = loose_tol * float((rows * (sx - (rows * sx).sum(axis=0) / rows.sum()) ** 2).sum(axis=0).mean() / rows.sum()) if len(sx) else 0.0
+    _refine_on_cells(models, sx, sw_all, refine_iter, loose)
+    moving = _lloyd(points, models, dict(models), cost, iters, d, replicates, sx, sw_all, max_iter, loose, "sum", ranking_passes)
     best: dict[int, int] = {}
     for m, (s_idx, _) in owner.items():
         if s_idx not in best or cost[m] < cost[best[s_idx]]:
             best[s_idx] = m
-    polish = {m: models[m] for m in best.values()}
-    if not exact:
-        polish = {}
-    if refine_iter and polish:
-        px, pw = sx, sw_all
-        rows = _sample_size(sum(models[m][0] for m in polish), d)
-        if rows > len(sx) and len(sx) == sample_rows:
-            px, pw = _sample(points, rows, d, replicates)
-        _refine_on_sample(polish, px, pw, max_iter, tol * tol)
-        models.update(polish)
-    _lloyd(points, models, dict(polish), cost, iters, d, replicates, sx, sw_all, max_iter, tol, "max", partitions)
-    final = _one_pass(points, {m: models[m] for m in best.values()}, d, replicates, partitions)
+    settled = set(best.values()) - moving
+    moving = _lloyd(points, models, {m: models[m] for m in best.values() if m not in settled and not specs[owner[m][0]].exact}, cost, iters, d, replicates, sx, sw_all, max_iter, loose, "sum")
+    moving |= _lloyd(points, models, {m: models[m] for m in best.values() if specs[owner[m][0]].exact}, cost, iters, d, replicates, sx, sw_all, max_iter, tol, "max")
+    if moving:
+        warnings.warn(f"{len(moving)} K-Means fits still move after {max_iter} passes", stacklevel=2)
+    final = _one_pass(points, {m: models[m] for m in best.values()}, d, replicates)
     out = {}
     for s_idx, m in best.items():
         wsum, mcost, _ = final[m]
         centres, sizes = _renumber(models[m][2], wsum)
         spec = specs[s_idx]
         out[spec.name] = FittedModel(spec, centres, sizes, float(mcost.sum()), iters[m],
-                                     [cost[x] for x, (si, _) in owner.items() if si == s_idx])
+                                     [cost[x] for x, (si, _) in owner.items() if si == s_idx], m not in moving)
     return out
 
 
@@ -450,15 +418,15 @@ def label_rows(df: DataFrame, id_col: str, features: Sequence[str], models: dict
 
 
 def centroid_frame(spark, fitted: dict[str, FittedModel], features: Sequence[str]) -> DataFrame:
-    """Stored centroids: (k, seed, replicate, cluster, centroid, size, inertia)."""
+    """Stored centroids: (k, seed, replicate, cluster, centroid, size, inertia, n_iter, converged)."""
     rows = []
     for m in fitted.values():
         for c, (centre, size) in enumerate(zip(m.centroids, m.sizes)):
             rows.append((m.spec.k, m.spec.seed, m.spec.replicate, c, [float(v) for v in centre], float(size),
-                         m.inertia, m.n_iter))
+                         m.inertia, m.n_iter, m.converged))
     return spark.createDataFrame(
         rows, "k int, seed int, replicate int, cluster int, centroid array<double>, size double, "
-              "inertia double, n_iter int")
+              "inertia double, n_iter int, converged boolean")
 
 
 def _pair_fn(bc, d: int, reps: int):

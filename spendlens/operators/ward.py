@@ -1,11 +1,11 @@
 """Ward agglomerative clustering over bounded weighted summaries.
 
-Spark reduces the rows to at most ``max_leaves`` weighted leaves: every row
-when the table is that small (exact Ward), otherwise K-Means micro-clusters
-(centroid and size), whose merge cost depends only on sizes and centroids.
-Only the leaf table - bounded by ``max_leaves`` - is merged on the driver.
-Rows are labelled again by Spark: nearest leaf, then a broadcast join of the
-(leaf, k, cluster) cut table, bounded by ``max_leaves`` x cuts.
+Spark reduces the rows to at most ``max_leaves`` weighted leaves (see
+``cells``): the merge cost of two groups depends only on their sizes and
+means.  A table with few distinct points has one leaf for each, and its tree is
+exactly Ward's.  Only the leaves are merged on the driver.  Rows are labelled
+again by Spark: nearest leaf, then a broadcast join of the (leaf, k, cluster)
+cut table, bounded by ``max_leaves`` x cuts.
 
 Merge height follows the usual Ward convention for Euclidean input:
 sqrt(2 * na * nb / (na + nb)) * |ca - cb|.
@@ -20,17 +20,23 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.operators.kmeans import FitSpec, fit_kmeans, nearest_rows
+from spendlens.operators.cells import summarise
+from spendlens.operators.kmeans import nearest_rows
 
 
 @dataclass
 class WardTree:
-    """Leaves (centroid, size) and merges (left, right, height, size); node ids >= L are merges."""
+    """Leaves (centroid, size) and merges (left, right, height, size); node ids >= L are merges.
+
+    Rows belong to the leaf with the nearest of ``anchors``, by default its centroid.
+    ``exact`` says that each leaf holds one distinct point.
+    """
 
     centres: np.ndarray
     sizes: np.ndarray
     merges: np.ndarray
     exact: bool
+    anchors: np.ndarray | None = None
 
     def cut(self, k: int) -> np.ndarray:
         """Cluster of each leaf when the last k-1 merges are undone; numbered by size, then first leaf."""
@@ -89,27 +95,11 @@ def ward_merge(centres: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.array(merges).reshape(-1, 4)
 
 
-def leaf_summaries(points: DataFrame, d: int, max_leaves: int = 512, seed: int = 42):
-    """(centres, sizes, exact, leaf of each row or micro-cluster centroids) from Spark.
-
-    With at most ``max_leaves`` rows every row is a leaf; the rows are bounded
-    by that parameter.  Otherwise K-Means with ``max_leaves`` clusters
-    summarises the rows.
-    """
-    few = points.limit(max_leaves + 1).collect()
-    if len(few) <= max_leaves:
-        centres = np.array([r["x"] for r in few], dtype=float).reshape(-1, d)
-        ids = np.array([r["id"] for r in few], dtype=np.int64)
-        return centres, np.ones(len(few)), True, ids
-    fit = fit_kmeans(points, [FitSpec(max_leaves, seed, 0, 1)], d, max_iter=10, ranking_passes=5, exact=False)
-    model = next(iter(fit.values()))
-    keep = model.sizes > 0
-    return model.centroids[keep], model.sizes[keep], False, None
-
-
-def build_tree(points: DataFrame, d: int, max_leaves: int = 512) -> tuple[WardTree, np.ndarray | None]:
-    centres, sizes, exact, ids = leaf_summaries(points, d, max_leaves)
-    return WardTree(centres, sizes, ward_merge(centres, sizes), exact), ids
+def build_tree(points: DataFrame, d: int, max_leaves: int = 512) -> WardTree:
+    """Ward's tree over at most ``max_leaves`` cells of ``points`` (``id``, ``x``)."""
+    cells = summarise(points, d, max_leaves)
+    sizes = cells.weights[:, 0]
+    return WardTree(cells.points, sizes, ward_merge(cells.points, sizes), cells.spread == 0, cells.centres)
 
 
 def tree_frame(spark, tree: WardTree, show: int = 30) -> DataFrame:
@@ -121,19 +111,12 @@ def tree_frame(spark, tree: WardTree, show: int = 30) -> DataFrame:
         rows, "step int, left int, right int, height double, size double, top_node boolean, exact boolean")
 
 
-def leaf_of_rows(points: DataFrame, tree: WardTree, ids: np.ndarray | None, d: int) -> DataFrame:
-    """(id, leaf) for every row: its own leaf in exact mode, else its nearest micro-cluster."""
-    spark = points.sparkSession
-    if ids is not None:
-        return spark.createDataFrame([(int(i), j) for j, i in enumerate(ids)], "id bigint, leaf int")
-    return nearest_rows(points, tree.centres, d).select("id", F.col("cluster").alias("leaf"))
-
-
-def cut_labels(points: DataFrame, tree: WardTree, ids, d: int, ks: Sequence[int]) -> DataFrame:
+def cut_labels(points: DataFrame, tree: WardTree, d: int, ks: Sequence[int]) -> DataFrame:
     """(id, ward_k{K}...) labels of every row for each cut K."""
     spark = points.sparkSession
     cuts = {k: tree.cut(k) for k in ks if k <= len(tree.sizes)}
     rows = [(leaf, *[int(cuts[k][leaf]) for k in cuts]) for leaf in range(len(tree.sizes))]
     schema = "leaf int, " + ", ".join(f"ward_k{k} int" for k in cuts)
     table = spark.createDataFrame(rows, schema)
-    return leaf_of_rows(points, tree, ids, d).join(F.broadcast(table), "leaf").drop("leaf")
+    near = nearest_rows(points, tree.centres if tree.anchors is None else tree.anchors, d)
+    return near.select("id", F.col("cluster").alias("leaf")).join(F.broadcast(table), "leaf").drop("leaf")

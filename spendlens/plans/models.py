@@ -121,7 +121,7 @@ def kmeans_sweep(spark: SparkSession, data_dir: str, ks: Sequence[int] = SWEEP_K
                  n_init: int = 20) -> DataFrame:
     """Inertia (elbow) and mean silhouette (squared distances) of the best K-Means fit per K."""
     prep = prepare(spark, data_dir)
-    fitted = fit_kmeans(prep.points, [FitSpec(k, seed, 0, n_init) for k in ks], len(SPEND_FEATURES))
+    fitted = fit_kmeans(prep.points, [FitSpec(k, seed, 0, n_init, exact=False) for k in ks], len(SPEND_FEATURES))
     return _sweep_from(prep, fitted, ks, seed)
 
 
@@ -132,14 +132,14 @@ def _ward(prep: Prepared, max_leaves: int):
 def ward_tree(spark: SparkSession, data_dir: str, max_leaves: int = 512, show: int = 30) -> DataFrame:
     """Ward merge table over at most ``max_leaves`` leaves, with the top dendrogram nodes flagged."""
     prep = prepare(spark, data_dir)
-    tree, _ = _ward(prep, max_leaves)
+    tree = _ward(prep, max_leaves)
     return ward.tree_frame(spark, tree, show)
 
 
 def _ward_sweep_from(prep: Prepared, ks: Sequence[int], max_leaves: int) -> DataFrame:
     spark = prep.valid.sparkSession
-    tree, ids = _ward(prep, max_leaves)
-    cuts = ward.cut_labels(prep.points, tree, ids, len(SPEND_FEATURES), ks)
+    tree = _ward(prep, max_leaves)
+    cuts = ward.cut_labels(prep.points, tree, len(SPEND_FEATURES), ks)
     cols = [c for c in cuts.columns if c.startswith("ward_k")]
     rows = materialize(cuts.withColumnRenamed("id", "account_id").join(prep.scaled, "account_id"))
     scores, n = silhouette.squared_silhouettes(rows, SPEND_FEATURES, cols), rows.count()
@@ -165,14 +165,14 @@ def compare(km: DataFrame, wd: DataFrame) -> DataFrame:
 def compare_sweeps(spark: SparkSession, data_dir: str, ks: Sequence[int] = SWEEP_KS) -> DataFrame:
     """Both algorithms' silhouettes per K and the best Ward K as a cross-check."""
     prep = prepare(spark, data_dir)
-    fitted = fit_kmeans(prep.points, [FitSpec(k, 42) for k in ks], len(SPEND_FEATURES))
+    fitted = fit_kmeans(prep.points, [FitSpec(k, 42, exact=False) for k in ks], len(SPEND_FEATURES))
     return compare(_sweep_from(prep, fitted, ks, 42), _ward_sweep_from(prep, ks, 512))
 
 
 def stability_specs(s: Settings) -> list[FitSpec]:
     """Fits needed for stability: every seed per candidate K, and every bootstrap replicate."""
-    specs = [FitSpec(k, seed, 0, s.n_init) for k in s.candidate_ks for seed in s.stability_seeds]
-    specs += [FitSpec(k, s.seed, r, s.n_init) for k in s.candidate_ks for r in range(1, s.replicates + 1)]
+    specs = [FitSpec(k, seed, 0, s.n_init, exact=False) for k in s.candidate_ks for seed in s.stability_seeds]
+    specs += [FitSpec(k, s.seed, r, s.n_init, exact=False) for k in s.candidate_ks for r in range(1, s.replicates + 1)]
     return specs
 
 
@@ -222,7 +222,7 @@ def seed_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """ARI of each of the ten seed pairs per candidate K."""
     s = Settings()
     prep = prepare(spark, data_dir)
-    specs = [FitSpec(k, seed, 0, s.n_init) for k in s.candidate_ks for seed in s.stability_seeds]
+    specs = [FitSpec(k, seed, 0, s.n_init, exact=False) for k in s.candidate_ks for seed in s.stability_seeds]
     fitted = fit_kmeans(prep.points, specs, len(SPEND_FEATURES))
     return stability_tables(prep, fitted, Settings(replicates=0))[0]
 
@@ -231,7 +231,7 @@ def bootstrap_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Out-of-bag ARI of each bootstrap refit against the full-data fit, per candidate K."""
     s = Settings()
     prep = prepare(spark, data_dir, s.replicates)
-    specs = [FitSpec(k, s.seed, r, s.n_init) for k in s.candidate_ks for r in range(0, s.replicates + 1)]
+    specs = [FitSpec(k, s.seed, r, s.n_init, exact=False) for k in s.candidate_ks for r in range(0, s.replicates + 1)]
     fitted = fit_kmeans(prep.points, specs, len(SPEND_FEATURES), s.replicates)
     return stability_tables(prep, fitted, Settings(stability_seeds=(s.seed,)))[1]
 
@@ -335,7 +335,7 @@ class SelectionResult:
 def run_selection(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> SelectionResult:
     """Sweep, Ward cross-check, stability and choice of K from one batched K-Means fit."""
     prep = prepare(spark, data_dir, settings.replicates)
-    specs = [FitSpec(k, settings.seed, 0, settings.n_init) for k in settings.sweep_ks]
+    specs = [FitSpec(k, settings.seed, 0, settings.n_init, exact=k in settings.candidate_ks) for k in settings.sweep_ks]
     specs += [sp for sp in stability_specs(settings) if sp not in specs]
     fitted = fit_kmeans(prep.points, specs, len(SPEND_FEATURES), settings.replicates)
     sweep = _sweep_from(prep, fitted, settings.sweep_ks, settings.seed).cache()
