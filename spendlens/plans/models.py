@@ -24,6 +24,7 @@ from spendlens.operators.features import Scaler, apply_scaler, fit_scaler
 from spendlens.operators.fingerprint import fingerprint
 from spendlens.operators.kmeans import (
     FitSpec, FittedModel, centroid_frame, fit_kmeans, label_rows, pair_contingency, points_frame, predict_column)
+from spendlens.operators.mixture import fit_mixture, membership
 from spendlens.sources.accounts import accounts, prior_labels, valid_accounts
 from spendlens.storage import materialize, scratch_path, shared_path, spread
 
@@ -107,6 +108,20 @@ def kmeans_predict(spark: SparkSession, data_dir: str, scheme: str = "k3") -> Da
     return scaled.select("account_id", seg_of.alias("cluster"), F.sqrt(near["d2"]).alias("distance"))
 
 
+def mixture_segmentation(spark: SparkSession, data_dir: str, k: int = 2, seed: int = 42,
+                         out_dir: str | None = None) -> DataFrame:
+    """Segments that may be elongated: a Gaussian mixture, with how certain each account's membership is.
+
+    Starts from the best K-Means partition.  The weight, mean and covariance of
+    each segment are written to ``out_dir``.
+    """
+    prep = prepare(spark, data_dir)
+    start = next(iter(fit_kmeans(prep.points, [FitSpec(k, seed)], len(SPEND_FEATURES)).values()))
+    mixture = fit_mixture(prep.points, start.centroids)
+    mixture.to_frame(spark).write.parquet(f"{out_dir or scratch_path(spark, 'mixture_segmentation')}/components")
+    return membership(prep.points, mixture).withColumnRenamed("id", "account_id")
+
+
 def _sweep_from(prep: Prepared, fitted: dict[str, FittedModel], ks: Sequence[int], seed: int) -> DataFrame:
     spark = prep.valid.sparkSession
     names = {k: FitSpec(k, seed).name for k in ks}

@@ -57,8 +57,8 @@ def classify_lines(lines: DataFrame, labels: Sequence[tuple[str, str]], year: in
     return lines.withColumn("feature", feature).withColumn("reason", reason)
 
 
-def counted_lines(lines: DataFrame, labels: Sequence[tuple[str, str]], year: int) -> DataFrame:
-    """Lines that count toward the year's spend, one per ``line_id``."""
+def counted_lines(lines: DataFrame, labels: Sequence[tuple[str, str]], year: int, keep: Sequence[str] = ()) -> DataFrame:
+    """Lines that count toward the year's spend, one per ``line_id``, with the columns ``keep``."""
     start, end = year_bounds(year)
     feature = category_index(F.col("category"), labels)
     kept = (lines
@@ -66,7 +66,7 @@ def counted_lines(lines: DataFrame, labels: Sequence[tuple[str, str]], year: int
                     & F.col("amount_cents").isNotNull())
             .withColumn("feature", feature)
             .filter(F.col("feature").isNotNull()))
-    return kept.select("line_id", "account_id", "feature", "amount_cents").dropDuplicates(["line_id"])
+    return kept.select("line_id", "account_id", "feature", "amount_cents", *keep).dropDuplicates(["line_id"])
 
 
 def quarantined_lines(lines: DataFrame, labels: Sequence[tuple[str, str]], year: int) -> DataFrame:

@@ -152,7 +152,7 @@ def test_position_within_matches_row_number(spark):
     rng = np.random.default_rng(12)
     rows = [(i, int(g), float(v)) for i, (g, v) in enumerate(zip(rng.integers(0, 3, 500), rng.integers(0, 40, 500)))]
     df = spark.createDataFrame(rows, "id long, g int, s double")
-    got = {r["id"]: r["position"] for r in position_within(df, ["g"], "s", "id", rows_per_range=37).collect()}
+    got = {r["id"]: r["position"] for r in position_within(df, ["g"], "s", "id", partitions=7).collect()}
     want = df.withColumn("p", F.row_number().over(Window.partitionBy("g").orderBy(F.desc("s"), "id")))
     assert all(got[r["id"]] == r["p"] for r in want.collect())
 

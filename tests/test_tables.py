@@ -8,7 +8,7 @@ import os
 import duckdb
 import pytest
 
-from spendlens.plans import diagnostics, inputs, models, run, segments, tracking
+from spendlens.plans import buying, customers, diagnostics, inputs, models, run, segments, tracking
 
 TABLES = ("wholesale_accounts", "prior_segments", "context_codes", "spend_categories", "segment_rules",
           "invoice_lines", "lineitem", "orders", "part", "customer", "nation", "region", "embeddings")
@@ -28,6 +28,13 @@ CASES = [
     (inputs.annual_spend_rollup, inputs.ANNUAL_SPEND_ROLLUP_SQL),
     (inputs.spend_by_part_type, inputs.SPEND_BY_PART_TYPE_SQL),
     (tracking.drift_spend_change, tracking.DRIFT_SPEND_CHANGE_SQL),
+    (buying.category_cross_sell, buying.CATEGORY_CROSS_SELL_SQL),
+    (buying.account_order_activity, buying.ACCOUNT_ORDER_ACTIVITY_SQL),
+    (buying.segment_seasonality, buying.SEGMENT_SEASONALITY_SQL),
+    (buying.segment_trajectories, buying.SEGMENT_TRAJECTORIES_SQL),
+    (customers.duplicate_customers, customers.DUPLICATE_CUSTOMERS_SQL),
+    (customers.segment_retention, customers.SEGMENT_RETENTION_SQL),
+    (customers.cross_sell_targets, customers.CROSS_SELL_TARGETS_SQL),
 ]
 
 
