@@ -35,9 +35,9 @@ def validate_accounts(spark: SparkSession, data_dir: str, out_dir: str | None =
     check_feature_order(spark.read.parquet(table_path(data_dir, "wholesale_accounts")))
     out_dir = out_dir or scratch_path(spark, "validate_accounts")
     rows = accounts(spark, data_dir)
-    violations = quality.spend_violations(rows)
+    quality.spend_violations(rows).write.parquet(f"{out_dir}/quarantine")
+    violations = spark.read.parquet(f"{out_dir}/quarantine")
     quality.enforce_valid(distinct_accounts(rows), violations, "quarantine").write.parquet(f"{out_dir}/accepted")
-    violations.write.parquet(f"{out_dir}/quarantine")
     return violations
 
 
@@ -183,7 +183,7 @@ def feature_preparation(spark: SparkSession, data_dir: str, out_dir: str | None
     out.write.parquet(f"{out_dir}/scaled_features")
     scaler.to_frame(spark).write.parquet(f"{out_dir}/scaler")
     violations.write.parquet(f"{out_dir}/quarantine")
-    return out
+    return spark.read.parquet(f"{out_dir}/scaled_features")
 
 
 

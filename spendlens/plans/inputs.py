@@ -12,7 +12,7 @@ from spendlens import SPEND_FEATURES
 from spendlens.operators.features import apply_scaler, fit_scaler
 from spendlens.sources import invoices, orders
 from spendlens.sources.accounts import category_labels, read_table
-from spendlens.storage import scratch_path
+from spendlens.storage import materialize, scratch_path
 
 
 def spend_by_part_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def annual_spend_rollup(spark: SparkSession, data_dir: str, year: int = 2025, ou
     out_dir = out_dir or scratch_path(spark, "annual_spend_rollup")
     out.write.parquet(f"{out_dir}/annual_spend")
     invoices.quarantined_lines(lines, labels, year).write.parquet(f"{out_dir}/quarantine")
-    return out
+    return spark.read.parquet(f"{out_dir}/annual_spend")
 
 
 def invoice_segment_features(spark: SparkSession, data_dir: str, year: int = 2025,
@@ -54,12 +54,12 @@ def invoice_segment_features(spark: SparkSession, data_dir: str, year: int = 202
     """Standardized ln(1 + spend) features of this year's accounts; accounts with a negative sum are left out."""
     spend = annual_spend(spark, data_dir, year)
     kept = spend.filter(F.least(*[F.col(c) for c in SPEND_FEATURES]) >= 0)
-    units = kept.select("account_id", *[(F.col(c).cast("double") / F.lit(100.0)).alias(c) for c in SPEND_FEATURES])
+    units = materialize(kept.select("account_id", *[(F.col(c).cast("double") / F.lit(100.0)).alias(c) for c in SPEND_FEATURES]))
     out = apply_scaler(units, fit_scaler(units), "account_id")
     out_dir = out_dir or scratch_path(spark, "invoice_segment_features")
     out.write.parquet(f"{out_dir}/invoice_features")
     invoices.quarantined_lines(_lines(spark, data_dir), _labels(spark, data_dir), year).write.parquet(f"{out_dir}/quarantine")
-    return out
+    return spark.read.parquet(f"{out_dir}/invoice_features")
 
 
 # Reference SQL (DuckDB) for the invoice rollup of 2025.

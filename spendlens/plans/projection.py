@@ -48,7 +48,7 @@ def pca_projection(spark: SparkSession, data_dir: str, scheme: str = "k2", out_d
     out_dir = out_dir or scratch_path(spark, "pca_projection")
     out.write.parquet(f"{out_dir}/pca_scores")
     pca.loadings_frame(spark, model, SPEND_FEATURES, 2).write.parquet(f"{out_dir}/pca_loadings")
-    return out
+    return spark.read.parquet(f"{out_dir}/pca_scores")
 
 
 def _embeddings(spark, data_dir) -> DataFrame:

@@ -20,7 +20,7 @@ from spendlens.operators.features import Scaler, apply_scaler, fit_scaler, scale
 from spendlens.operators.kmeans import FitSpec, fit_kmeans, label_rows
 from spendlens.plans import models, projection
 from spendlens.plans.diagnostics import LOOKUP_ROWS
-from spendlens.plans.segments import category_table, code_table
+from spendlens.plans.segments import category_table, code_table, require_aligned
 from spendlens.sources.accounts import accounts, labelled_accounts, read_table, valid_accounts
 from spendlens.storage import materialize, scratch_path
 
@@ -133,14 +133,15 @@ def report_facts(spark: SparkSession, data_dir: str, scheme: str = "k2", out_dir
     table = _union(data_facts(raw, valid, scaler, pmodel) + profile_facts(spark, data_dir, rows))
     out_dir = out_dir or scratch_path(spark, "report_facts")
     table.coalesce(1).write.json(f"{out_dir}/report_facts")
-    return table
+    return spark.read.schema(table.schema).json(f"{out_dir}/report_facts")
 
 
 def segmentation_run(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                      settings: models.Settings = models.Settings()) -> DataFrame:
     """Run everything and write every table; returns a manifest (table, path, rows).
 
-    Invalid accounts are quarantined (listed, left out).  The chosen K must
+    Invalid accounts are quarantined (listed, left out).  The run stops unless
+    the prepared and the labelled accounts are the same.  The chosen K must
     lie in 2..10 and the labelled table must carry exactly K segments.
     """
     out_dir = out_dir or scratch_path(spark, "segmentation_run")
@@ -170,6 +171,7 @@ def segmentation_run(spark: SparkSession, data_dir: str, out_dir: str | None = N
     ks = sorted(set(FINAL_KS) | {k})
     save("labeled_accounts", labelled_table(prep, res.fitted, ks, settings.seed))
     labelled = spark.read.parquet(f"{out_dir}/labeled_accounts")
+    require_aligned(spark.read.parquet(f"{out_dir}/scaled_features"), labelled)
     rows = labelled.withColumnRenamed(f"cluster_k{k}", "segment")
     found = rows.agg(F.count_distinct("segment")).collect()[0][0]
     if found != k:

@@ -218,22 +218,33 @@ def top_candidates(spark: SparkSession, data_dir: str, n: int = 2) -> DataFrame:
         "mean_s", "min_s", "max_s")
 
 
+def alignment(left: DataFrame, right: DataFrame) -> DataFrame:
+    """How many accounts two tables have in common, and how many only one of them has (one row)."""
+    both = left.select("account_id").distinct().withColumn("l", F.lit(1)).join(
+        right.select("account_id").distinct().withColumn("r", F.lit(1)), "account_id", "full")
+    report = both.agg(F.count("l").alias("n_left"), F.count("r").alias("n_right"),
+                      F.count_if(F.col("l").isNotNull() & F.col("r").isNotNull()).alias("n_matched"),
+                      F.count_if(F.col("r").isNull()).alias("n_left_only"),
+                      F.count_if(F.col("l").isNull()).alias("n_right_only"))
+    return report.withColumn("aligned", (F.col("n_left_only") == 0) & (F.col("n_right_only") == 0))
+
+
+def require_aligned(left: DataFrame, right: DataFrame) -> None:
+    """Stop unless two stage tables hold the same accounts."""
+    found = alignment(left, right).collect()[0]
+    if not found["aligned"]:
+        raise ValueError(f"stage tables do not line up: {found['n_left_only']} accounts only in the first, {found['n_right_only']} only in the second")
+
+
 def read_aligned(spark: SparkSession, data_dir: str, scheme: str = "k2", fail: bool = False) -> DataFrame:
     """Whether the snapshot's accounts and a scheme's labelled accounts line up.
 
     With ``fail`` the job raises when any account is an orphan on either side.
     """
-    left = accounts(spark, data_dir).select("account_id").distinct().withColumn("l", F.lit(1))
-    right = prior_labels(spark, data_dir, scheme).select("account_id").distinct().withColumn("r", F.lit(1))
-    both = left.join(right, "account_id", "full")
-    report = both.agg(F.count("l").alias("n_left"), F.count("r").alias("n_right"),
-                      F.count_if(F.col("l").isNotNull() & F.col("r").isNotNull()).alias("n_matched"),
-                      F.count_if(F.col("r").isNull()).alias("n_left_only"),
-                      F.count_if(F.col("l").isNull()).alias("n_right_only"))
-    report = report.withColumn("aligned", (F.col("n_left_only") == 0) & (F.col("n_right_only") == 0))
-    if fail and not report.collect()[0]["aligned"]:
-        raise ValueError("stage tables do not line up: orphan accounts on at least one side")
-    return report
+    left, right = accounts(spark, data_dir), prior_labels(spark, data_dir, scheme)
+    if fail:
+        require_aligned(left, right)
+    return alignment(left, right)
 
 
 def feature_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,10 @@
 Lines are de-duplicated on ``line_id`` within a 60-day watermark on arrival
 time (re-sent copies carry identical values), filtered to counted lines and
 summed per account in Spark's state store.  Each micro-batch upserts the
-accounts whose sums changed into a change log keyed by (account, batch); the
-running table is the latest row per account.  Progress, dedup state and
-aggregation state live in the checkpoint, so a restarted query neither
-loses nor double-counts lines, and a replayed batch rewrites identical rows.
+accounts whose sums changed into the running table (see ``keyed_table``).
+Progress, dedup state and aggregation state live in the checkpoint, so a
+restarted query neither loses nor double-counts lines, and a replayed batch
+changes nothing.
 Uncounted lines go to a quarantine sink with their reason.
 """
 
@@ -14,12 +14,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlens import SPEND_FEATURES
 from spendlens.sources.invoices import classify_lines, rollup_counted
+from spendlens.streaming.keyed_table import read_keyed, upsert
 
 INVOICE_SCHEMA = T.StructType([
     T.StructField("line_id", T.LongType()), T.StructField("invoice_id", T.LongType()),
@@ -39,12 +40,6 @@ def file_stream(spark: SparkSession, folder: str, pattern: str, schema: T.Struct
     return spark.readStream.schema(schema).parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
-def _upsert(sink: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(sink)
-    return write
-
-
 def start_spend_stream(spark: SparkSession, folder: str, labels: Sequence[tuple[str, str]], out_dir: str,
                        year: int = 2025, lateness: str = "60 days", once: bool = True,
                        pattern: str = "invoice_lines*.parquet"):
@@ -57,7 +52,7 @@ def start_spend_stream(spark: SparkSession, folder: str, labels: Sequence[tuple[
                .select("line_id", "account_id", "feature", "amount_cents"))
     sums = rollup_counted(counted, labels)
     trigger = {"availableNow": True} if once else {"processingTime": "30 seconds"}
-    rollup = (sums.writeStream.outputMode("update").foreachBatch(_upsert(f"{out_dir}/changes"))
+    rollup = (sums.writeStream.outputMode("update").foreachBatch(lambda batch, number: upsert(batch, number, f"{out_dir}/accounts", "account_id"))
               .option("checkpointLocation", f"{out_dir}/_checkpoints/rollup").trigger(**trigger).start())
     quarantine = (tagged.filter(F.col("reason").isNotNull()).drop("feature").writeStream.format("parquet")
                   .option("path", f"{out_dir}/quarantine")
@@ -66,15 +61,9 @@ def start_spend_stream(spark: SparkSession, folder: str, labels: Sequence[tuple[
 
 
 def running_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current per-account sums: the latest change of each account."""
-    schema = T.StructType([T.StructField("account_id", T.LongType())]
-                          + [T.StructField(c, T.LongType()) for c in SPEND_FEATURES]
-                          + [T.StructField("n_lines", T.LongType()), T.StructField("total_cents", T.LongType()),
-                             T.StructField("batch_id", T.LongType())])
-    changes = spark.read.schema(schema).parquet(f"{out_dir}/changes")
-    latest = Window.partitionBy("account_id").orderBy(F.desc("batch_id"))
-    return (changes.withColumn("_r", F.row_number().over(latest)).filter("_r = 1")
-            .drop("_r", "batch_id"))
+    """The current per-account sums."""
+    names = ["account_id", *SPEND_FEATURES, "n_lines", "total_cents"]
+    return read_keyed(spark, f"{out_dir}/accounts", T.StructType([T.StructField(c, T.LongType()) for c in names]))
 
 
 def run_to_end(queries) -> None:

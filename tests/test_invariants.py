@@ -167,7 +167,7 @@ def test_exact_quantiles_by_selection(spark):
     items = [Item("all", F.col("x"))] + [Item(k, F.col("x"), F.col("g") == k) for k in range(3)]
     items.append(Item("empty", F.col("x"), F.col("g") == 9))
     probs = [0.0, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = exact_quantiles(df, items, probs, max_collect=500, accuracy=200)
+    got = exact_quantiles(df, items, probs, partitions=5)
     for it in items[:-1]:
         sel = vals if it.key == "all" else vals[grp == it.key]
         assert np.allclose(got[it.key], np.quantile(sel, probs), rtol=0, atol=1e-9)
