@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.llm.tables import staged
+from spendlens.llm.tables import discard, staged
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,7 +30,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         moves = staged(best.select(F.col("a").alias("old"), F.when(rank("b") < rank("a"), F.col("b")).otherwise(F.col("a")).alias("new")), "moves")
         first = moves.select(F.col("old").alias("a"), F.col("new").alias("x"))
         second = moves.select(F.col("old").alias("b"), F.col("new").alias("y"))
-        links = staged(links.join(first, "a").join(second, "b").where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "links")
+        shorter = staged(links.join(first, "a").join(second, "b").where("x <> y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "links")
+        discard(links)
+        links = shorter
         if roots is None:
             roots = moves.select(F.col("old").alias("node"), F.col("new").alias("root"))
         else:

@@ -10,7 +10,6 @@ product of their n-gram presence with that matrix.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import partial
 
@@ -18,13 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from spendlens.llm.tables import read_table
 
 SLOTS = 1 << 14
 LONGEST = 4
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def presence(texts: list[str]) -> np.ndarray:
@@ -54,29 +53,37 @@ def learn(texts: list[str], labels: list[str], landmarks: int = 200, ridge: floa
 
 
 def _scored(batches: Iterator[pa.RecordBatch], names: list[str], matrix: np.ndarray) -> Iterator[pa.RecordBatch]:
-    at = None
     for batch in batches:
-        at = batch.schema.get_field_index("_text") if at is None else at
-        texts = [t or "" for t in batch.column(at).to_pylist()]
+        texts = [t or "" for t in batch.column("text").to_pylist()]
         best, score = [UNKNOWN] * len(texts), np.zeros(len(texts))
         for start in range(0, len(texts) if names else 0, 64):
             values = presence(texts[start:start + 64]) @ matrix
             for i, (k, value) in enumerate(zip(values.argmax(axis=1), values.max(axis=1), strict=True), start):
-                if _LETTER.search(texts[i]):
+                if any(map(str.isalpha, texts[i])):
                     best[i], score[i] = names[k], min(1.0, max(0.0, float(value)))
-        kept = [c for i, c in enumerate(batch.columns) if i != at]
-        yield pa.RecordBatch.from_arrays([*kept, pa.array(best, pa.string()), pa.array(score)], [*(n for i, n in enumerate(batch.schema.names) if i != at), "_lang", "_score"])
+        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(best, pa.string()), pa.array(score)], ["row", "lang", "score"])
 
 
 def distinct_texts(labelled: DataFrame, label: str, most: int) -> list[Row]:
     """(text, label, turn): up to ``most`` distinct texts of each label, by a hash of the text, with the labels taking turns."""
     texts = labelled.select("text", label, F.xxhash64("text").alias("hash"))
-    turn = F.row_number().over(Window.partitionBy(label).orderBy("hash"))
-    chosen = texts.select(label, "hash").distinct().withColumn("turn", turn).where(F.col("turn") <= most)
+    part = F.pmod("hash", F.lit(64))  # the first of each part, then the first of those: no task ranks all texts of a frequent label
+    early = texts.select(label, "hash").distinct().withColumn("turn", F.row_number().over(Window.partitionBy(label, part).orderBy("hash"))).where(F.col("turn") <= most)
+    chosen = early.withColumn("turn", F.row_number().over(Window.partitionBy(label).orderBy("hash"))).where(F.col("turn") <= most)
     rows = texts.join(F.broadcast(chosen), [label, "hash"]).groupBy(label, "hash", "turn").agg(F.min("text").alias("text"))
     return sorted(rows.select("text", label, "turn").collect(), key=lambda r: (r["turn"], r[label]))
 
 
+def _judged(docs: DataFrame, labelled: DataFrame, sample: int) -> DataFrame:
+    """Each row of ``docs`` as one struct, with ``lang`` and ``score``."""
+    some = labelled.select("text", "lang").where("lang is not null and length(text) > 0")
+    rows = distinct_texts(some, "lang", sample)
+    names, matrix = learn([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else ([], np.zeros((SLOTS, 0), np.float32))
+    schema = StructType([StructField("row", docs.schema), StructField("lang", StringType()), StructField("score", DoubleType())])
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col("text").cast("string").alias("text"))
+    return whole.mapInArrow(partial(_scored, names=names, matrix=matrix), schema)
+
+
 def identify(docs: DataFrame, labelled: DataFrame, sample: int = 400) -> DataFrame:
     """``docs`` with ``_lang`` and ``_score`` (0 to 1), from the whole text.
 
@@ -85,18 +92,16 @@ def identify(docs: DataFrame, labelled: DataFrame, sample: int = 400) -> DataFra
     many copies are learned too; rows with a null or empty text or a null label
     teach nothing.  A null text and one without letters are ``und`` with
     score 0, and so is every text if nothing can be learned.  All columns of
-    ``docs`` are kept and none but ``text`` is used.
+    ``docs`` are kept, but for any with the two new names, and none but
+    ``text`` is used.
     """
-    some = labelled.select("text", "lang").where("lang is not null and length(text) > 0")
-    rows = distinct_texts(some, "lang", sample)
-    names, matrix = learn([r["text"] for r in rows], [r["lang"] for r in rows]) if rows else ([], np.zeros((SLOTS, 0), np.float32))
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return docs.withColumn("_text", F.col("text").cast("string")).mapInArrow(partial(_scored, names=names, matrix=matrix), f"{fields}, _lang string, _score double")
+    kept = [F.col(f"row.`{c}`") for c in docs.columns if c not in ("_lang", "_score")]
+    return _judged(docs, labelled, sample).select(*kept, F.col("lang").alias("_lang"), F.col("score").alias("_score"))
 
 
 def recognized(docs: DataFrame, sample: int = 400) -> DataFrame:
-    """The rows of ``docs`` whose text is in a language that their ``lang`` labels teach."""
-    return identify(docs, docs, sample).where(F.col("_lang") != UNKNOWN).select(*docs.columns)
+    """The rows of ``docs``, with any columns, whose text is in a language that their ``lang`` labels teach."""
+    return _judged(docs, docs, sample).where(F.col("lang") != UNKNOWN).select("row.*")
 
 
 def held_out() -> Column:

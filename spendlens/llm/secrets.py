@@ -54,21 +54,20 @@ def _term(count: Column) -> Column:
 
 
 def _highest_entropy(text: Column) -> Column:
-    """The highest entropy of any window of the string."""
+    """The highest entropy of any window of the string.  The window moves on by one character a step, so the time is linear."""
     def count(window: Column, char: Column) -> Column:
-        return F.length(window) - F.length(F.replace(window, char, F.lit("")))
+        return F.size(F.filter(window, lambda c: c == char))
 
-    def step(state: Column, i: Column) -> Column:
-        full = F.substring(text, F.greatest(i - WINDOW, F.lit(1)), F.least(i - 1, F.lit(WINDOW)))
-        rest = F.when(i > WINDOW, F.substring(full, 2, WINDOW - 1)).otherwise(full)
-        leaving = count(full, F.substring(full, 1, 1))
-        entering = count(rest, F.substring(text, i, F.lit(1)))
-        total = (state["total"] + F.when(i > WINDOW, _term(leaving - 1) - _term(leaving)).otherwise(0.0) + _term(entering + 1) - _term(entering))
+    def step(state: Column, char: Column) -> Column:
+        full, moves = state["window"], F.size(state["window"]) == WINDOW
+        rest = F.when(moves, F.slice(full, 2, WINDOW - 1)).otherwise(full)
+        leaving, entering = count(full, F.get(full, F.lit(0))), count(rest, char)
+        total = state["total"] + F.when(moves, _term(leaving - 1) - _term(leaving)).otherwise(0.0) + _term(entering + 1) - _term(entering)
         here = F.log2(F.lit(float(WINDOW))) - total / WINDOW
-        return F.struct(total.alias("total"), F.when(i >= WINDOW, F.greatest(state["best"], here)).otherwise(state["best"]).alias("best"))
+        return F.struct(F.array_append(rest, char).alias("window"), total.alias("total"), F.when(F.size(rest) == WINDOW - 1, F.greatest(state["best"], here)).otherwise(state["best"]).alias("best"))
 
-    start = F.struct(F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
-    return F.aggregate(F.sequence(F.lit(1), F.length(text)), start, step, lambda s: s["best"])
+    start = F.struct(F.array().cast("array<string>").alias("window"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best"))
+    return F.aggregate(F.split(text, ""), start, step, lambda s: s["best"])
 
 
 def _random(text: Column) -> Column:
@@ -77,12 +76,13 @@ def _random(text: Column) -> Column:
     return F.when(mixed, _highest_entropy(text) >= least).otherwise(False)
 
 
-def find_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``base`` and ``spans``, arrays of (start, kind, end) in code points, by start and then kind.
+def find_secrets(docs: DataFrame, base_name: str = "base", spans_name: str = "spans") -> DataFrame:
+    """``docs`` with ``base`` and ``spans`` (or other names given), arrays of (start, kind, end) in code points, by start and then kind.
 
     ``base`` has the matches of the fixed patterns (kinds 0 to 2 of ``KINDS``),
     leftmost and without overlaps per kind.  ``spans`` adds random-looking
-    strings that touch none of them.  A null text has no spans.
+    strings that touch none of them.  A null text has no spans.  Columns of
+    ``docs`` with one of the two names are replaced; repeated rows all stay.
     """
     kept = [F.col(c).alias(f"_own{i}") for i, c in enumerate(f"`{c}`" for c in docs.columns)]
     rows = docs.select(F.struct(*kept).alias("row"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -92,20 +92,26 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     base = F.array_sort(F.concat(_spans("assign", 0, long), _spans("access", 1, every[0]), _spans("hex", 2, every[1])))
     rows = rows.select("row", base.alias("base"), _spans("entropy", 3, F.transform("entropy.texts", _random)).alias("more"))
     free = F.filter("more", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    return rows.select(*(F.col(f"row._own{i}").alias(c) for i, c in enumerate(docs.columns)), "base", F.array_sort(F.concat("base", free)).alias("spans"))
+    rows = rows.select("row", F.struct("base", F.array_sort(F.concat("base", free)).alias("spans")).alias("found"))
+    own = [F.col(f"row._own{i}").alias(c) for i, c in enumerate(docs.columns) if c not in (base_name, spans_name)]
+    return rows.select(*own, F.col("found.base").alias(base_name), F.col("found.spans").alias(spans_name))
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """``docs`` with every secret in ``text`` replaced by ``mark`` and, if there is one, ``n_chars`` updated."""
-    found = find_secrets(docs)
+    """``docs`` with every secret in ``text`` replaced by ``mark`` and, if there is one, ``n_chars`` updated.
+
+    All rows and columns stay, whatever the columns are called.
+    """
+    base, spans = (next(n for i in range(len(docs.columns) + 1) if (n := f"_{kind}{i}") not in docs.columns) for kind in ("base", "spans"))
+    found = find_secrets(docs, base, spans)
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def step(state: Column, span: Column) -> Column:
         clear = F.concat(state["text"], F.substring("text", state["at"] + 1, span["start"] - state["at"]), F.lit(mark))
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(span["start"] >= state["at"], clear).otherwise(state["text"]).alias("text"))
 
-    clean = F.aggregate("spans", start, step, lambda s: F.concat(s["text"], F.substring("text", s["at"] + 1, F.length("text"))))
-    hit = F.size("spans") > 0
+    clean = F.aggregate(spans, start, step, lambda s: F.concat(s["text"], F.substring("text", s["at"] + 1, F.length("text"))))
+    hit = F.size(spans) > 0
     out = found.withColumn("text", F.when(hit, clean).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(hit, F.length("text").cast(dict(docs.dtypes)["n_chars"])).otherwise(F.col("n_chars")))

@@ -42,7 +42,7 @@ from pyspark.sql.types import LongType
 
 from spendlens.llm.blocks import block_pairs, forest, groups
 from spendlens.llm.components import connected_components
-from spendlens.llm.tables import read_table, staged
+from spendlens.llm.tables import discard, read_table, staged
 from spendlens.llm.words import mixed, row_chunks, shingle_hashes, text_bytes, word_hashes
 
 SMALL = 40  # sets below this size use single shingles only
@@ -127,8 +127,9 @@ def _signatures(sets: DataFrame, distinct: DataFrame, percent: int, frequent: in
     classed = many.where("band > 0").withColumn("class", F.pmod(F.xxhash64("token"), _classes(F.col("band"))))
     one, two = classed, classed.withColumnRenamed("token", "next")
     pairs = one.join(two, ["node", "band", "class"]).where("token < next").select(F.xxhash64("token", "next", "band").alias("sig"), "node")
-    found = rare.unionByName(single).unionByName(pairs)
-    return staged(found, "signatures")
+    found = staged(rare.unionByName(single).unionByName(pairs), "signatures")
+    discard(prefixes, shared)
+    return found
 
 
 def _only(sets: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -175,21 +176,28 @@ def _centres(sigs: DataFrame) -> DataFrame:
     steps = staged(votes.groupBy("node").agg(best.alias("centre")), "centres")
     for _ in range(2):
         on = steps.select(F.col("node").alias("centre"), F.col("centre").alias("next"))
-        steps = staged(steps.join(on, "centre").select("node", F.col("next").alias("centre")), "centres")
+        further = staged(steps.join(on, "centre").select("node", F.col("next").alias("centre")), "centres")
+        discard(steps)
+        steps = further
     return steps
 
 
 def _families(sigs: DataFrame, sets: DataFrame) -> DataFrame:
     """(family, node, n, diff) for documents that are at least half similar to their centre, and the centres."""
-    pairs = _centres(sigs).where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b"))
+    centres = _centres(sigs)
+    pairs = centres.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b"))
     pairs = staged(_possible(pairs, sets, 50), "family_pairs")
+    discard(centres)
     near = staged(_only(sets.select("node", "n", "shingles"), _nodes(pairs)), "family_sets")
     one, two = (near.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("shingles").alias(f"s_{c}")) for c in "ab")
     diff = F.concat(F.array_except("s_a", "s_b"), F.array_except("s_b", "s_a")).alias("diff")
     members = pairs.join(one, "a").join(two, "b").select(F.col("b").alias("family"), F.col("a").alias("node"), F.col("n_a").alias("n"), F.col("n_b"), diff)
     members = staged(members.where(F.size("diff") * 3 <= F.col("n") + F.col("n_b")), "members")
+    discard(pairs, near)
     middle = members.select("family", F.col("family").alias("node"), F.col("n_b").alias("n"), F.array().cast("array<long>").alias("diff")).dropDuplicates(["family"])
-    return members.drop("n_b").unionByName(middle)
+    families = staged(members.drop("n_b").unionByName(middle), "families")
+    discard(members)
+    return families
 
 
 def _family_links(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -227,10 +235,12 @@ def _other_pairs(sigs: DataFrame, sets: DataFrame, families: DataFrame, percent:
     one = members.select("sig", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("family").alias("f_a"))
     two = members.select("sig", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("family").alias("f_b"))
     fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    return staged(one.join(two, "sig").where(F.col("a") < F.col("b")).where(F.col("f_a") != F.col("f_b")).where(fits).select("a", "b").distinct(), "pairs")
+    pairs = staged(one.join(two, "sig").where(F.col("a") < F.col("b")).where(F.col("f_a") != F.col("f_b")).where(fits).select("a", "b").distinct(), "pairs")
+    discard(members)
+    return pairs
 
 
-def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80, frequent: int = 64, block: int = 1024) -> DataFrame:
+def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80, frequent: int = 64, block: int = 512) -> DataFrame:
     """Groups of documents whose sets of ``width``-word shingles have a Jaccard similarity of ``percent`` / 100 or more.
 
     Words are runs of bytes other than space and the control characters 9 to
@@ -245,11 +255,17 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80, frequ
                   .mapInArrow(partial(_sets, width=width), "node long, doc_id long, n long, high long, low long, ranges binary, shingles array<long>"), "shingle_sets")
     distinct = staged(sets.where("n > 0").groupBy("high", "low").agg(F.min("node").alias("node"), F.min("doc_id").alias("low_id")), "distinct_sets")
     sigs = _signatures(sets.where("n > 0"), distinct, percent, frequent)
-    families = staged(_families(sigs, sets), "families")
+    families = _families(sigs, sets)
     inside = staged(block_pairs(families, "family", block).mapInArrow(partial(_family_links, percent=percent), "a long, b long"), "family_links")
-    pairs = staged(_possible(_other_pairs(sigs, sets, families, percent), sets, percent), "possible_pairs")
-    across = _similar(pairs, staged(_only(sets.select("node", "n", "shingles"), _nodes(pairs)), "candidate_sets"), percent)
-    placed = distinct.join(connected_components(inside.union(across)), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    others = _other_pairs(sigs, sets, families, percent)
+    discard(sigs, families)
+    pairs = staged(_possible(others, sets, percent), "possible_pairs")
+    candidates = staged(_only(sets.select("node", "n", "shingles"), _nodes(pairs)), "candidate_sets")
+    across = staged(_similar(pairs, candidates, percent), "other_links")
+    discard(others, pairs, candidates)
+    roots = connected_components(inside.union(across))
+    discard(inside, across)
+    placed = distinct.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     known = placed.join(placed.groupBy("root").agg(F.min("low_id").alias("component_id")), "root").select("high", "low", "component_id")
     full = sets.where("n > 0").select("doc_id", "n", "high", "low").join(known, ["high", "low"]).select("doc_id", F.col("n").alias("n_shingles"), "component_id")
     return full.unionByName(sets.where("n = 0").select("doc_id", F.col("n").alias("n_shingles"), F.col("doc_id").alias("component_id")))

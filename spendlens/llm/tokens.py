@@ -28,14 +28,14 @@ _WORD_LEVEL = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
 def encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their ids as little-endian unsigned 32-bit integers, without special tokens.
 
-    ``definition`` is the tokenizer's JSON.  Strings of special tokens in a text
-    count as ordinary text.
+    ``definition`` is the tokenizer's JSON.  The string of a special token in a
+    text becomes that token, as the library does by default.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_str(definition)
-    library.encode_special_tokens = True
+    special = re.compile("|".join(re.escape(t["content"]) for t in json.loads(definition)["added_tokens"]) or r"(?!)", re.IGNORECASE)
     lower = json.loads(definition)["normalizer"] is not None
     pieces = (_WORD_LEVEL if lower else _BYTE_LEVEL).findall
     known: dict[str, bytes] = {}
@@ -44,7 +44,7 @@ def encoder(definition: str) -> Callable[[list[str]], list[bytes]]:
         return [np.array(e.ids, "<u4").tobytes() for e in library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(texts: list[str]) -> list[bytes]:
-        plain = [_PLAIN.fullmatch(t) is not None for t in texts]
+        plain = [_PLAIN.fullmatch(t) is not None and special.search(t) is None for t in texts]
         other = iter(whole([t for t, p in zip(texts, plain, strict=True) if not p]))
         cut = [pieces(unicodedata.normalize("NFC", t).lower() if lower else t) if p else None for t, p in zip(texts, plain, strict=True)]
         new = set().union(*(c for c in cut if c)).difference(known)

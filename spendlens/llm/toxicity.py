@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendlens.llm.language import distinct_texts, held_out
@@ -151,9 +151,21 @@ def toxicity(docs: DataFrame, labelled: DataFrame, sample: int = 1000) -> DataFr
     return texts.mapInArrow(partial(_scored, table=table, bias=bias), "doc_id long, score double")
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, most: int = 1000) -> DataFrame:
+    """(``text``, ``toxic``) of up to ``most`` distinct texts for each label of ``labels`` (``doc_id``, ``toxic``).
+
+    Only hashes of the texts meet the labels; the texts are fetched for the few documents chosen.
+    """
+    hashes = docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("hash")).join(labels.where("toxic in (0, 1)"), "doc_id")
+    hashes = hashes.groupBy("toxic", "hash").agg(F.min("doc_id").alias("doc_id"))
+    for keys in (["toxic", F.pmod("hash", F.lit(64))], ["toxic"]):
+        hashes = hashes.withColumn("turn", F.row_number().over(Window.partitionBy(*keys).orderBy("hash"))).where(F.col("turn") <= most)
+    return docs.join(F.broadcast(hashes.select("doc_id", "toxic")), "doc_id").select("text", "toxic")  # at most ``most`` for each label
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely is each document toxic, judged by a model that has not seen a quarter of the labels?"""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    scores = toxicity(docs, docs.join(labels, "doc_id"))
+    scores = toxicity(docs, labelled_texts(docs, labels))
     return scores.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
