@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlens.llm.tables import ranked, read_table, staged
+from spendlens.llm.tables import only, ranked, read_table, staged
 
 _BREAK = b"\xff"  # not part of any UTF-8 text
 _LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + _BREAK * 10)
@@ -201,7 +201,8 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, shard_words:
     texts = shards.select("shard", "ids").groupBy("shard")
     pairs = staged(texts.cogroup(known.groupBy("held_by")).applyInArrow(_pairs, "shard long, head long, n long"), "pairs")
     often = staged(pairs.groupBy("head").agg(F.sum("n").alias("a")).where(F.col("a") >= least), "frequent_pairs")
-    here = pairs.select(F.col("shard").alias("held_by"), "head").join(often, "head").select("held_by", F.lit(None).cast("int").alias("at"), F.col("head").alias("word"))
+    here = only(pairs.select(F.col("shard").alias("held_by"), F.col("head").alias("node")), often.select(F.col("head").alias("node")))
+    here = here.select("held_by", F.lit(None).cast("int").alias("at"), F.col("node").alias("word"))
     longer = texts.cogroup(known.unionByName(here).groupBy("held_by")).applyInArrow(_longer, "head long, tail long, n long")
     longer = longer.groupBy("head", "tail").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
     found = staged(often.select("head", F.lit(0).cast("long").alias("tail"), "a").unionByName(longer), "phrases")

@@ -42,12 +42,11 @@ from pyspark.sql.types import LongType
 
 from spendlens.llm.blocks import block_pairs, forest, groups
 from spendlens.llm.components import connected_components
-from spendlens.llm.tables import discard, read_table, staged
+from spendlens.llm.tables import discard, only, read_table, staged
 from spendlens.llm.words import mixed, row_chunks, shingle_hashes, text_bytes, word_hashes
 
 SMALL = 40  # sets below this size use single shingles only
 PER_CLASS = 40  # shingles of a set per class of frequent ones
-FILTER_BITS = 1 << 26
 SLOTS = 1 << 16  # of the count table that tells common shingles
 
 
@@ -132,17 +131,6 @@ def _signatures(sets: DataFrame, distinct: DataFrame, percent: int, frequent: in
     return found
 
 
-def _only(sets: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``sets`` of the given ``nodes``; a bitmap of fixed size drops most others before the join."""
-    slot = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS)) + 1
-    bits = nodes.select(slot.alias("slot")).groupBy(F.expr("bitmap_bucket_number(slot)").alias("part")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits"))
-    byte = F.conv(F.hex(F.expr("substring(bits, int(bitmap_bit_position(slot) div 8) + 1, 1)")), 16, 10).cast("int")
-    marked = (sets.withColumn("slot", slot).withColumn("part", F.expr("bitmap_bucket_number(slot)"))
-              .join(F.broadcast(bits), "part")  # at most FILTER_BITS / 8 bytes
-              .where(F.getbit(byte, F.expr("int(bitmap_bit_position(slot) % 8)")) == 1))
-    return marked.select(sets.columns).join(nodes, "node", "left_semi")
-
-
 @F.pandas_udf(LongType())
 def _range_difference(one: pd.Series, two: pd.Series) -> pd.Series:
     a, b = (np.frombuffer(b"".join(c), np.uint8).reshape(-1, 256).astype(np.int16) for c in (one, two))
@@ -188,7 +176,7 @@ def _families(sigs: DataFrame, sets: DataFrame) -> DataFrame:
     pairs = centres.where("node <> centre").select(F.col("node").alias("a"), F.col("centre").alias("b"))
     pairs = staged(_possible(pairs, sets, 50), "family_pairs")
     discard(centres)
-    near = staged(_only(sets.select("node", "n", "shingles"), _nodes(pairs)), "family_sets")
+    near = staged(only(sets.select("node", "n", "shingles"), _nodes(pairs)), "family_sets")
     one, two = (near.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("shingles").alias(f"s_{c}")) for c in "ab")
     diff = F.concat(F.array_except("s_a", "s_b"), F.array_except("s_b", "s_a")).alias("diff")
     members = pairs.join(one, "a").join(two, "b").select(F.col("b").alias("family"), F.col("a").alias("node"), F.col("n_a").alias("n"), F.col("n_b"), diff)
@@ -260,7 +248,7 @@ def shingle_components(docs: DataFrame, width: int = 5, percent: int = 80, frequ
     others = _other_pairs(sigs, sets, families, percent)
     discard(sigs, families)
     pairs = staged(_possible(others, sets, percent), "possible_pairs")
-    candidates = staged(_only(sets.select("node", "n", "shingles"), _nodes(pairs)), "candidate_sets")
+    candidates = staged(only(sets.select("node", "n", "shingles"), _nodes(pairs)), "candidate_sets")
     across = staged(_similar(pairs, candidates, percent), "other_links")
     discard(others, pairs, candidates)
     roots = connected_components(inside.union(across))

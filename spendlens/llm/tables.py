@@ -15,6 +15,8 @@ from pyspark.sql.window import Window
 
 from spendlens.storage import scratch_path
 
+FILTER_BITS = 1 << 26
+
 
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -47,6 +49,17 @@ def discard(*tables: DataFrame) -> None:
         jvm.System.gc()  # shuffle files go when their plans are collected
 
 
+def only(rows: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``node`` is among ``nodes``; a bitmap of fixed size drops most others before the join."""
+    slot = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS)) + 1
+    bits = nodes.select(slot.alias("slot")).groupBy(F.expr("bitmap_bucket_number(slot)").alias("part")).agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits"))
+    byte = F.conv(F.hex(F.expr("substring(bits, int(bitmap_bit_position(slot) div 8) + 1, 1)")), 16, 10).cast("int")
+    marked = (rows.withColumn("slot", slot).withColumn("part", F.expr("bitmap_bucket_number(slot)"))
+              .join(F.broadcast(bits), "part")  # at most FILTER_BITS / 8 bytes
+              .where(F.getbit(byte, F.expr("int(bitmap_bit_position(slot) % 8)")) == 1))
+    return marked.select(rows.columns).join(nodes, "node", "left_semi")
+
+
 def numbered(df: DataFrame, group: str, part: str, local: str) -> DataFrame:
     """Turn positions inside (task, group) into a gapless ``rank`` from 0 inside each group.
 
