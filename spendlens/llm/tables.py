@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 from spendlens.storage import scratch_path
 
 FILTER_BITS = 1 << 26
+BATCH_ROWS = 1000
 
 
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -30,11 +31,18 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back.
 
     The written table cuts the lineage, survives lost executors, and lets later
-    steps read only the columns they use.
+    steps read only the columns they use.  Meanwhile rows go to Python in small
+    batches, as texts and their shingles are long.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.parquet(path)
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = spark.conf.get(batch)
+    spark.conf.set(batch, BATCH_ROWS)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(batch, usual)
     table = spark.read.schema(df.schema).parquet(path)
     _folders[table] = path
     return table
