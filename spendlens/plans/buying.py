@@ -8,7 +8,7 @@ with a tenth of all lines is a few rows by the time rows of one key meet.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,22 +23,32 @@ from spendlens.sources.invoices import category_index, counted_lines, year_bound
 from spendlens.storage import materialize, scratch_path
 
 
-def _counted(spark: SparkSession, data_dir: str, year: int, keep: Sequence[str]) -> DataFrame:
+def year_lines(spark: SparkSession, data_dir: str, year: int, keep: Sequence[str]) -> DataFrame:
     """The year's counted lines, each once, with the columns ``keep``."""
     labels = [(column, label) for _, column, label in category_labels(spark, data_dir)]
     return counted_lines(read_table(spark, data_dir, "invoice_lines"), labels, year, keep)
 
 
-def _month(year: int) -> Column:
-    """UTC month of ``invoiced_at`` within the year, whatever the session's time zone."""
+def month_of(time: str, year: int) -> Column:
+    """UTC month of a time within the year, whatever the session's time zone."""
     starts = [F.lit(dt.datetime(year, m, 1, tzinfo=dt.timezone.utc)) for m in range(2, 13)]
-    return sum(((F.col("invoiced_at") >= start).cast("int") for start in starts), F.lit(1))
+    return sum(((F.col(time) >= start).cast("int") for start in starts), F.lit(1))
 
 
-def _segments(spark: SparkSession, data_dir: str, scheme: str) -> DataFrame:
+def segments_of(spark: SparkSession, data_dir: str, scheme: str) -> DataFrame:
     return prior_labels(spark, data_dir, scheme).select("account_id", "segment")
 
 
+def nearest_segment(scaled: DataFrame, segments: DataFrame) -> Callable[[Sequence[Column]], Column]:
+    """How to find the segment whose mean of ``scaled`` is nearest to given features; ties go to the lower segment, and without any the result is null."""
+    means = scaled.join(segments, "account_id").groupBy("segment").agg(*[F.avg(c).alias(c) for c in SPEND_FEATURES])
+    centres = collect_bounded(means.orderBy("segment"))
+    if not centres:
+        return lambda features: F.lit(None).cast("int")
+    names = F.array(*[F.lit(r["segment"]) for r in centres])
+    return lambda features: F.element_at(names, nearest_centre(features, [[r[c] for c in SPEND_FEATURES] for r in centres])["cluster"] + 1)
+
+
 def category_cross_sell(spark: SparkSession, data_dir: str, scheme: str = "k2", year: int = 2025) -> DataFrame:
     """Which categories does each segment buy on the same invoice?
 
@@ -51,7 +61,7 @@ def category_cross_sell(spark: SparkSession, data_dir: str, scheme: str = "k2",
     lines = read_table(spark, data_dir, "invoice_lines").where((F.col("invoiced_at") >= start) & (F.col("invoiced_at") < end) & (F.col("amount_cents") > 0))
     lines = lines.select("account_id", "invoice_id", category_index(F.col("category"), labels).alias("category")).where("category is not null")
     baskets = lines.groupBy("account_id", "invoice_id").agg(F.bit_or(F.expr("shiftleft(1L, category)")).alias("bought"))
-    masks = baskets.groupBy("account_id", "bought").count().join(_segments(spark, data_dir, scheme), "account_id", "left")
+    masks = baskets.groupBy("account_id", "bought").count().join(segments_of(spark, data_dir, scheme), "account_id", "left")
     masks = masks.groupBy("segment", "bought").agg(F.sum("count").alias("n"))
     pairs = [F.struct(F.lit(labels[a][1]).alias("category_a"), F.lit(labels[b][1]).alias("category_b"), F.lit(1 << a).cast("long").alias("a"), F.lit(1 << b).cast("long").alias("b"))
              for a, b in combinations(range(len(labels)), 2)]
@@ -71,11 +81,11 @@ def account_order_activity(spark: SparkSession, data_dir: str, scheme: str = "k2
 
     Ranks go by total spend, ties by account number; accounts without a segment are ranked among themselves.
     """
-    lines = _counted(spark, data_dir, year, ["invoice_id", "invoiced_at"]).withColumn("month", _month(year))
+    lines = year_lines(spark, data_dir, year, ["invoice_id", "invoiced_at"]).withColumn("month", month_of("invoiced_at", year))
     invoices = lines.groupBy("account_id", "invoice_id").agg(F.bit_or(F.call_function("shiftleft", F.lit(1), F.col("month"))).alias("months"), F.max("invoiced_at").alias("last_invoiced_at"), F.sum("amount_cents").alias("total_cents"))
     accounts = invoices.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_invoices"), F.bit_count(F.bit_or("months")).cast("int").alias("n_months"),
                                                   F.max("last_invoiced_at").alias("last_invoiced_at"), F.sum("total_cents").alias("total_cents"))
-    placed = position_within(accounts.join(_segments(spark, data_dir, scheme), "account_id", "left"), ["segment"], "total_cents", "account_id", "spend_rank")
+    placed = position_within(accounts.join(segments_of(spark, data_dir, scheme), "account_id", "left"), ["segment"], "total_cents", "account_id", "spend_rank")
     return placed.select("account_id", "segment", "n_invoices", "n_months", "last_invoiced_at", "total_cents", "spend_rank")
 
 
@@ -86,8 +96,8 @@ def segment_seasonality(spark: SparkSession, data_dir: str, scheme: str = "k2",
     the year's sum is not positive.
     """
     labels = category_labels(spark, data_dir)
-    lines = _counted(spark, data_dir, year, ["invoiced_at"]).withColumn("month", _month(year))
-    spend = lines.groupBy("account_id", "feature", "month").agg(F.sum("amount_cents").alias("cents")).join(_segments(spark, data_dir, scheme), "account_id", "left")
+    lines = year_lines(spark, data_dir, year, ["invoiced_at"]).withColumn("month", month_of("invoiced_at", year))
+    spend = lines.groupBy("account_id", "feature", "month").agg(F.sum("amount_cents").alias("cents")).join(segments_of(spark, data_dir, scheme), "account_id", "left")
     months = materialize(spend.groupBy("segment", "feature", "month").agg(F.sum("cents").alias("cents"), F.count(F.lit(1)).alias("n_accounts")))
     cells = F.array(*[F.struct(F.lit(i).alias("feature"), F.lit(label).alias("category"), F.lit(m).alias("month")) for i, (_, _, label) in enumerate(labels) for m in range(1, 13)])
     grid = months.select(F.col("segment").alias("s")).distinct().select("s", F.inline(cells)).alias("g")
@@ -109,18 +119,12 @@ def segment_trajectories(spark: SparkSession, data_dir: str, scheme: str = "k2",
     quarter, is written to ``out_dir``.
     """
     labels = [column for _, column, _ in category_labels(spark, data_dir)]
-    lines = _counted(spark, data_dir, year, ["invoiced_at"]).withColumn("quarter", F.ceil(_month(year) / 3).cast("int"))
+    lines = year_lines(spark, data_dir, year, ["invoiced_at"]).withColumn("quarter", F.ceil(month_of("invoiced_at", year) / 3).cast("int"))
     sums = [F.coalesce(F.sum(F.when(F.col("feature") == labels.index(c), F.col("amount_cents"))), F.lit(0)).alias(c) for c in SPEND_FEATURES]
     spend = lines.groupBy("account_id", "quarter").agg(*sums).where(F.least(*SPEND_FEATURES) >= 0)
     spend = materialize(spend.select("account_id", "quarter", *[(F.col(c) / 100.0).alias(c) for c in SPEND_FEATURES]))
     scaled = apply_scaler(spend, fit_scaler(spend), "account_id", keep=["quarter"])
-    known = scaled.join(_segments(spark, data_dir, scheme), "account_id").groupBy("segment").agg(*[F.avg(c).alias(c) for c in SPEND_FEATURES])
-    centres = collect_bounded(known.orderBy("segment"))
-    if centres:
-        near = nearest_centre([F.col(c) for c in SPEND_FEATURES], [[r[c] for c in SPEND_FEATURES] for r in centres])["cluster"]
-        segment = F.element_at(F.array(*[F.lit(r["segment"]) for r in centres]), near + 1)
-    else:
-        segment = F.lit(None).cast("int")
+    segment = nearest_segment(scaled, segments_of(spark, data_dir, scheme))([F.col(c) for c in SPEND_FEATURES])
     placed = scaled.select("account_id", "quarter", segment.alias("segment"))
     placed = materialize(placed.withColumn("previous_segment", F.lag("segment").over(Window.partitionBy("account_id").orderBy("quarter"))))
     moved = placed.where("previous_segment is not null").groupBy("quarter").agg(F.count(F.lit(1)).alias("n_accounts"), F.avg((F.col("segment") == F.col("previous_segment")).cast("double")).alias("kept_share"))

@@ -8,10 +8,10 @@ import os
 import duckdb
 import pytest
 
-from spendlens.plans import buying, customers, diagnostics, inputs, models, run, segments, tracking
+from spendlens.plans import buying, customers, diagnostics, inputs, models, outlook, run, segments, tracking
 
 TABLES = ("wholesale_accounts", "prior_segments", "context_codes", "spend_categories", "segment_rules",
-          "invoice_lines", "lineitem", "orders", "part", "customer", "nation", "region", "embeddings")
+          "invoice_lines", "new_accounts", "lineitem", "orders", "part", "customer", "nation", "region", "embeddings")
 
 CASES = [
     (diagnostics.value_counts, diagnostics.VALUE_COUNTS_SQL),
@@ -35,6 +35,8 @@ CASES = [
     (customers.duplicate_customers, customers.DUPLICATE_CUSTOMERS_SQL),
     (customers.segment_retention, customers.SEGMENT_RETENTION_SQL),
     (customers.cross_sell_targets, customers.CROSS_SELL_TARGETS_SQL),
+    (outlook.new_account_growth, outlook.NEW_ACCOUNT_GROWTH_SQL),
+    (outlook.snapshot_readiness, outlook.SNAPSHOT_READINESS_SQL),
 ]
 
 
