@@ -30,7 +30,7 @@ LEAST_IMPORTANCE = 0.2  # of 1, which stands for a difference on every page
 DECAY = 0.9  # each further layout moves this much of the weight from content to presentation
 COMMON = 0.1  # share of a node's pages that makes a text the site's
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|title|svg)\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>|<[!?][^>]*>", re.S | re.I)
+_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|title|svg)\b[^>]*>.*?(?:</\1\s*>|$)|<(/?)([a-zA-Z][^\s/>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^'\">])*+)>|<[!?][^>]*>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _SPLIT = re.compile(r"[^a-z]+")
 #: Elements that continue a line of text.
@@ -39,6 +39,8 @@ _EMPTY = set("area base br col embed hr img input link meta param source track w
 _ASIDE = set("aside button dialog footer form head header iframe menu nav object select".split())
 #: Words in a class, id or role that name a part of the page beside the article.
 _ASIDE_NAMES = set("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent cookie cookies disqus footer header masthead menu nav navbar navigation newsletter notice popup promo promotion related replies search share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
+#: Those of them that tell a reader's comment or a teaser from the article where each is an <article>.
+_OTHER_ARTICLES = set("comment promo related replies reply teaser".split())
 #: Elements whose text is the article's own if they stand in one.
 _PROSE = set("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 _CLOSES = {"li": "ul ol menu", "dt": "dl", "dd": "dl", "tr": "table", "td": "tr table", "th": "tr table", "option": "select"}
@@ -47,12 +49,13 @@ _CLOSES = {"li": "ul ol menu", "dt": "dl", "dd": "dl", "tr": "table", "td": "tr
 class Node:
     """An element of a page."""
 
-    __slots__ = ("parent", "tag", "path", "aside", "inside", "own", "layout", "size", "beside")
+    __slots__ = ("parent", "tag", "path", "aside", "inside", "own", "layout", "size", "beside", "article")
 
     def __init__(self, parent: Node | None, tag: str, path: str, aside: bool) -> None:
         self.parent, self.tag, self.path, self.aside = parent, tag, path, aside
         self.inside = tag in ("article", "main") or (parent is not None and parent.inside)
         self.own = self.inside and (tag in _PROSE or (parent is not None and parent.own))
+        self.article = (parent and parent.article) or (self if tag == "article" else None)
         self.layout: list[str] = []
         self.size = 0
         self.beside = aside or (parent is not None and parent.beside)
@@ -100,7 +103,7 @@ def _parsed(page: str) -> tuple[list[Node], list[tuple[Node, str]]]:
         if tag in _INLINE and not names:
             stack.append((tag, parent))
             continue
-        aside = (tag in _ASIDE and not (tag == "header" and parent.inside)) or (tag not in ("html", "body", "article", "main") and not _ASIDE_NAMES.isdisjoint(names))
+        aside = (tag in _ASIDE and not (tag == "header" and parent.inside)) or (tag not in ("html", "body", "main") and not (_OTHER_ARTICLES if tag == "article" else _ASIDE_NAMES).isdisjoint(names))
         path = parent.path if tag in _INLINE and tag != "span" else f"{parent.path}>{tag}{'.' if names else ''}{'.'.join(names)}"
         if tag not in _INLINE:
             parent.layout.append(tag)
@@ -144,6 +147,25 @@ def blocks(page: str) -> tuple[int, list[tuple[Node, str]]]:
     return xxhash.xxh3_64_intdigest("\n".join(texts.get(body, ()))), lines
 
 
+def _main_part(lines: list[tuple[Node, str]]) -> list[tuple[Node, str]]:
+    """The lines that the page marks as its article or main part, if it marks any.
+
+    Where several blocks of one element outside all articles say more than twice
+    as much as any article, they are the story, and the articles are teasers.
+    """
+    articles: dict[int, int] = {}
+    others: dict[int, list[int]] = {}
+    for node, line in lines:
+        if node.article:
+            articles[id(node.article)] = articles.get(id(node.article), 0) + len(line)
+        else:
+            others.setdefault(id(node.parent if node.tag in _PROSE else node), []).append(len(line))
+    if articles and max((sum(n) for n in others.values() if len(n) > 1), default=0) > 2 * max(articles.values()):
+        lines = [(n, line) for n, line in lines if n.article is None]
+    marked = any(n.inside for n, _ in lines)
+    return [(n, line) for n, line in lines if n.inside >= marked]
+
+
 def _site_keys(lines: list[tuple[Node, str]]) -> dict[str, int]:
     """Per path whose text may be the site's: a hash of the path and its text."""
     texts: dict[str, xxhash.xxh3_64] = {}
@@ -194,10 +216,9 @@ def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for page, keys in zip(batch.column("html").to_pylist(), batch.column("keys").to_pylist(), strict=True):
             lines = blocks(page or "")[1]
-            article = any(n.inside for n, _ in lines)
             site = set(keys or ())
             gone = {path for path, key in _site_keys(lines).items() if (key - (1 << 64) if key >> 63 else key) in site} if site else ()
-            out.append("\n".join(line for n, line in lines if n.inside >= article and (n.own or n.path not in gone)))
+            out.append("\n".join(line for _, line in _main_part([(n, line) for n, line in lines if n.own or n.path not in gone])))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(out, pa.string()), pa.array([len(t) for t in out], pa.int64())], ["page_id", "url", "text", "n_chars"])
 
 
@@ -205,7 +226,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, ``text`` and ``n_chars`` of every row of ``pages`` (``page_id``, ``url``, ``html``).
 
     Blocks stand on lines of their own, with white space inside them made
-    single spaces.  If a page marks its article, only that is taken.  A null or
+    single spaces.  If a page marks its article, only that is taken, unless
+    most is said outside it.  A null or
     empty page gives an empty text; pages without a url form one host.
     Repeated rows are separate pages, and other columns are ignored.  The
     sites' texts are a table of their own, so that Spark can broadcast them if
