@@ -13,6 +13,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,10 @@ _WORD = re.compile(r"\w+")
 def _subwords(word: str) -> list[int]:
     """Hash slots of the word and its n-grams of 3 to 5 characters."""
     marked = f"<{word}>"
-    parts = [marked, *(marked[i:i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1))]
-    return [zlib.crc32(p.encode("utf-8", "replace")) % SLOTS for p in parts]
+    if word.isascii():  # bytes are characters
+        marked = marked.encode()
+    parts = [marked, *[marked[i:i + n] for n in (3, 4, 5) for i in range(len(marked) - n + 1)]]
+    return [zlib.crc32(p) % SLOTS for p in (parts if word.isascii() else [p.encode("utf-8", "replace") for p in parts])]
 
 
 def _windows(n: int) -> np.ndarray:
@@ -119,8 +122,11 @@ def score_texts(texts: list[str], table: np.ndarray, bias: float) -> np.ndarray:
         words = _WORD.findall(text.lower())
         if len(_known) > MEMORY:
             _known.clear()
-        for w in set(words).difference(_known):
-            _known[w] = float(table[_subwords(w)].mean())
+        if new := list(set(words).difference(_known)):
+            grams = [_subwords(w) for w in new]
+            sizes = np.fromiter(map(len, grams), np.int64, len(grams))
+            sums = np.add.reduceat(table[np.fromiter(chain.from_iterable(grams), np.int64, sizes.sum())], np.cumsum(sizes) - sizes, dtype=np.float64)
+            _known.update(zip(new, (sums / sizes).tolist(), strict=True))
         total = np.concatenate([[0.0], np.cumsum(np.fromiter(map(_known.__getitem__, words), np.float64, len(words)))])
         first = _windows(len(words))
         odds = (total[np.minimum(first + WINDOW, len(words))] - total[first]).max() / WINDOW + bias
