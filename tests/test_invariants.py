@@ -65,6 +65,11 @@ def test_exact_silhouettes_do_not_copy_rows_for_every_block(spark):
     assert sum(size for path, size in shuffled().items() if path not in before) < 2_500_000
 
 
+def test_reading_silhouettes_again_compares_nothing_again(spark):
+    df = spark.createDataFrame([(0, 0.0, 0), (1, 1.0, 0), (2, 10.0, 1), (3, 11.0, 1)], "id long, x double, g int")
+    assert "Arrow" not in silhouette.silhouette_samples(df, "id", ["x"], ["g"])._jdf.queryExecution().toString()
+
+
 def test_sampled_silhouette_exact_when_all_anchors(spark):
     x, lab = blobs(5, 60)
     df = spark.createDataFrame([(i, *map(float, x[i]), int(lab[i])) for i in range(len(x))],
