@@ -70,6 +70,12 @@ def test_reading_silhouettes_again_compares_nothing_again(spark):
     assert "Arrow" not in silhouette.silhouette_samples(df, "id", ["x"], ["g"])._jdf.queryExecution().toString()
 
 
+def test_silhouettes_score_every_row_of_a_repeated_key(spark):
+    df = spark.createDataFrame([(0, 0.0, 0), (0, 0.0, 0), (1, 1.0, 0), (2, 10.0, 1), (3, 11.0, 1)], "id long, x double, g int")
+    rows = silhouette.silhouette_samples(df, "id", ["x"], ["g"]).where("id = 0").collect()
+    assert [(r["a"], r["b"]) for r in rows] == [(0.5, 10.5)] * 2
+
+
 def test_sampled_silhouette_exact_when_all_anchors(spark):
     x, lab = blobs(5, 60)
     df = spark.createDataFrame([(i, *map(float, x[i]), int(lab[i])) for i in range(len(x))],
