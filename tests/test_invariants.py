@@ -53,16 +53,18 @@ def test_silhouette_matches_brute_force(spark, tile_rows):
         assert all((col, int(i)) not in got for i in np.nonzero(~keep)[0])
 
 
-def test_exact_silhouettes_do_not_copy_rows_for_every_block(spark):
-    def shuffled():
-        files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
-        return {files.apply(i).getPath(): files.apply(i).length() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle")}
+def shuffle_files(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {files.apply(i).getPath(): files.apply(i).length() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle")}
 
+
+@pytest.mark.parametrize("tile_rows", [400, 50])
+def test_exact_silhouettes_do_not_copy_rows_for_every_block(spark, tile_rows):
     x, lab = blobs(4, 4000)
     df = spark.createDataFrame([(i, *map(float, x[i]), int(lab[i])) for i in range(len(x))], "id long, a double, b double, c double, g int")
-    before = shuffled()
-    assert silhouette.silhouette_samples(df, "id", ["a", "b", "c"], ["g"], tile_rows=400).count() == 4000
-    assert sum(size for path, size in shuffled().items() if path not in before) < 2_500_000
+    before = shuffle_files(spark)
+    assert silhouette.silhouette_samples(df, "id", ["a", "b", "c"], ["g"], tile_rows=tile_rows).count() == 4000
+    assert sum(size for path, size in shuffle_files(spark).items() if path not in before) < 2_500_000
 
 
 def test_reading_silhouettes_again_compares_nothing_again(spark):
