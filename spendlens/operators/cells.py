@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BLOCK = 2_000_000  # distances held at once
+BLOCK = 250_000  # distances held at once, small enough for the processor's cache
 
 
 @dataclass
@@ -44,9 +44,10 @@ def column_matrix(batch: pa.RecordBatch, name: str, width: int) -> np.ndarray:
 
 def nearest(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index of each row's nearest centre and the squared distance, which is exactly 0 for equal points."""
-    squares = (centres * centres).sum(axis=1)
+    lifted = np.vstack([-2.0 * centres.T, (centres * centres).sum(axis=1)])
+    rows = np.column_stack([x, np.ones(len(x))])
     step = max(1, BLOCK // len(centres))
-    found = np.concatenate([(squares - 2.0 * (x[s:s + step] @ centres.T)).argmin(axis=1) for s in range(0, len(x), step)]) if len(x) else np.zeros(0, int)
+    found = np.concatenate([(rows[s:s + step] @ lifted).argmin(axis=1) for s in range(0, len(x), step)]) if len(x) else np.zeros(0, int)
     return found, ((x - centres[found]) ** 2).sum(axis=1)
 
 
@@ -73,7 +74,10 @@ def _summed(batches: Iterator[pa.RecordBatch], bc, d: int, replicates: int) -> I
         x = column_matrix(batch, "x", d)
         cell, distance = nearest(x, bc.value)
         parts = [np.ones((len(x), 1)), *([column_matrix(batch, "w", replicates)] if replicates else []), x, distance[:, None]]
-        np.add.at(total, cell, np.concatenate(parts, axis=1))
+        if len(x):
+            order = np.argsort(cell, kind="stable")
+            found, first = np.unique(cell[order], return_index=True)
+            total[found] += np.add.reduceat(np.concatenate(parts, axis=1)[order], first)
     used = np.flatnonzero(total[:, 0])
     yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), *map(pa.array, total[used].T)], ["cell", *(f"v{i}" for i in range(total.shape[1]))])
 

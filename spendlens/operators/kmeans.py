@@ -18,15 +18,15 @@ greedy k-means++.
 from __future__ import annotations
 
 import math
-import os
 import warnings
 from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -118,63 +118,58 @@ def _batch_arrays(batch: pa.RecordBatch, d: int, reps: int):
     return x, w
 
 
-def _assign(x, xx, centres):
-    """Labels and squared distances of rows to each model's nearest centroid: (n, M)."""
+def _assign(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Labels and squared distances of rows to each model's nearest centroid: (M, n)."""
     m, k, d = centres.shape
-    flat = centres.reshape(m * k, d)
-    d2 = xx[:, None] - 2.0 * (x @ flat.T) + (flat * flat).sum(axis=1)[None, :]
-    d2 = d2.reshape(len(x), m, k)
-    lab = d2.argmin(axis=2)
-    mind = np.maximum(np.take_along_axis(d2, lab[:, :, None], axis=2)[:, :, 0], 0.0)
-    return lab, mind
-
+    flat = centres.transpose(1, 0, 2).reshape(k * m, d)
+    d2 = flat @ (-2.0 * x.T)
+    d2 += (flat * flat).sum(axis=1)[:, None]
+    d2 = d2.reshape(k, m, len(x))
+    least, lab = d2[0], np.zeros((m, len(x)), dtype=np.int32)
+    for c in range(1, k):
+        np.copyto(lab, c, where=d2[c] < least)
+        np.minimum(least, d2[c], out=least)
+    return lab, np.maximum(least + (x * x).sum(axis=1), 0.0)
 
-def _cluster_sums(lab, ws, x, k):
-    """Weighted sizes (M*k,) and sums (M*k, d) per (model, cluster) via a one-hot product."""
-    n, m = lab.shape
-    onehot = np.zeros((n, m * k))
-    onehot[np.arange(n)[:, None], lab + (np.arange(m) * k)[None, :]] = ws
-    return onehot.sum(axis=0), onehot.T @ x
 
+def _add_up(x: np.ndarray, w: np.ndarray, reps: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weighted coordinate sums and size of each model's clusters, (M, k, d + 1), and cost of each model, (M,).
 
-def _row_weights(w, reps_idx, n):
-    """(n, M) weights: 1 for full-data models, the replicate weight otherwise."""
-    if w is None:
-        return np.ones((n, len(reps_idx)))
-    full = np.ones((n, 1))
-    table = np.concatenate([full, w], axis=1)
-    return table[:, reps_idx]
+    Model i weighs the rows by column ``reps[i]`` of ``w``.
+    """
+    m, k, d = centres.shape
+    total, cost = np.zeros((m, k, d + 1)), np.zeros(m)
+    step = max(64, min(4096, 125_000 // m))  # small enough for the processor's cache
+    for s in range(0, len(x), step):
+        xs, ws = x[s:s + step], np.ascontiguousarray(w[s:s + step].T)[reps]
+        lab, near = _assign(xs, centres)
+        cost += (ws * near).sum(axis=1)
+        counted = np.column_stack([xs, np.ones(len(xs))])
+        for c in range(k):
+            total[:, c] += np.where(lab == c, ws, 0.0) @ counted
+    return total, cost
 
 
 def _lloyd_fn(bc, d: int, reps: int):
     def run(batches):
         payload = bc.value
-        acc = {k: [np.zeros((len(ids) * k, d)), np.zeros(len(ids) * k), np.zeros(len(ids) * k)]
-               for k, (ids, _, _) in payload.items()}
+        acc = {k: [np.zeros((len(ids), k, d + 1)), np.zeros(len(ids))] for k, (ids, _, _) in payload.items()}
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             x, w = _batch_arrays(batch, d, reps)
-            xx = (x * x).sum(axis=1)
-            for k, (ids, rep_idx, centres) in payload.items():
-                m = len(ids)
-                step = max(1, 2_000_000 // (m * k))
-                sums, wsum, cost = acc[k]
-                for s in range(0, len(x), step):
-                    xs, ws = x[s:s + step], _row_weights(None if w is None else w[s:s + step], rep_idx,
-                                                         min(step, len(x) - s))
-                    lab, mind = _assign(xs, xx[s:s + step], centres)
-                    size, total = _cluster_sums(lab, ws, xs, k)
-                    wsum += size
-                    sums += total
-                    cost[::k] += (ws * mind).sum(axis=0)
+            w = np.ones((len(x), 1)) if w is None else np.column_stack([np.ones(len(x)), w])
+            for k, (_, rep_idx, centres) in payload.items():
+                for have, more in zip(acc[k], _add_up(x, w, rep_idx, centres)):
+                    have += more
         for k, (ids, _, _) in payload.items():
-            sums, wsum, cost = acc[k]
+            total, cost = acc[k][0].reshape(-1, d + 1), np.zeros(len(ids) * k)
+            cost[::k] = acc[k][1]
             cols = {"model": np.repeat(np.asarray(ids, dtype=np.int32), k),
                     "cluster": np.tile(np.arange(k, dtype=np.int32), len(ids)),
-                    "wsum": wsum, "cost": cost}
+                    "wsum": total[:, d], "cost": cost}
             for j in range(d):
-                cols[f"s{j}"] = sums[:, j]
+                cols[f"s{j}"] = total[:, j]
             yield pa.RecordBatch.from_pydict(cols)
     return run
 
@@ -195,6 +190,8 @@ def _one_pass(points: DataFrame, models: dict, d: int, reps: int):
         by_k[k].append((mid, rep, c))
     payload = {k: (np.array([m for m, _, _ in v]), np.array([r for _, r, _ in v]), np.stack([c for _, _, c in v]))
                for k, v in by_k.items()}
+    reps = reps if any(rep for _, rep, _ in models.values()) else 0
+    points = points.select("x", *(["w"] if reps else []))
     sc = points.sparkSession.sparkContext
     bc = sc.broadcast(payload)
     try:
@@ -236,56 +233,39 @@ def _renumber(centres: np.ndarray, sizes: np.ndarray):
     return centres[order], sizes[order]
 
 
-def _refine_group(k: int, centres: np.ndarray, reps: np.ndarray, sx: np.ndarray, xx: np.ndarray,
-                  sw_all: np.ndarray, max_iter: int, tol: float) -> np.ndarray:
-    """Batched Lloyd iterations for the models of one K on the cells; returns their centroids."""
+def _refine_group(group: tuple[np.ndarray, np.ndarray], bc, max_iter: int, tol: float) -> np.ndarray:
+    """Batched Lloyd iterations on the cells for models of one K, given their replicates and centroids; returns their centroids."""
+    (reps, centres), (sx, sw_all) = group, bc.value
     active = np.arange(len(centres))
     for _ in range(max_iter):
         if active.size == 0:
             break
-        c_act = centres[active]
-        w = sw_all[:, reps[active]]
-        m = active.size
-        step = max(1, 2_000_000 // (m * k))
-        wsum = np.zeros(m * k)
-        sums = np.zeros((m * k, sx.shape[1]))
-        for s in range(0, len(sx), step):
-            lab, _ = _assign(sx[s:s + step], xx[s:s + step], c_act)
-            size, total = _cluster_sums(lab, w[s:s + step], sx[s:s + step], k)
-            wsum += size
-            sums += total
-        new = c_act.reshape(m * k, -1).copy()
-        nz = wsum > 0
-        new[nz] = sums[nz] / wsum[nz][:, None]
-        new = new.reshape(m, k, -1)
-        shift = ((new - c_act) ** 2).sum(axis=(1, 2))
+        old = centres[active]
+        total, _ = _add_up(sx, sw_all, reps[active], old)
+        size = total[:, :, -1:]
+        new = np.where(size > 0, total[:, :, :-1] / np.where(size > 0, size, 1.0), old)
         centres[active] = new
-        active = active[shift > tol]
+        active = active[((new - old) ** 2).sum(axis=(1, 2)) > tol]
     return centres
 
 
-def _refine_on_cells(models: dict, sx: np.ndarray, sw_all: np.ndarray, max_iter: int, tol: float) -> None:
-    """Batched Lloyd iterations on the weighted cells, in place, one thread per K.
+def _refine_on_cells(context: SparkContext, models: dict, sx: np.ndarray, sw_all: np.ndarray, max_iter: int, tol: float) -> None:
+    """Batched Lloyd iterations on the weighted cells, in place; each task takes some models of one K.
 
     Starting the full-data passes from centroids that are already near a
-    fixed point of the cells cuts the number of Spark passes.
-    Models are independent, and numpy releases the interpreter lock in the
-    heavy steps, so batches of models sharing a K run side by side.
+    fixed point of the cells cuts the number of these passes.
     """
     by_k = defaultdict(list)
-    for mid, (k, rep, c) in models.items():
+    for mid, (k, _, _) in models.items():
         by_k[k].append(mid)
-    xx = (sx * sx).sum(axis=1)
-    batches = [(k, mids[i:i + 256]) for k, mids in by_k.items() for i in range(0, len(mids), 256)]
-    workers = max(1, min(len(batches), os.cpu_count() or 1))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        done = [pool.submit(_refine_group, k, np.stack([models[m][2] for m in mids]),
-                            np.array([models[m][1] for m in mids]), sx, xx, sw_all, max_iter, tol)
-                for k, mids in batches]
-    for (k, mids), fut in zip(batches, done):
-        centres = fut.result()
-        for i, mid in enumerate(mids):
-            models[mid] = (k, models[mid][1], centres[i])
+    groups = [mids[i:i + 64] for mids in by_k.values() for i in range(0, len(mids), 64)]
+    tasks = [(np.array([models[m][1] for m in mids]), np.stack([models[m][2] for m in mids])) for mids in groups]
+    bc = context.broadcast((sx, sw_all))
+    found = context.parallelize(tasks, len(tasks)).map(partial(_refine_group, bc=bc, max_iter=max_iter, tol=tol)).collect()
+    bc.unpersist()
+    for mids, centres in zip(groups, found):
+        for m, c in zip(mids, centres):
+            models[m] = (*models[m][:2], c)
 
 
 def _lloyd(points, models, live, cost, iters, d, reps, sx, sw_all, max_iter, tol, norm, max_passes=None):
@@ -348,7 +328,7 @@ def fit_kmeans(points: DataFrame, specs: Sequence[FitSpec], d: int, replicates:
     # own cluster.
     rows = sw_all[:, :1]
     loose = loose_tol * float((rows * (sx - (rows * sx).sum(axis=0) / rows.sum()) ** 2).sum(axis=0).mean() / rows.sum()) if len(sx) else 0.0
-    _refine_on_cells(models, sx, sw_all, refine_iter, loose)
+    _refine_on_cells(points.sparkSession.sparkContext, models, sx, sw_all, refine_iter, loose)
     moving = _lloyd(points, models, dict(models), cost, iters, d, replicates, sx, sw_all, max_iter, loose, "sum", ranking_passes)
     best: dict[int, int] = {}
     for m, (s_idx, _) in owner.items():
@@ -439,11 +419,7 @@ def _pair_fn(bc, d: int, reps: int):
             if batch.num_rows == 0:
                 continue
             x, w = _batch_arrays(batch, d, reps)
-            xx = (x * x).sum(axis=1)
-            labels = {}
-            for name in names:
-                lab, _ = _assign(x, xx, models[name][None, :, :])
-                labels[name] = lab[:, 0]
+            labels = {name: _assign(x, models[name][None, :, :])[0][0] for name in names}
             for pid, a, b, rep in pairs:
                 mask = np.ones(len(x), dtype=bool) if rep == 0 else (w[:, rep - 1] == 0)
                 la, lb = labels[a][mask], labels[b][mask]

@@ -7,7 +7,7 @@ import pytest
 
 from spendlens.operators import ward
 from spendlens.operators.cells import summarise
-from spendlens.operators.kmeans import FitSpec, fit_kmeans
+from spendlens.operators.kmeans import FitSpec, _one_pass, fit_kmeans
 
 
 def points(spark, x, parts=6):
@@ -69,3 +69,9 @@ def test_ward_of_distinct_points_is_exact(spark):
     full = ward.ward_merge(x, np.ones(700))
     assert tree.exact and len(tree.sizes) == 600
     assert np.allclose(tree.merges[:, 2], full[100:, 2])
+
+
+def test_pass_of_fits_to_all_rows_reads_no_resampling_weights(spark):
+    x = np.array([[0.0], [1.0], [10.0], [12.0]])
+    size, cost, sums = _one_pass(points(spark, x), {3: (2, 0, np.array([[0.0], [10.0]]))}, 1, 5)[3]
+    assert size.tolist() == [2, 2] and cost.sum() == 5 and sums.tolist() == [[1], [22]]
