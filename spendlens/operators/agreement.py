@@ -8,12 +8,16 @@ The ARI needs only cell, row and column counts, so it is a grouped count
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from spendlens.functions.exprs import bootstrap_uniform, poisson1_weight
+from spendlens.functions.exprs import TWO_POW_32, bootstrap_uniform, poisson1_cdf, poisson1_weight
 
 
 def _pairs(x: Column) -> Column:
@@ -75,15 +79,22 @@ def bootstrap_weights(keys: DataFrame, id_col: str = "account_id", replicates: i
                         (w == 0).alias("out_of_bag"))
 
 
-def with_weight_vector(df: DataFrame, id_col: str, replicates: int, out: str = "w") -> DataFrame:
-    """Add ``out``: array<int> of the replicate weights 1..replicates of each key.
+def _weigh(batches: Iterator[pa.RecordBatch], replicates: int, out: str) -> Iterator[pa.RecordBatch]:
+    """The rows of a task with their weights instead of ``_drawn``, 8 hexadecimal digits for each replicate."""
+    cdf = poisson1_cdf()
+    for batch in batches:
+        drawn = np.frombuffer(bytes.fromhex("".join(batch.column("_drawn").to_pylist())), ">u4") / TWO_POW_32
+        weights = np.searchsorted(cdf, drawn, side="right").astype(np.int32)
+        lists = pa.ListArray.from_arrays(np.arange(batch.num_rows + 1, dtype=np.int32) * replicates, weights)
+        kept = [name for name in batch.schema.names if name != "_drawn"]
+        yield pa.RecordBatch.from_arrays([*map(batch.column, kept), lists], [*kept, out])
 
-    The uniforms are drawn once per (replicate, key) into an array, then
-    each is mapped through the inverse CDF; two small array transforms keep
-    the generated code compact.
-    """
-    us = F.transform(F.sequence(F.lit(1), F.lit(replicates)), lambda r: bootstrap_uniform(r, F.col(id_col)))
-    return df.withColumn(out, F.transform(us, lambda u: poisson1_weight(u)))
+
+def with_weight_vector(df: DataFrame, id_col: str, replicates: int, out: str = "w") -> DataFrame:
+    """Add ``out``: array<int> of the replicate weights 1..replicates of each key, equal to those of ``bootstrap_weights``."""
+    digits = [F.substr(F.md5(F.concat_ws(":", F.lit(str(r)), F.col(id_col).cast("string"))), F.lit(1), F.lit(8)) for r in range(1, replicates + 1)]
+    schema = T.StructType([*df.schema.fields, T.StructField(out, T.ArrayType(T.IntegerType()))])
+    return df.withColumn("_drawn", F.concat(*digits)).mapInArrow(partial(_weigh, replicates=replicates, out=out), schema)
 
 
 def out_of_bag(replicate: Column, key: Column) -> Column:

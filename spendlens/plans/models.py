@@ -68,12 +68,12 @@ def prepare(spark: SparkSession, data_dir: str, replicates: int = 0) -> Prepared
     scaler = fit_scaler(valid)
     scaled = apply_scaler(valid, scaler, "account_id")
     points = points_frame(scaled, "account_id", SPEND_FEATURES)
-    if replicates:
-        points = agreement.with_weight_vector(points, "id", replicates)
     # With bootstrap replicates every pass carries thousands of models, so even
     # small tables are worth spreading over all cores.
-    points = materialize(spread(points, "id", min_rows=1_000 if replicates else 5_000))
-    return Prepared(valid, scaler, scaled, points, replicates)
+    points = spread(points, "id", min_rows=1_000 if replicates else 5_000)
+    if replicates:
+        points = agreement.with_weight_vector(points, "id", replicates)
+    return Prepared(valid, scaler, scaled, materialize(points), replicates)
 
 
 def _labels_long(labels: DataFrame, fitted: dict[str, FittedModel]) -> DataFrame:

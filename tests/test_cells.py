@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from spendlens.operators import ward
+from spendlens.operators.agreement import bootstrap_weights, with_weight_vector
 from spendlens.operators.cells import summarise
 from spendlens.operators.kmeans import FitSpec, _one_pass, fit_kmeans
 
@@ -75,3 +76,11 @@ def test_pass_of_fits_to_all_rows_reads_no_resampling_weights(spark):
     x = np.array([[0.0], [1.0], [10.0], [12.0]])
     size, cost, sums = _one_pass(points(spark, x), {3: (2, 0, np.array([[0.0], [10.0]]))}, 1, 5)[3]
     assert size.tolist() == [2, 2] and cost.sum() == 5 and sums.tolist() == [[1], [22]]
+
+
+def test_weight_vectors_equal_the_listed_weights(spark):
+    keys = spark.range(300).withColumn("x", F.col("id") * 2)
+    listed = {(r["id"], r["replicate"]): r["weight"] for r in bootstrap_weights(keys, "id", 12).collect()}
+    rows = with_weight_vector(keys, "id", 12).collect()
+    assert {(r["id"], i): v for r in rows for i, v in enumerate(r["w"], 1)} == listed
+    assert all(r["x"] == 2 * r["id"] for r in rows)
