@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from spendlens.operators import ward
 from spendlens.operators.agreement import bootstrap_weights, with_weight_vector
 from spendlens.operators.cells import summarise
 from spendlens.operators.kmeans import FitSpec, _one_pass, fit_kmeans
+from spendlens.operators.silhouette import squared_silhouettes
 
 
 def points(spark, x, parts=6):
@@ -84,3 +86,13 @@ def test_weight_vectors_equal_the_listed_weights(spark):
     rows = with_weight_vector(keys, "id", 12).collect()
     assert {(r["id"], i): v for r in rows for i, v in enumerate(r["w"], 1)} == listed
     assert all(r["x"] == 2 * r["id"] for r in rows)
+
+
+def test_silhouettes_of_many_segmentations_take_two_jobs_over_the_rows(spark):
+    """One job adds up the clusters and one scores the rows, however many label columns there are."""
+    df = spark.range(400).selectExpr("cast(id % 7 as double) x", *[f"cast(id % {k} as int) g{k}" for k in range(2, 11)]).cache()
+    df.count()
+    spark.sparkContext.setJobGroup("silhouettes", "")
+    assert len(squared_silhouettes(df, ["x"], [f"g{k}" for k in range(2, 11)])) == 9
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("silhouettes")) < 9
