@@ -20,7 +20,7 @@ from __future__ import annotations
 import math
 import warnings
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlens.functions.exprs import nearest_centre
-from spendlens.operators.cells import summarise
+from spendlens.operators.cells import column_matrix, summarise
 
 
 @dataclass(frozen=True)
@@ -135,19 +135,42 @@ def _assign(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def _add_up(x: np.ndarray, w: np.ndarray, reps: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Weighted coordinate sums and size of each model's clusters, (M, k, d + 1), and cost of each model, (M,).
 
-    Model i weighs the rows by column ``reps[i]`` of ``w``.
+    Model i weighs the rows by column ``reps[i]`` of ``w``.  A product of matrices tells how much nearer each
+    row is to a centroid than to the model's first, and another adds up the rows of all models with the same
+    weights; the first clusters get what is left.  The cost follows from the sums.
     """
     m, k, d = centres.shape
-    total, cost = np.zeros((m, k, d + 1)), np.zeros(m)
-    step = max(64, min(4096, 125_000 // m))  # small enough for the processor's cache
+    order = np.argsort(reps, kind="stable")
+    columns, first, group = np.unique(reps[order], return_index=True, return_inverse=True)
+    spans = [slice(s * (k - 1), e * (k - 1)) for s, e in zip(first, [*first[1:], m])]
+    lifted = np.concatenate([-2.0 * centres, (centres * centres).sum(axis=2, keepdims=True)], axis=2)[order]
+    against_first = (lifted[:, 1:] - lifted[:, :1]).reshape(-1, d + 1)
+    step = max(64, min(4096, 200_000 // max(1, len(against_first))))  # small enough for the processor's cache
+    room, found = np.empty(len(against_first) * step), np.empty((len(against_first), d + 2))
+    later, whole = np.zeros_like(found), np.zeros((len(columns), d + 2))
     for s in range(0, len(x), step):
-        xs, ws = x[s:s + step], np.ascontiguousarray(w[s:s + step].T)[reps]
-        lab, near = _assign(xs, centres)
-        cost += (ws * near).sum(axis=1)
-        counted = np.column_stack([xs, np.ones(len(xs))])
-        for c in range(k):
-            total[:, c] += np.where(lab == c, ws, 0.0) @ counted
-    return total, cost
+        xs = x[s:s + step]
+        n = len(xs)
+        rows = np.column_stack([xs, np.ones(n), (xs * xs).sum(axis=1)])
+        flat = np.matmul(against_first, rows[:, :-1].T, out=room[:len(against_first) * n].reshape(-1, n))
+        member = flat.reshape(m, k - 1, n)
+        nearer, least, taken = [], 0.0, False
+        for c in range(k - 1):
+            nearer.append(member[:, c] < least)
+            if c < k - 2:
+                least = np.minimum(member[:, c], least)
+        for c in reversed(range(k - 1)):  # a row is in the last cluster that is nearer than all before it
+            member[:, c] = nearer[c] > taken
+            taken = nearer[c] | taken
+        weighed = rows * w[s:s + step].T[columns][:, :, None]
+        for span, own in zip(spans, weighed):
+            np.matmul(flat[span], own, out=found[span])
+        later += found
+        whole += weighed.sum(axis=1)
+    total, later = np.empty((m, k, d + 2)), later.reshape(m, k - 1, d + 2)
+    total[order] = np.concatenate([(whole[group] - later.sum(axis=1))[:, None], later], axis=1)
+    cost = total[:, :, -1] - 2.0 * (total[:, :, :d] * centres).sum(axis=2) + total[:, :, d] * (centres * centres).sum(axis=2)
+    return total[:, :, :-1], np.maximum(cost.sum(axis=1), 0.0)
 
 
 def _lloyd_fn(bc, d: int, reps: int):
@@ -389,12 +412,30 @@ def nearest_rows(points: DataFrame, centroids: np.ndarray, d: int) -> DataFrame:
     return points.select("id", "x").mapInArrow(_nearest_fn(bc, d), schema)
 
 
+def _label_fn(batches: Iterator[pa.RecordBatch], models: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Replace the points of a task's rows by the number of each model's nearest centroid; ties go to the lower cluster."""
+    d = next(iter(models.values())).shape[1]
+    for batch in batches:
+        x = column_matrix(batch, "_x", d).T
+        labels = []
+        for centres in models.values():
+            least, label = np.full(x.shape[1], np.inf), np.zeros(x.shape[1], np.int32)
+            for c, centre in enumerate(centres):
+                distance = sum((v - at) ** 2 for v, at in zip(x, centre))
+                label[distance < least] = c
+                least = np.fmin(distance, least)
+            labels.append(pa.array(label))
+        kept = [name for name in batch.schema.names if name != "_x"]
+        yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *labels], [*kept, *models])
+
+
 def label_rows(df: DataFrame, id_col: str, features: Sequence[str], models: dict[str, np.ndarray],
                keep: Sequence[str] = ()) -> DataFrame:
     """Key, kept columns and one label column per model (nearest centroid)."""
-    cols = [F.col(id_col), *[F.col(k) for k in keep]]
-    cols += [predict_column(features, c)["cluster"].alias(name) for name, c in models.items()]
-    return df.select(*cols)
+    kept = df.select(id_col, *keep)
+    points = df.select(id_col, *keep, F.array(*[F.col(c).cast("double") for c in features]).alias("_x"))
+    schema = T.StructType([*kept.schema.fields, *(T.StructField(name, T.IntegerType()) for name in models)])
+    return points.mapInArrow(partial(_label_fn, models={name: np.asarray(c, dtype=float) for name, c in models.items()}), schema)
 
 
 def centroid_frame(spark, fitted: dict[str, FittedModel], features: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from spendlens.operators import ward
 from spendlens.operators.agreement import bootstrap_weights, with_weight_vector
 from spendlens.operators.cells import summarise
-from spendlens.operators.kmeans import FitSpec, _one_pass, fit_kmeans
+from spendlens.operators.kmeans import FitSpec, _one_pass, fit_kmeans, label_rows
 from spendlens.operators.silhouette import squared_silhouettes
 
 
@@ -80,6 +80,22 @@ def test_pass_of_fits_to_all_rows_reads_no_resampling_weights(spark):
     assert size.tolist() == [2, 2] and cost.sum() == 5 and sums.tolist() == [[1], [22]]
 
 
+def test_pass_adds_up_every_cluster_under_its_own_weights(spark):
+    """Fits of several K and replicates, two centroids being equal, against sums over single rows."""
+    rng = np.random.default_rng(5)
+    x, w = rng.standard_normal((700, 3)), rng.poisson(1, (700, 2))
+    df = spark.createDataFrame([(i, a.tolist(), b.tolist()) for i, (a, b) in enumerate(zip(x, w, strict=True))], "id long, x array<double>, w array<int>")
+    models = {i: (k, rep, rng.standard_normal((k, 3))) for i, (k, rep) in enumerate([(1, 0), (2, 2), (4, 0), (4, 1), (4, 2), (4, 1)])}
+    models[5][2][3] = models[5][2][1]
+    for i, (size, cost, sums) in _one_pass(df, models, 3, 2).items():
+        k, rep, centres = models[i]
+        weight = w[:, rep - 1] if rep else np.ones(700)
+        distance = ((x[:, None] - centres) ** 2).sum(axis=2)
+        own = np.eye(k)[distance.argmin(axis=1)] * weight[:, None]
+        assert size.tolist() == own.sum(axis=0).tolist() and np.allclose(sums, own.T @ x)
+        assert cost.sum() == pytest.approx(weight @ distance.min(axis=1))
+
+
 def test_weight_vectors_equal_the_listed_weights(spark):
     keys = spark.range(300).withColumn("x", F.col("id") * 2)
     listed = {(r["id"], r["replicate"]): r["weight"] for r in bootstrap_weights(keys, "id", 12).collect()}
@@ -88,6 +104,12 @@ def test_weight_vectors_equal_the_listed_weights(spark):
     assert all(r["x"] == 2 * r["id"] for r in rows)
 
 
+def test_labels_of_equal_distances_go_to_the_lower_cluster(spark):
+    df = spark.createDataFrame([(1, 0.0, "a"), (2, 5.0, None)], "id long, v double, name string")
+    got = label_rows(df, "id", ["v"], {"p": np.array([[1.0], [-1.0]]), "q": np.array([[0.0], [4.0], [6.0]])}, keep=["name"]).orderBy("id")
+    assert [tuple(r) for r in got.collect()] == [(1, "a", 0, 0), (2, None, 0, 1)]
+
+
 def test_silhouettes_of_many_segmentations_take_two_jobs_over_the_rows(spark):
     """One job adds up the clusters and one scores the rows, however many label columns there are."""
     df = spark.range(400).selectExpr("cast(id % 7 as double) x", *[f"cast(id % {k} as int) g{k}" for k in range(2, 11)]).cache()
