@@ -67,6 +67,17 @@ def test_exact_silhouettes_do_not_copy_rows_for_every_block(spark, tile_rows):
     assert sum(size for path, size in shuffle_files(spark).items() if path not in before) < 2_500_000
 
 
+def test_disk_for_ranked_silhouettes_grows_with_the_rows(spark):
+    """Twice the rows in twice the blocks take twice the disk, not four times."""
+    taken = []
+    for n in (7_000, 14_000):
+        df = spark.range(n).selectExpr("id", "cast(hash(id, 1) as double) / 2147483648 a", "cast(hash(id, 2) as double) / 2147483648 b", "cast(id % 3 as int) g")
+        before = shuffle_files(spark)
+        assert silhouette.silhouette_profile(silhouette.silhouette_samples(df, "id", ["a", "b"], ["g"], tile_rows=100)).count() == n
+        taken.append(sum(size for path, size in shuffle_files(spark).items() if path not in before))
+    assert taken[1] < 2.5 * taken[0]
+
+
 def test_reading_silhouettes_again_compares_nothing_again(spark):
     df = spark.createDataFrame([(0, 0.0, 0), (1, 1.0, 0), (2, 10.0, 1), (3, 11.0, 1)], "id long, x double, g int")
     assert "Arrow" not in silhouette.silhouette_samples(df, "id", ["x"], ["g"])._jdf.queryExecution().toString()
