@@ -8,6 +8,9 @@ Burrows-Wheeler transform of the text lists the words before the occurrences of
 a phrase, that of the reversed text the words after them.  Counts are summed
 over all shards, so they are exact.  Pairs are counted first: a longer phrase
 can only be frequent if all its pairs are, which leaves little text for it.
+
+Most phrases of a shard are rare, and there are about as many as words.  So they
+are not shuffled as rows: each shard sends a few compressed arrays of them.
 """
 
 from __future__ import annotations
@@ -18,12 +21,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendlens.llm.tables import only, ranked, read_table, staged
+from spendlens.llm.tables import FILTER_BITS, discard, ranked, read_table, staged
+from spendlens.llm.words import mixed
 
+PART_WORDS = 2_000_000  # phrases that are added up together, at most one for each word
+SHARDS_AT_ONCE = 8  # that a task holds
 _BREAK = b"\xff"  # not part of any UTF-8 text
 _LETTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz" + _BREAK * 10)
 
@@ -33,6 +39,17 @@ def words_of(text: str) -> list[bytes]:
     return text.encode().translate(_LETTERS).replace(_BREAK, b" \xff ").split()
 
 
+def squeezed(numbers: np.ndarray) -> bytes:
+    """Compressed 64-bit numbers: first the lowest byte of each, and so on, as the high ones are mostly alike."""
+    return pa.compress(numbers.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def expanded(data: bytes, size: int) -> np.ndarray:
+    """The ``size`` numbers that ``squeezed`` made ``data`` of."""
+    planes = np.frombuffer(pa.decompress(data, decompressed_size=8 * size, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, -1).T).view("<i8").ravel()
+
+
 class _Shard:
     """Words of one language, as ids in order of appearance; id 0 is a break."""
 
@@ -53,9 +70,9 @@ class _Shard:
         text = np.concatenate(self.parts)
         counts = np.bincount(text, minlength=len(self.ids))[1:]
         words = pa.array(list(self.ids)[1:], pa.binary()).cast(pa.string())
-        columns = [pa.array([shard]), pa.array([lang]), pa.array([text.tobytes()], pa.binary()),
+        columns = [pa.array([shard]), pa.array([lang]), pa.array([len(text)]), pa.array([squeezed(text)], pa.binary()),
                    pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), words), pa.ListArray.from_arrays(pa.array([0, len(words)], pa.int32()), pa.array(counts))]
-        return pa.RecordBatch.from_arrays(columns, ["shard", "lang", "ids", "words", "counts"])
+        return pa.RecordBatch.from_arrays(columns, ["shard", "lang", "size", "ids", "words", "counts"])
 
 
 def _sharded(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
@@ -131,45 +148,87 @@ def phrases(text: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarr
         yield found, size
 
 
-def _global(shard: dict, at: np.ndarray, word: np.ndarray) -> np.ndarray:
+def _numbered(shard: pa.Table, known: pa.Table) -> pa.Table:
     """The text of a shard in ids of the whole corpus; the word at place ``at`` of its list is ``word``, others are breaks."""
-    text = np.frombuffer(shard["ids"], np.int32)
-    numbers = np.zeros(max(text.max(initial=0), at.max(initial=0) + 1) + 1, np.int64)
-    numbers[at + 1] = word
-    return numbers[text]
+    out = {"size": pa.array([], pa.int64()), "ids": pa.array([], pa.binary())}
+    if shard.num_rows and known.num_rows:
+        row, at = shard.to_pylist()[0], known.column("at").to_numpy()
+        text = expanded(row["ids"], row["size"])
+        numbers = np.zeros(max(text.max(), at.max() + 1) + 1, np.int64)
+        numbers[at + 1] = known.column("word").to_numpy()
+        text = _single_breaks(numbers[text])
+        out = {"size": pa.array([len(text)]), "ids": pa.array([squeezed(text)], pa.binary())}
+    return pa.table(out)
+
+
+def _single_breaks(text: np.ndarray) -> np.ndarray:
+    return text[(text > 0) | (np.roll(text, 1) > 0)]
 
 
 def _indexed(text: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """``phrases`` of a text with any ids: the ids become small ones first, and breaks in a row become one."""
-    text = text[(text > 0) | (np.roll(text, 1) > 0)]
-    words, text = np.unique(np.append(text, 0), return_inverse=True)
+    words, text = np.unique(np.append(_single_breaks(text), 0), return_inverse=True)
     for found, size in phrases(text.astype(np.int32), depth):
         yield words[found], size
 
 
-def _pairs(shard: pa.Table, known: pa.Table) -> pa.Table:
-    """Count the pairs of neighbouring words that are both ``known``; a pair is one number."""
-    row = shard.to_pylist()[0] if shard.num_rows else {"shard": 0, "ids": b""}
-    (found, size), = list(_indexed(_global(row, *(known.column(k).to_numpy() for k in ("at", "word"))), 2)) or [(np.zeros((0, 2), np.int64), np.zeros(0, np.int64))]
-    return pa.table([pa.array(np.full(len(size), row["shard"])), pa.array(found[:, 0] << 32 | found[:, 1]), pa.array(size)], ["shard", "head", "n"])
+def _slot(pair: np.ndarray) -> np.ndarray:
+    """The place of each pair in a bitmap of ``FILTER_BITS``."""
+    return (mixed(pair.view(np.uint64)) % np.uint64(FILTER_BITS)).astype(np.int64)
+
 
+def _dealt(head: np.ndarray, tail: np.ndarray, n: np.ndarray, parts: int) -> pa.RecordBatch:
+    """A shard's phrases and their counts as one row for each of at most ``parts`` parts, dealt by the phrase."""
+    part = (mixed(head.view(np.uint64) + mixed(tail.view(np.uint64))) % np.uint64(parts)).astype(np.int64)
+    order, sizes = np.argsort(part, kind="stable"), np.bincount(part, minlength=parts)
+    some, ends = np.flatnonzero(sizes), np.cumsum(sizes)
+    rows = [order[ends[p] - sizes[p]:ends[p]] for p in some]
+    packed = ([squeezed(np.diff(head[r], prepend=0)) for r in rows], [squeezed(tail[r]) for r in rows], [squeezed(n[r]) for r in rows])
+    return pa.RecordBatch.from_arrays([pa.array(some), pa.array(sizes[some]), *(pa.array(c, pa.binary()) for c in packed)], ["part", "size", "head", "tail", "n"])
 
-def _longer(shard: pa.Table, known: pa.Table) -> pa.Table:
-    """Count phrases of 3 and 4 words in which all neighbours are ``known`` pairs (rows without ``at``); a phrase is two numbers."""
-    at, word = known.column("at"), known.column("word").to_numpy()
-    single = at.is_valid().to_numpy()
-    parts = {"head": [], "tail": [], "n": []}
-    for row in shard.to_pylist():
-        text = _global(row, at.drop_null().to_numpy(), word[single])
-        joined = np.isin(text[:-1] << 32 | text[1:], word[~single])
+
+def _pairs(batches: Iterator[pa.RecordBatch], parts: int) -> Iterator[pa.RecordBatch]:
+    """Count the pairs of neighbouring words of each shard; a pair is one number."""
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        for found, size in _indexed(expanded(row["ids"], row["size"]), 2):
+            yield _dealt(found[:, 0] << 32 | found[:, 1], np.zeros(len(size), np.int64), size, parts)
+
+
+def _longer(batches: Iterator[pa.RecordBatch], frequent: Broadcast[np.ndarray], parts: int) -> Iterator[pa.RecordBatch]:
+    """Count phrases of 3 and 4 words in which all neighbours may be ``frequent`` pairs, by a bitmap; a phrase is two numbers."""
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        text = expanded(row["ids"], row["size"])
+        slot = _slot(text[:-1] << 32 | text[1:])
+        joined = frequent.value[slot >> 3] >> (slot & 7) & 1 > 0
         inside = np.append(joined, False) | np.insert(joined, 0, False)
         text = np.insert(np.where(inside, text, 0), np.flatnonzero(~joined) + 1, 0)
         for found, size in _indexed(text, 4):
             if found.shape[1] > 2:
-                parts["head"].append(found[:, 0] << 32 | found[:, 1])
-                parts["tail"].append(found[:, 2] << 32 | (found[:, 3] if found.shape[1] > 3 else 0))
-                parts["n"].append(size)
-    return pa.table({k: pa.array(np.concatenate([np.zeros(0, np.int64), *v])) for k, v in parts.items()})
+                last = found[:, 3] if found.shape[1] > 3 else 0
+                yield _dealt(found[:, 0] << 32 | found[:, 1], found[:, 2] << 32 | last, size, parts)
+
+
+def _totals(rows: pa.Table, least: int) -> pa.Table:
+    """The phrases of a part that occur at least ``least`` times in all shards together."""
+    packed = rows.to_pylist()
+    head = np.concatenate([np.cumsum(expanded(r["head"], r["size"])) for r in packed])
+    tail, n = (np.concatenate([expanded(r[c], r["size"]) for r in packed]) for c in ("tail", "n"))
+    order = np.lexsort((tail, head))
+    head, tail = head[order], tail[order]
+    first = np.flatnonzero(np.append(True, (head[1:] != head[:-1]) | (tail[1:] != tail[:-1])))
+    total = np.add.reduceat(n[order], first)
+    kept = first[total >= least]
+    return pa.table({"head": head[kept], "tail": tail[kept], "a": total[total >= least], "slot": _slot(head[kept])})
+
+
+def _bitmap(pairs: DataFrame) -> np.ndarray:
+    """Which slots the ``pairs`` fill, as ``FILTER_BITS`` bits."""
+    slot = F.col("slot") + 1
+    parts = pairs.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    out = np.zeros((FILTER_BITS // 32768, 4096), np.uint8)
+    for row in parts.collect():  # at most FILTER_BITS / 8 bytes
+        out[row["part"] - 1] = np.frombuffer(row["bits"], np.uint8)
+    return out.ravel()
 
 
 def _part(first: int, last: int) -> list:
@@ -191,21 +250,26 @@ def collocations(docs: DataFrame, least: int = 30, top: int = 2000, shard_words:
     rows count each time; other columns are ignored.
     """
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang")).where("text <> ''")
-    shards = staged(texts.mapInArrow(partial(_sharded, most=shard_words), "shard long, lang string, ids binary, words array<string>, counts array<long>"), "word_shards")
+    shards = staged(texts.mapInArrow(partial(_sharded, most=shard_words), "shard long, lang string, size long, ids binary, words array<string>, counts array<long>"), "word_shards")
     words = staged(shards.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w")).groupBy("lang", F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("n")), "words")
     frequent = ranked(words.where(F.col("n") >= least).withColumn("all", F.lit(0)), "all", "frequent_words").select("lang", "word", "n", (F.col("rank") + 1).alias("id"))
     frequent = staged(frequent, "numbered_words")
 
     known = shards.select("shard", "lang", F.posexplode("words").alias("at", "word")).join(frequent, ["lang", "word"])
-    known = staged(known.select(F.col("shard").alias("held_by"), "at", F.col("id").alias("word")), "known_words")
-    texts = shards.select("shard", "ids").groupBy("shard")
-    pairs = staged(texts.cogroup(known.groupBy("held_by")).applyInArrow(_pairs, "shard long, head long, n long"), "pairs")
-    often = staged(pairs.groupBy("head").agg(F.sum("n").alias("a")).where(F.col("a") >= least), "frequent_pairs")
-    here = only(pairs.select(F.col("shard").alias("held_by"), F.col("head").alias("node")), often.select(F.col("head").alias("node")))
-    here = here.select("held_by", F.lit(None).cast("int").alias("at"), F.col("node").alias("word"))
-    longer = texts.cogroup(known.unionByName(here).groupBy("held_by")).applyInArrow(_longer, "head long, tail long, n long")
-    longer = longer.groupBy("head", "tail").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
-    found = staged(often.select("head", F.lit(0).cast("long").alias("tail"), "a").unionByName(longer), "phrases")
+    known = known.select(F.col("shard").alias("held_by"), "at", F.col("id").alias("word"))
+    numbered = staged(shards.select("shard", "size", "ids").groupBy("shard").cogroup(known.groupBy("held_by")).applyInArrow(_numbered, "size long, ids binary"), "numbered_shards")
+    discard(shards)
+    parts = 1 + (numbered.agg(F.sum("size")).first()[0] or 0) // PART_WORDS
+    packed, counted = "part long, size long, head binary, tail binary, n binary", "head long, tail long, a long, slot long"
+
+    def totals(rows: pa.Table) -> pa.Table:
+        return _totals(rows, least)
+
+    pairs = staged(numbered.mapInArrow(partial(_pairs, parts=parts), packed).groupBy("part").applyInArrow(totals, counted), "frequent_pairs", SHARDS_AT_ONCE)
+    near = docs.sparkSession.sparkContext.broadcast(_bitmap(pairs))
+    longer = staged(numbered.mapInArrow(partial(_longer, frequent=near, parts=parts), packed).groupBy("part").applyInArrow(totals, counted), "longer_phrases", SHARDS_AT_ONCE)
+    discard(numbered)
+    found = pairs.unionByName(longer).drop("slot")
 
     half = F.lit(0xFFFFFFFF)
     split = found.select("head", "tail", "a", F.shiftright("head", 32).alias("w0"), F.col("head").bitwiseAND(half).alias("w1"), F.shiftright("tail", 32).alias("w2"), F.col("tail").bitwiseAND(half).alias("w3"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 
@@ -53,3 +55,14 @@ def test_index_enumerates_all_phrases():
         found.update({tuple(map(int, p)): int(n) for p, n in zip(ids, sizes, strict=True)})
     runs = [tuple(map(int, text[i:i + k])) for k in range(2, 6) for i in range(len(text) - k + 1)]
     assert found == Counter(r for r in runs if 0 not in r)
+
+
+def test_rare_pairs_take_little_room_on_disk(spark):
+    rng = np.random.default_rng(1)
+    rows = [(" ".join(f"w{i}" for i in rng.integers(0, 6000, 1000)), "en") for _ in range(400)]  # nearly all pairs occur once
+    docs = spark.createDataFrame(rows, "text string, lang string").repartition(4).cache()
+    docs.count()
+    root = Path(urlparse(spark.conf.get("spark.checkpoint.dir")).path)
+    before = set(root.rglob("*.parquet"))
+    assert collocations(docs, shard_words=50_000).count() == 0
+    assert sum(f.stat().st_size for f in root.rglob("*.parquet") if f not in before) < 400_000 * 2
