@@ -77,7 +77,8 @@ def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _common_slots(sets: DataFrame) -> np.ndarray:
     """Which of the ``SLOTS`` slots hold more than twice their share of all shingles."""
-    rows = sets.select("shingles").mapInArrow(_slot_counts, "slot long, count long").groupBy("slot").agg(F.sum("count").alias("count")).toPandas()
+    counts = staged(sets.select("shingles").mapInArrow(_slot_counts, "slot long, count long").groupBy("slot").agg(F.sum("count").alias("count")), "slot_counts")
+    rows = counts.toPandas()
     common = np.zeros(SLOTS, bool)
     common[rows["slot"][rows["count"] > 64 + 2 * rows["count"].sum() / SLOTS]] = True
     return common
